@@ -471,3 +471,20 @@ g AS (
   FROM per_key WINDOW w AS (PARTITION BY norm_name, norm_dob)
 )
 SELECT * FROM g WHERE keys > 1"""
+
+RELATED_CODE_COUNTS_SQL = cohort_ctes() + "\nSELECT Statute, Unique_Defendants FROM related"
+DAILY_FAMILY_COUNTS_SQL = f"""
+WITH prepared AS ({PREPARED_CHARGES_SQL})
+SELECT CAST(OffenseDate AS DATE) AS offense_day, CAST(count(*) AS BIGINT) AS charges,
+  CAST(count(DISTINCT Defendant_ID) AS BIGINT) AS defendants
+FROM prepared WHERE Is_790_07_Any AND OffenseDate IS NOT NULL GROUP BY 1"""
+AMENDMENT_QUARANTINE_SQL = f"""
+WITH c AS (
+  SELECT amendment_id, row_id,
+    CASE WHEN action IS NULL OR upper({_strip('action')}) NOT IN ('UPDATE', 'DELETE') THEN 'unknown_action'
+         WHEN row_id NOT IN (SELECT row_id FROM charge_records) THEN 'missing_row'
+         WHEN upper({_strip('action')}) = 'UPDATE' AND Statute IS NULL AND ChargeOffenseDescription IS NULL
+              AND DispositionDate IS NULL THEN 'empty_update' END AS reason
+  FROM charge_amendments
+)
+SELECT * FROM c WHERE reason IS NOT NULL"""

@@ -33,12 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep progress markers, streaming checkpoints and lineage cuts under
-    it. It must be set (cluster configuration, or the caller for local runs);
-    a machine-local default would not survive the loss of an executor.
+    it. When the setting is absent, a ``_checkpoints`` folder inside the
+    session's warehouse folder is used: shared storage on a cluster, never a
+    machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set")
+        root = join_path(output_root(spark), "_checkpoints")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
