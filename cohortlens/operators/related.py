@@ -112,3 +112,26 @@ def top_related_codes(related: DataFrame, k: int = TOP_CODES) -> DataFrame:
         "Display_Description",
         "Hover_Text",
     )
+
+
+def statute_cooccurrence(prepared: DataFrame) -> DataFrame:
+    """Every ordered pair of distinct codes held by a common defendant, with the number of such defendants.
+
+    Columns: primary, secondary, defendants, primary_defendants. Rows are
+    first reduced to distinct (defendant, code) pairs, so a defendant with
+    any number of rows contributes at most k*(k-1) pairs for their k codes;
+    the self-join on the defendant key is bounded by the code vocabulary,
+    not by row counts.
+    """
+    pairs = (
+        prepared.filter(F.col("Statute").isNotNull())
+        .groupBy("Defendant_ID", "Statute")
+        .agg(F.lit(1).alias("one"))
+        .select("Defendant_ID", "Statute")
+    )
+    a = pairs.select("Defendant_ID", F.col("Statute").alias("primary"))
+    b = pairs.select("Defendant_ID", F.col("Statute").alias("secondary"))
+    both = a.join(b, "Defendant_ID").filter(F.col("primary") != F.col("secondary"))
+    counts = both.groupBy("primary", "secondary").agg(F.count(F.lit(1)).alias("defendants"))
+    holders = pairs.groupBy(F.col("Statute").alias("primary")).agg(F.count(F.lit(1)).alias("primary_defendants"))
+    return counts.join(holders, "primary").select("primary", "secondary", "defendants", "primary_defendants")

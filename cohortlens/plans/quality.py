@@ -52,3 +52,21 @@ def normalize_charge_descriptions(spark: SparkSession, source_dir: str) -> DataF
 
 def statute_display_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     return desc.statute_descriptions(load_prepared(spark, source_dir))
+
+
+def statute_chapter_from_text(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Predict each description's statute chapter; the predictions are written beside the prepared table."""
+    from cohortlens.operators.learn import chapter_from_text
+    from cohortlens.plans.tables import table_location, write_table
+
+    catalog = read_statute_catalog(spark, table_path(source_dir, "statute_catalog"))
+    predictions = chapter_from_text(load_prepared(spark, source_dir), catalog)
+    return write_table(predictions, out or table_location(spark, "statute_chapter_predictions"))
+
+
+def marijuana_charge_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learned marijuana flag per distinct description, beside the substring rule it replaces."""
+    from cohortlens.operators.learn import marijuana_classifier
+
+    catalog = read_statute_catalog(spark, table_path(source_dir, "statute_catalog"))
+    return marijuana_classifier(load_prepared(spark, source_dir), catalog)

@@ -488,3 +488,12 @@ WITH c AS (
   FROM charge_amendments
 )
 SELECT * FROM c WHERE reason IS NOT NULL"""
+
+STATUTE_COOCCURRENCE_PAIRS_SQL = f"""
+WITH prepared AS ({PREPARED_CHARGES_SQL}),
+pairs AS (SELECT DISTINCT Defendant_ID, Statute FROM prepared WHERE Statute IS NOT NULL),
+holders AS (SELECT Statute, CAST(count(*) AS BIGINT) AS n FROM pairs GROUP BY 1)
+SELECT a.Statute AS "primary", b.Statute AS secondary, CAST(count(*) AS BIGINT) AS defendants, h.n AS primary_defendants
+FROM pairs a JOIN pairs b ON a.Defendant_ID = b.Defendant_ID AND a.Statute <> b.Statute
+JOIN holders h ON h.Statute = a.Statute
+GROUP BY 1, 2, 4"""

@@ -253,3 +253,16 @@ def timeline_event_labels(spark, source_dir) -> DataFrame:
 
 def defendant_timeline_pivot(spark, source_dir) -> DataFrame:
     return tl.timeline_pivot(load_prepared(spark, source_dir))
+
+
+def statute_cooccurrence_pairs(spark, source_dir) -> DataFrame:
+    return rel.statute_cooccurrence(load_prepared(spark, source_dir))
+
+
+def codefendant_groups(spark, source_dir) -> DataFrame:
+    """Co-defendant networks; labels are checkpointed under the session's checkpoint folder."""
+    from cohortlens.operators.graph import codefendant_groups as groups
+    from cohortlens.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return groups(load_prepared(spark, source_dir))
