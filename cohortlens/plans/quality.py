@@ -70,3 +70,12 @@ def marijuana_charge_classifier(spark: SparkSession, source_dir: str) -> DataFra
 
     catalog = read_statute_catalog(spark, table_path(source_dir, "statute_catalog"))
     return marijuana_classifier(load_prepared(spark, source_dir), catalog)
+
+
+def defendant_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every charge row with the person it resolves to (a token) and how it was resolved."""
+    from cohortlens.operators.identity import resolve_persons
+    from cohortlens.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return resolve_persons(load_raw(spark, source_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -29,10 +30,12 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime.combine(v, datetime.time())
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, pd.Timestamp.__mro__[1]) and hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None)
     return v
 
 
