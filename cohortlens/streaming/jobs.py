@@ -128,25 +128,6 @@ MEMBER_STATE = "member boolean, codes array<string>"
 CODE_DELTA = "Statute string, delta bigint"
 
 
-def _member_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per defendant: remember cohort membership and the secondary codes seen; emit +1 per newly counted code.
-
-    A defendant counts for a code once they are a member and hold the code,
-    in whichever order the rows arrive.
-    """
-    member, codes = (state.get[0], set(state.get[1])) if state.exists else (False, set())
-    was_member, old_codes = member, set(codes)
-    for pdf in batches:
-        member = member or bool(pdf["is_primary"].any())
-        codes.update(pdf.loc[~pdf["is_primary"], "Statute"].tolist())
-    state.update((member, sorted(codes)))
-    if not member:
-        return
-    new = codes if not was_member else codes - old_codes
-    if new:
-        yield pd.DataFrame({"Statute": sorted(new), "delta": [1] * len(new)})
-
-
 def related_counts_stream(spark, source_dir, folder, selection: Selection | None = None, trigger=None, files_per_batch=None):
     """Keep distinct-member counts per secondary code current as rows arrive.
 
@@ -155,11 +136,31 @@ def related_counts_stream(spark, source_dir, folder, selection: Selection | None
     stored counts, which are a small table of one row per code.
     """
     selection = selection or Selection(DEFAULT_SELECTION)
+
+    # Defined here so it is shipped to the Python workers by value.
+    def member_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Per defendant: remember cohort membership and the secondary codes seen; emit +1 per newly counted code.
+
+        A defendant counts for a code once they are a member and hold the code,
+        in whichever order the rows arrive.
+        """
+        member, codes = (state.get[0], set(state.get[1])) if state.exists else (False, set())
+        was_member, old_codes = member, set(codes)
+        for pdf in batches:
+            member = member or bool(pdf["is_primary"].any())
+            codes.update(pdf.loc[~pdf["is_primary"], "Statute"].tolist())
+        state.update((member, sorted(codes)))
+        if not member:
+            return
+        new = codes if not was_member else codes - old_codes
+        if new:
+            yield pd.DataFrame({"Statute": sorted(new), "delta": [1] * len(new)})
+
     rows = selection.scope(charge_stream(spark, source_dir, files_per_batch=files_per_batch)).filter(
         F.col("Statute").isNotNull()
     ).select("Defendant_ID", "Statute", selection.primary().alias("is_primary"))
     deltas = rows.groupBy("Defendant_ID").applyInPandasWithState(
-        _member_deltas, CODE_DELTA, MEMBER_STATE, "append", GroupStateTimeout.NoTimeout
+        member_deltas, CODE_DELTA, MEMBER_STATE, "append", GroupStateTimeout.NoTimeout
     )
     result_root = join_path(folder, "result")
 
