@@ -65,8 +65,13 @@ PAGE_SIZE = 20
 ALERT_THRESHOLD = 60.0
 
 # Characters Python's str.strip() removes: Unicode whitespace plus the
-# information separators U+001C..U+001F. Written as one regex class that
-# both Java regex and RE2 accept.
+# information separators U+001C..U+001F, in code point order.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as one regex class that both Java regex and RE2 accept.
 WHITESPACE_CLASS = (
     r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

@@ -13,6 +13,7 @@ from cohortlens.constants import (
     NO_STATUTE_DESCRIPTION,
     NULL_TOKENS,
     UNKNOWN,
+    WHITESPACE_CHARS,
     WHITESPACE_CLASS,
 )
 
@@ -28,8 +29,12 @@ def null_tokens_to_null(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) ->
 
 
 def strip(c: Column | str) -> Column:
-    """Remove Unicode whitespace at both ends (Spark's ``trim`` removes only spaces)."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Remove Unicode whitespace at both ends, as Python's ``str.strip()`` does.
+
+    ``btrim`` with an explicit character set is a linear scan; plain ``trim``
+    would remove spaces only and leave tabs.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def collapse_spaces(c: Column | str) -> Column:

@@ -35,6 +35,7 @@ def _strip(x: str) -> str:
     return f"regexp_replace({x}, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"
 
 
+
 def _null_token(c: str) -> str:
     return f"CASE WHEN {c} IN ({', '.join(_q(t) for t in NULL_TOKENS)}) THEN NULL ELSE {c} END"
 
