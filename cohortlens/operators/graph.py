@@ -21,9 +21,14 @@ def connected_components(edges: DataFrame, node: str, hub: str, max_rounds: int
     """Label each node with the least node id of its component: columns ``node``, ``component``.
 
     ``edges`` holds one row per (node, hub) link; duplicates are dropped
-    first. Requires a checkpoint folder on the session's SparkContext.
+    first. Every node appears once; a node sharing no hub with another is
+    its own component. Requires a checkpoint folder on the SparkContext.
     """
-    links = edges.select(F.col(node).alias("n"), F.col(hub).alias("h")).distinct().checkpoint()
+    all_links = edges.select(F.col(node).alias("n"), F.col(hub).alias("h")).distinct().checkpoint()
+    # A hub with a single node links nothing; most hubs (cases with one
+    # defendant) are such, so the rounds run on the multi-node hubs only.
+    shared = all_links.groupBy("h").agg(F.count(F.lit(1)).alias("deg")).filter(F.col("deg") > 1)
+    links = all_links.join(shared.select("h"), "h").checkpoint()
     labels = links.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):
         hub_label = links.join(labels, "n").groupBy("h").agg(F.min("label").alias("label"))
@@ -32,14 +37,16 @@ def connected_components(edges: DataFrame, node: str, hub: str, max_rounds: int
         jumped = node_label.join(parent, "label", "left").select(
             "n", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
         )
-        updated = jumped.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "n").filter(F.col("label") != F.col("old")).count()
-        labels = updated
+        # The old label rides along, so counting changes reads the checkpoint only.
+        updated = jumped.join(labels.withColumnRenamed("label", "old"), "n").checkpoint()
+        changed = updated.filter(F.col("label") != F.col("old")).count()
+        labels = updated.select("n", "label")
         if changed == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    isolated = all_links.select("n").distinct().join(labels, "n", "left_anti").withColumn("label", F.col("n"))
+    return labels.unionByName(isolated).select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
 def codefendant_groups(prepared: DataFrame) -> DataFrame:
