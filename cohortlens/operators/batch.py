@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens.constants import FAMILY_SELECTION
 from cohortlens.operators import demographics as demo
 from cohortlens.operators.prepare import family_flag
-from cohortlens.operators.related import display_description
+from cohortlens.operators.related import attach_first_descriptions, display_description
 
 
 def row_selections(family_label: str = FAMILY_SELECTION) -> Column:
@@ -65,7 +65,7 @@ def related_counts_all(prepared: DataFrame, family_label: str = FAMILY_SELECTION
     pairs = (
         prepared.filter(F.col("Statute").isNotNull())
         .groupBy("Defendant_ID", "Statute")
-        .agg(F.min(F.struct("row_id", "ChargeOffenseDescription", "Statute_Description")).alias("first"))
+        .agg(F.min("row_id").alias("first_row_id"))
     )
     memberships = (
         pairs.filter(F.col("Statute").startswith("790") | family_flag(F.col("Statute")))
@@ -87,17 +87,15 @@ def related_counts_all(prepared: DataFrame, family_label: str = FAMILY_SELECTION
         ~is_primary_for(F.col("selection"), F.col("Statute"), family_label)
     )
     counts = secondary.groupBy("selection", "Statute").agg(
-        F.count(F.lit(1)).alias("Unique_Defendants"), F.min("first").alias("first")
+        F.count(F.lit(1)).alias("Unique_Defendants"), F.min("first_row_id").alias("first_row_id")
     )
-    return counts.select(
+    return attach_first_descriptions(counts, prepared).select(
         "selection",
         "Statute",
         "Unique_Defendants",
-        F.col("first.ChargeOffenseDescription").alias("ChargeOffenseDescription"),
-        F.col("first.Statute_Description").alias("Statute_Description"),
-        display_description(F.col("first.ChargeOffenseDescription"), F.col("first.Statute_Description")).alias(
-            "Display_Description"
-        ),
+        "ChargeOffenseDescription",
+        "Statute_Description",
+        display_description("ChargeOffenseDescription", "Statute_Description").alias("Display_Description"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import clean_display
-from cohortlens.operators.related import display_description
+from cohortlens.operators.related import attach_first_descriptions, display_description
 
 
 def normalized_descriptions(prepared: DataFrame) -> DataFrame:
@@ -29,21 +29,17 @@ def statute_descriptions(prepared: DataFrame) -> DataFrame:
     per_pair = (
         prepared.filter(F.col("Statute").isNotNull())
         .groupBy("Statute", "Defendant_ID")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(F.struct("row_id", "ChargeOffenseDescription", "Statute_Description")).alias("first"),
-        )
+        .agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row_id"))
     )
     per_code = per_pair.groupBy("Statute").agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("defendants"), F.min("first").alias("first")
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("defendants"), F.min("first_row_id").alias("first_row_id")
     )
-    return per_code.select(
+    with_text = attach_first_descriptions(per_code, prepared)
+    return with_text.select(
         "Statute",
-        F.col("first.ChargeOffenseDescription").alias("ChargeOffenseDescription"),
-        F.col("first.Statute_Description").alias("Statute_Description"),
-        display_description(F.col("first.ChargeOffenseDescription"), F.col("first.Statute_Description")).alias(
-            "Display_Description"
-        ),
+        "ChargeOffenseDescription",
+        "Statute_Description",
+        display_description("ChargeOffenseDescription", "Statute_Description").alias("Display_Description"),
         F.col("rows").cast("bigint"),
         "defendants",
     )

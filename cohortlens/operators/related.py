@@ -37,46 +37,51 @@ def hover_text(statute="Statute", charge="ChargeOffenseDescription", description
 
 
 def defendant_code_pairs(scoped: DataFrame, selection: Selection) -> DataFrame:
-    """Distinct (defendant, code) pairs of coded rows, with the pair's first row and primary flag.
+    """Distinct (defendant, code) pairs of coded rows, with the pair's first row_id and primary flag.
 
     The grouped aggregate combines map-side before its shuffle, so a
     defendant with a huge number of rows sends at most one row per code and
     map task; the shuffle key (defendant, code) spreads such a defendant.
+    Only fixed-width values travel (hash aggregation, narrow shuffle rows).
     """
     return (
         scoped.filter(F.col("Statute").isNotNull())
         .groupBy("Defendant_ID", "Statute")
-        .agg(
-            F.min(
-                F.struct(
-                    F.col("row_id"),
-                    F.col("ChargeOffenseDescription"),
-                    F.col("Statute_Description"),
-                )
-            ).alias("first"),
-        )
+        .agg(F.min("row_id").alias("first_row_id"))
         .withColumn("is_primary", selection.primary(F.col("Statute")))
     )
 
 
+def attach_first_descriptions(counts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the two descriptions of the row named by ``first_row_id`` (then drop that column).
+
+    Only one row per code is fetched: the join's small side is the per-code
+    table, which adaptive execution broadcasts when it is small at run time.
+    """
+    texts = rows.select(
+        F.col("row_id").alias("first_row_id"), "ChargeOffenseDescription", "Statute_Description"
+    )
+    return counts.join(texts, "first_row_id").drop("first_row_id")
+
+
 def related_code_counts(prepared: DataFrame, selection: Selection) -> DataFrame:
     """Per secondary code: distinct cohort defendants and the descriptions of its first secondary row.
 
     Plan: pairs (shuffle on defendant+code, combined map-side) -> cohort flag
     as a window over each defendant's pairs (one row per code, so a hot
-    defendant stays small) -> count per code (combined map-side).
+    defendant stays small) -> count and first row per code (combined
+    map-side) -> descriptions of those rows only.
     """
-    pairs = defendant_code_pairs(selection.scope(prepared), selection)
+    scoped = selection.scope(prepared)
+    pairs = defendant_code_pairs(scoped, selection)
     member = F.max(F.col("is_primary").cast("int")).over(Window.partitionBy("Defendant_ID"))
     secondary = pairs.withColumn("member", member).filter((F.col("member") == 1) & ~F.col("is_primary"))
-    return secondary.groupBy("Statute").agg(
+    counts = secondary.groupBy("Statute").agg(
         F.count(F.lit(1)).alias("Unique_Defendants"),
-        F.min("first").alias("first"),
-    ).select(
-        "Statute",
-        "Unique_Defendants",
-        F.col("first.ChargeOffenseDescription").alias("ChargeOffenseDescription"),
-        F.col("first.Statute_Description").alias("Statute_Description"),
+        F.min("first_row_id").alias("first_row_id"),
+    )
+    return attach_first_descriptions(counts, scoped).select(
+        "Statute", "Unique_Defendants", "ChargeOffenseDescription", "Statute_Description"
     )
 
 
