@@ -24,6 +24,26 @@ def label_rows(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return rows.select(*keys, "Defendant_ID", tagged).select(*keys, "Defendant_ID", "t.dimension", "t.label")
 
 
+def label_counts(rows: DataFrame, keys: tuple[str, ...] = ("selection",)) -> DataFrame:
+    """Distinct defendants per ``keys``, dimension and label, plus the cohort size as dimension 'cohort'.
+
+    One pass: every primary row is tagged with its three labels and the
+    cohort marker, then counted as in ``distinct_count``. Columns: keys...,
+    dimension, label, defendants.
+    """
+    dims = list(DIMENSIONS) + [("cohort", None)]
+    tagged = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(d).alias("dimension"), (F.col(c) if c else F.lit("*")).alias("label"))
+                for d, c in dims
+            ]
+        )
+    ).alias("t")
+    labelled = rows.select(*keys, "Defendant_ID", tagged).select(*keys, "Defendant_ID", "t.dimension", "t.label")
+    return distinct_count(labelled, [*keys, "dimension", "label"])
+
+
 def distinct_count(rows: DataFrame, keys: list[str], entity: str = "Defendant_ID", name: str = "defendants") -> DataFrame:
     """Distinct ``entity`` per ``keys`` as two grouped aggregates.
 

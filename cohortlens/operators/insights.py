@@ -43,20 +43,25 @@ def dominant_race_alert(race: DataFrame, threshold: float = ALERT_THRESHOLD) ->
     )
 
 
+def _per_selection(*frames: DataFrame) -> DataFrame:
+    """Union of per-selection scalar frames (same columns, nulls where absent), one row per selection."""
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f, allowMissingColumns=True)
+    return union
+
+
 def young_adult_share_alert(age: DataFrame, cohort: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Per selection: defendants in the two young bands over cohort size, when above ``threshold``.
 
-    A person in both bands counts twice, so the share can pass 100.
+    A person in both bands counts twice, so the share can pass 100. The two
+    scalars are combined by a union and one grouped aggregate.
     """
-    young = (
-        age.filter(F.col("label").isin(list(YOUNG_BANDS)))
-        .groupBy("selection")
-        .agg(F.sum("defendants").alias("young_defendants"))
-    )
-    rows = cohort.join(young, "selection", "left").select(
-        "selection",
-        F.coalesce(F.col("young_defendants"), F.lit(0)).cast("bigint").alias("young_defendants"),
-        "total_defendants",
+    young = age.filter(F.col("label").isin(list(YOUNG_BANDS))).select("selection", F.col("defendants").alias("young"))
+    totals = cohort.select("selection", F.col("total_defendants").alias("total"))
+    rows = _per_selection(young, totals).groupBy("selection").agg(
+        F.coalesce(F.sum("young"), F.lit(0)).cast("bigint").alias("young_defendants"),
+        F.coalesce(F.max("total"), F.lit(0)).cast("bigint").alias("total_defendants"),
     )
     rows = rows.withColumn("share", percent(F.col("young_defendants"), F.col("total_defendants")))
     return rows.filter((F.col("total_defendants") > 0) & (F.col("share") > threshold)).select(
@@ -89,10 +94,16 @@ def marijuana_overlap_insight(related: DataFrame, cohort: DataFrame, regex: str
     The pattern is an unanchored regular expression ('893-13' and '893.135'
     match), and a person with two matching codes counts twice.
     """
-    hits = related.filter(F.col("Statute").rlike(regex)).groupBy("selection").agg(
-        F.sum("Unique_Defendants").cast("bigint").alias("defendants")
+    hits = related.filter(F.col("Statute").rlike(regex)).select(
+        "selection", F.col("Unique_Defendants").alias("m"), F.lit(1).alias("codes")
+    )
+    totals = cohort.select("selection", F.col("total_defendants").alias("total"))
+    rows = _per_selection(hits, totals).groupBy("selection").agg(
+        F.sum("m").cast("bigint").alias("defendants"),
+        F.sum("codes").alias("codes"),
+        F.max("total").alias("total_defendants"),
     )
-    rows = hits.join(cohort, "selection").withColumn("share", percent(F.col("defendants"), F.col("total_defendants")))
+    rows = rows.filter(F.col("codes") > 0).withColumn("share", percent(F.col("defendants"), F.col("total_defendants")))
     return rows.select(
         "selection",
         "defendants",
@@ -123,6 +134,7 @@ def top3_related_codes_insight(related: DataFrame) -> DataFrame:
 
 
 def insight_feed(
+    selections: DataFrame,
     race: DataFrame,
     age: DataFrame,
     cohort: DataFrame,
@@ -131,15 +143,16 @@ def insight_feed(
 ) -> DataFrame:
     """All insights per selection, in fixed kind order, numbered 1.. without gaps.
 
-    ``top_officer`` is the one-row (or empty) output of
-    ``top_officer_insight``; it is attached to every selection through a
-    broadcast of that single row.
+    ``selections`` lists the selections to report (one ``selection``
+    column). ``top_officer`` is the one-row (or empty) output of
+    ``top_officer_insight``: its message is spread to every selection by a
+    window over the small union of selection rows and that row.
     """
-    officer = F.broadcast(top_officer.select(F.col("message").alias("officer_message"), F.lit(1).alias("k")))
-    officer_rows = (
-        cohort.select("selection", F.lit(1).alias("k"))
-        .join(officer, "k")
-        .select("selection", F.lit(4).alias("kind_order"), F.lit(0).alias("sub"), F.lit("top_officer").alias("kind"), F.col("officer_message").alias("message"))
+    officer = _per_selection(
+        selections.select("selection"), top_officer.select(F.col("message").alias("officer_message"))
+    ).select("selection", F.max("officer_message").over(Window.partitionBy()).alias("message"))
+    officer_rows = officer.filter(F.col("selection").isNotNull() & F.col("message").isNotNull()).select(
+        "selection", F.lit(4).alias("kind_order"), F.lit(0).alias("sub"), F.lit("top_officer").alias("kind"), "message"
     )
 
     def tag(df: DataFrame, order: int, kind: str, sub=F.lit(0)) -> DataFrame:

@@ -57,14 +57,19 @@ def cohort_summary_all_selections(spark: SparkSession, source_dir: str) -> DataF
 
 
 def insights_all_of(prepared: DataFrame) -> DataFrame:
-    selections = statute_selector_values(prepared)
-    cohort = b.cohort_sizes_all(prepared, selections)
-    demographics = b.demographics_all(prepared)
-    race = demo.race_breakdown(demographics, ("selection",))
-    age = demographics.filter(F.col("dimension") == "age")
-    related = b.related_counts_all(prepared)
-    top = ins.top_officer_insight(off.top_officers(off.officer_activity(prepared)))
-    return ins.insight_feed(race, age, cohort, related, top)
+    """Insight feed of every selection: label counts, related counts and the top officer are
+    computed once each (one pass over the rows apiece) and checkpointed; the feed reads those."""
+    from cohortlens.plans.reports import insight_inputs
+    from cohortlens.session import checkpoint_root
+
+    checkpoint_root(prepared.sparkSession)
+    selections = statute_selector_values(prepared).select(F.col("value").alias("selection")).checkpoint()
+    rows = b.primary_rows_all(prepared).select("selection", "Defendant_ID", *[c for _, c in demo.DIMENSIONS])
+    counts = demo.label_counts(rows).checkpoint()
+    related = b.related_counts_all(prepared).checkpoint()
+    race, age, cohort, related = insight_inputs(counts, related)
+    top = ins.top_officer_insight(off.top_officers(off.officer_activity(prepared))).checkpoint()
+    return ins.insight_feed(selections, race, age, cohort, related, top)
 
 
 def insights_all_selections(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from cohortlens.operators.selection import (
     cohort_charge_rows,
     cohort_members,
     cohort_size,
+    primary_rows,
     secondary_charge_rows,
 )
 from cohortlens.sources import read_charge_extract, table_path
@@ -108,16 +109,32 @@ def secondary_charge_rows_report(spark, source_dir, selection=DEFAULT_SELECTION,
     return secondary_charge_rows(load_prepared(spark, source_dir), Selection(selection, agency))
 
 
-def _insight_inputs(prepared: DataFrame, s: Selection):
-    key = F.lit(s.statute).alias("selection")
-    d = demo.cohort_demographics(prepared, s).select(key, "dimension", "label", "defendants")
+def insight_inputs(counts: DataFrame, related: DataFrame):
+    """Split the label counts (with the 'cohort' dimension) into the frames the insights read.
+
+    ``counts`` and ``related`` carry a ``selection`` column; they are small
+    (one row per label or code and selection) and are checkpointed by the
+    callers, so every insight branch reads them instead of the charge rows.
+    """
+    d = counts.filter(F.col("dimension") != "cohort")
     race = demo.race_breakdown(d, ("selection",))
     age = d.filter(F.col("dimension") == "age")
-    cohort = cohort_size(prepared, s)
-    related = rel.related_charges(prepared, s).select(key, "*")
+    cohort = counts.filter(F.col("dimension") == "cohort").select(
+        "selection", F.col("defendants").alias("total_defendants")
+    )
     return race, age, cohort, related
 
 
+def _insight_inputs(prepared: DataFrame, s: Selection):
+    from cohortlens.session import checkpoint_root
+
+    checkpoint_root(prepared.sparkSession)
+    key = F.lit(s.statute).alias("selection")
+    counts = demo.label_counts(primary_rows(prepared, s).select(key, "Defendant_ID", *[c for _, c in demo.DIMENSIONS]))
+    related = rel.related_charges(prepared, s).select(key, "*")
+    return insight_inputs(counts.checkpoint(), related.checkpoint())
+
+
 def top_race_shares(spark, source_dir, selection=DEFAULT_SELECTION, agency=ALL_AGENCIES) -> DataFrame:
     race, _, _, _ = _insight_inputs(load_prepared(spark, source_dir), Selection(selection, agency))
     return ins.top_race_shares(race).select("message", "groups")
@@ -148,8 +165,9 @@ def dashboard_insights_of(prepared: DataFrame, s: Selection) -> DataFrame:
     if s.is_empty:
         return prepared.sparkSession.createDataFrame([], "position int, kind string, message string")
     race, age, cohort, related = _insight_inputs(prepared, s)
-    top = ins.top_officer_insight(off.top_officers(off.officer_activity(prepared)))
-    feed = ins.insight_feed(race, age, cohort, related, top)
+    top = ins.top_officer_insight(off.top_officers(off.officer_activity(prepared))).checkpoint()
+    selections = prepared.sparkSession.createDataFrame([(s.statute,)], "selection string")
+    feed = ins.insight_feed(selections, race, age, cohort, related, top)
     return feed.select("position", "kind", "message")
 
 
