@@ -113,7 +113,7 @@ def event_sequence(prepared: DataFrame) -> DataFrame:
     local = rows.withColumn(
         "local_seq", F.row_number().over(Window.partitionBy("Defendant_ID", "bucket").orderBy(*event_order()))
     )
-    sizes = local.groupBy("Defendant_ID", "bucket").agg(F.max("local_seq").alias("size"))
+    sizes = rows.groupBy("Defendant_ID", "bucket").agg(F.count(F.lit(1)).alias("size"))
     before = Window.partitionBy("Defendant_ID").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("Defendant_ID", "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
     return local.join(offsets, ["Defendant_ID", "bucket"]).select(
@@ -121,13 +121,18 @@ def event_sequence(prepared: DataFrame) -> DataFrame:
     )
 
 
-def modal_officer(prepared: DataFrame) -> DataFrame:
+def officer_counts(prepared: DataFrame) -> DataFrame:
+    """Rows per (defendant, officer), combined map-side."""
+    return prepared.groupBy("Defendant_ID", "Lead_Officer").agg(F.count(F.lit(1)).alias("officer_rows"))
+
+
+def modal_officer(prepared: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Per defendant: the officer on most of their rows (ties: least name) and that count.
 
-    Counts per (defendant, officer) are combined map-side; the pick is a
-    top-1 per defendant over one row per officer.
+    The pick is a top-1 per defendant over one row per officer. Pass
+    ``counts`` (from ``officer_counts``) to share them with other reports.
     """
-    counts = prepared.groupBy("Defendant_ID", "Lead_Officer").agg(F.count(F.lit(1)).alias("officer_rows"))
+    counts = officer_counts(prepared) if counts is None else counts
     w = Window.partitionBy("Defendant_ID").orderBy(F.col("officer_rows").desc(), F.col("Lead_Officer").asc())
     return (
         counts.withColumn("rn", F.row_number().over(w))
@@ -168,8 +173,10 @@ def timelines(prepared: DataFrame, defendants: DataFrame, bounded: bool = False)
     if bounded:
         keys = F.broadcast(keys)
     rows = prepared.join(keys, "Defendant_ID", "left_semi")
-    totals = rows.groupBy("Defendant_ID").agg(F.count(F.lit(1)).alias("Total_Charges"))
-    officers = modal_officer(rows).select("Defendant_ID", "Officer")
+    # Totals and the modal officer share one set of (defendant, officer) counts.
+    counts = officer_counts(rows)
+    totals = counts.groupBy("Defendant_ID").agg(F.sum("officer_rows").cast("bigint").alias("Total_Charges"))
+    officers = modal_officer(rows, counts).select("Defendant_ID", "Officer")
     slots = event_slots(rows)
     joined = officers.join(totals, "Defendant_ID").join(slots, "Defendant_ID")
     return joined.select(F.col("Defendant_ID").alias("Defendant"), *TIMELINE_COLUMNS[1:])
