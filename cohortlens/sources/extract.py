@@ -67,6 +67,20 @@ def _conform_types(df: DataFrame) -> DataFrame:
     return df.select(out)
 
 
+def spread_small_input(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread rows round-robin when the scan has fewer splits than the session has task slots.
+
+    A large extract is read in thousands of splits and is returned as is. A
+    small one stored as a single Parquet row group is read by one task, and
+    the preparation fused into that scan (hashing, parsing) would run on one
+    core; a round-robin shuffle of the raw rows spreads it.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_charge_extract(
     spark: SparkSession,
     path: str,
@@ -109,4 +123,4 @@ def read_charge_extract(
     else:
         raise ValueError(f"unsupported format: {fmt}")
     require_columns(raw.columns, required)
-    return map_null_tokens(_conform_types(raw), tokens)
+    return map_null_tokens(_conform_types(spread_small_input(raw)), tokens)
