@@ -54,3 +54,27 @@ def family_officer_rows(prepared: DataFrame) -> DataFrame:
     return prepared.join(officers, "Lead_Officer", "left_semi").select(
         "row_id", "Lead_Officer", "Defendant_ID", "Statute", "Is_790_07_Any"
     )
+
+
+def family_charges_by_year(prepared: DataFrame) -> DataFrame:
+    """Per offence year: family charges, distinct defendants and distinct officers filing them.
+
+    Rows without an offence date are left out. The three counts come from
+    separate grouped aggregates combined by a union and one aggregate.
+    """
+    rows = prepared.filter(F.col("Is_790_07_Any") & F.col("OffenseDate").isNotNull()).select(
+        F.year("OffenseDate").alias("year"), "Defendant_ID", "Lead_Officer"
+    )
+    charges = rows.groupBy("year").agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit("charges"))
+    people = (
+        rows.groupBy("year", "Defendant_ID").agg(F.lit(1).alias("one"))
+        .groupBy("year").agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit("defendants"))
+    )
+    officers = (
+        rows.groupBy("year", "Lead_Officer").agg(F.lit(1).alias("one"))
+        .groupBy("year").agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit("officers"))
+    )
+    both = charges.unionByName(people).unionByName(officers)
+    return both.groupBy("year").agg(
+        *[F.max(F.when(F.col("k") == k, F.col("v"))).cast("bigint").alias(k) for k in ("charges", "defendants", "officers")]
+    )

@@ -140,3 +140,27 @@ def statute_cooccurrence(prepared: DataFrame) -> DataFrame:
     counts = both.groupBy("primary", "secondary").agg(F.count(F.lit(1)).alias("defendants"))
     holders = pairs.groupBy(F.col("Statute").alias("primary")).agg(F.count(F.lit(1)).alias("primary_defendants"))
     return counts.join(holders, "primary").select("primary", "secondary", "defendants", "primary_defendants")
+
+
+def case_related_counts(prepared: DataFrame, selection: Selection) -> DataFrame:
+    """Codes charged in the same court case as a primary row: Statute, cases, defendants.
+
+    The cohort is a set of cases rather than people, so a code counts only
+    when it was charged together with the selection, not anywhere in a
+    defendant's history. Distinct cases and defendants are each counted in
+    two grouped steps.
+    """
+    scoped = selection.scope(prepared).filter(F.col("CaseNumber").isNotNull())
+    cases = scoped.filter(selection.primary()).groupBy("CaseNumber").agg(F.lit(1).alias("one")).select("CaseNumber")
+    other = (
+        scoped.filter(F.col("Statute").isNotNull() & ~selection.primary())
+        .join(cases, "CaseNumber", "left_semi")
+        .select("Statute", "CaseNumber", "Defendant_ID")
+    )
+    by_case = other.groupBy("Statute", "CaseNumber").agg(F.lit(1).alias("one")).groupBy("Statute").agg(
+        F.count(F.lit(1)).alias("cases")
+    )
+    by_person = other.groupBy("Statute", "Defendant_ID").agg(F.lit(1).alias("one")).groupBy("Statute").agg(
+        F.count(F.lit(1)).alias("defendants")
+    )
+    return by_case.join(by_person, "Statute").select("Statute", "cases", "defendants")

@@ -498,3 +498,15 @@ SELECT a.Statute AS "primary", b.Statute AS secondary, CAST(count(*) AS BIGINT)
 FROM pairs a JOIN pairs b ON a.Defendant_ID = b.Defendant_ID AND a.Statute <> b.Statute
 JOIN holders h ON h.Statute = a.Statute
 GROUP BY 1, 2, 4"""
+
+CASE_RELATED_CHARGES_SQL = cohort_ctes() + f"""
+SELECT Statute, CAST(count(DISTINCT CaseNumber) AS BIGINT) AS cases, CAST(count(DISTINCT Defendant_ID) AS BIGINT) AS defendants
+FROM scoped
+WHERE CaseNumber IS NOT NULL AND Statute IS NOT NULL AND NOT {_primary(DEFAULT_SELECTION)}
+  AND CaseNumber IN (SELECT CaseNumber FROM prim)
+GROUP BY Statute"""
+FAMILY_CHARGES_BY_YEAR_SQL = f"""
+WITH prepared AS ({PREPARED_CHARGES_SQL})
+SELECT CAST(year(OffenseDate) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS charges,
+  CAST(count(DISTINCT Defendant_ID) AS BIGINT) AS defendants, CAST(count(DISTINCT Lead_Officer) AS BIGINT) AS officers
+FROM prepared WHERE Is_790_07_Any AND OffenseDate IS NOT NULL GROUP BY 1"""

@@ -284,3 +284,11 @@ def codefendant_groups(spark, source_dir) -> DataFrame:
 
     checkpoint_root(spark)
     return groups(load_prepared(spark, source_dir))
+
+
+def case_related_charges(spark, source_dir, selection=DEFAULT_SELECTION, agency=ALL_AGENCIES) -> DataFrame:
+    return rel.case_related_counts(load_prepared(spark, source_dir), Selection(selection, agency))
+
+
+def family_charges_by_year(spark, source_dir) -> DataFrame:
+    return off.family_charges_by_year(load_prepared(spark, source_dir))

@@ -57,6 +57,8 @@ CASES = [
     (Q.duplicate_charge_report, S.DUPLICATE_CHARGE_REPORT_SQL),
     (Q.validate_charge_extract, S.VALIDATE_CHARGE_EXTRACT_SQL),
     (Q.defendant_identity_variants, S.DEFENDANT_IDENTITY_VARIANTS_SQL),
+    (R.case_related_charges, S.CASE_RELATED_CHARGES_SQL),
+    (R.family_charges_by_year, S.FAMILY_CHARGES_BY_YEAR_SQL),
 ]
 
 
