@@ -80,21 +80,17 @@ def cohort_size(prepared: DataFrame, selection: Selection) -> DataFrame:
 def cohort_members(prepared: DataFrame, selection: Selection) -> DataFrame:
     """Cohort members in order of their first primary row in the file.
 
-    Columns: position, Defendant_ID, first_row_id, primary_rows. The ranking
-    window has no partition key, so it runs on one task; it sorts one row
-    per member, which is what the ordered list is.
+    Columns: position, Defendant_ID, first_row_id, primary_rows. Positions
+    come from a distributed ranking (range partitions plus offsets), so a
+    cohort of any size is never sorted in one task.
     """
-    from pyspark.sql import Window
+    from cohortlens.operators.ranking import positions
 
     members = primary_rows(prepared, selection).groupBy("Defendant_ID").agg(
         F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("primary_rows")
     )
-    return members.select(
-        F.row_number().over(Window.orderBy("first_row_id", "Defendant_ID")).cast("bigint").alias("position"),
-        "Defendant_ID",
-        "first_row_id",
-        "primary_rows",
-    )
+    ranked = positions(members, [F.col("first_row_id").asc(), F.col("Defendant_ID").asc()])
+    return ranked.select("position", "Defendant_ID", "first_row_id", "primary_rows")
 
 
 def cohort_charge_rows(prepared: DataFrame, selection: Selection) -> DataFrame:
