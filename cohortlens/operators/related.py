@@ -57,11 +57,16 @@ def attach_first_descriptions(counts: DataFrame, rows: DataFrame) -> DataFrame:
 
     Only one row per code is fetched: the join's small side is the per-code
     table, which adaptive execution broadcasts when it is small at run time.
+    Should a row_id occur twice, the least description pair is kept, so each
+    input row still yields exactly one output row.
     """
     texts = rows.select(
         F.col("row_id").alias("first_row_id"), "ChargeOffenseDescription", "Statute_Description"
     )
-    return counts.join(texts, "first_row_id").drop("first_row_id")
+    keys = [c for c in counts.columns if c != "first_row_id"]
+    joined = counts.join(texts, "first_row_id")
+    picked = joined.groupBy(*keys).agg(F.min(F.struct("ChargeOffenseDescription", "Statute_Description")).alias("t"))
+    return picked.select(*keys, "t.ChargeOffenseDescription", "t.Statute_Description")
 
 
 def related_code_counts(prepared: DataFrame, selection: Selection) -> DataFrame:
