@@ -198,10 +198,14 @@ STATE_SCHEMA = (
 
 
 def amendment_merge_stream(spark, source_dir, folder, pattern=AMENDMENT_FILES, trigger=None, files_per_batch=None):
-    """Fold each batch of messages into the stored correction state (one new version per batch).
-
-    The fold and merge are order-independent and idempotent, so messages may
-    arrive in any order and a replayed batch changes nothing.
+    """Fold each batch of messages into a delta of the stored correction state.
+
+    Each micro-batch writes only its own folded messages (one row per
+    corrected row_id) as a new version; the current state is the merge of
+    all committed versions (``read_amendment_state``). The merge is
+    order-independent and idempotent, so messages may arrive in any order and
+    a replayed batch rewrites the same delta. Work per batch follows the
+    batch, not the stored state.
     """
     reader = spark.readStream.schema(AMENDMENT_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_batch:
@@ -209,24 +213,28 @@ def amendment_merge_stream(spark, source_dir, folder, pattern=AMENDMENT_FILES, t
     messages = reader.parquet(source_dir)
     state_root = join_path(folder, "state")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        prev = storage.latest_before(session, state_root, batch_id)
-        folded = am.fold_amendments(batch).select(*am.STATE_COLUMNS)
-        merged = folded if prev is None else am.merge_states(
-            session.read.parquet(storage.version_path(state_root, prev)).select(*am.STATE_COLUMNS), folded
-        )
-        storage.write_version(merged.select(*am.STATE_COLUMNS), state_root, batch_id)
+    def write_delta(batch: DataFrame, batch_id: int) -> None:
+        storage.write_version(am.fold_amendments(batch).select(*am.STATE_COLUMNS), state_root, batch_id)
 
-    writer = messages.writeStream.foreachBatch(merge).option("checkpointLocation", join_path(folder, "checkpoint"))
+    writer = messages.writeStream.foreachBatch(write_delta).option("checkpointLocation", join_path(folder, "checkpoint"))
     return _run(writer, trigger)
 
 
+def read_amendment_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The current correction state: all committed deltas merged."""
+    root = join_path(folder, "state")
+    versions = storage.committed_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    deltas = spark.read.parquet(*[storage.version_path(root, v) for v in versions]).select(*am.STATE_COLUMNS)
+    return am.merge_states(deltas)
+
+
 def stream_amendment_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the arrived correction files into the stored state; returns the current charges."""
     folder = storage.job_folder(spark, "amendment_merge", source_dir)
     amendment_merge_stream(spark, source_dir, folder)
-    state = storage.read_latest(spark, join_path(folder, "state"), STATE_SCHEMA)
+    state = read_amendment_state(spark, folder)
     charges = spark.read.schema(CHARGE_EXTRACT_SCHEMA).parquet(table_path(source_dir, "charge_records"))
     current = am.apply_state(charges, state)
     return current.select("row_id", "Statute", "ChargeOffenseDescription", "DispositionDate", "last_amended_at")

@@ -120,7 +120,7 @@ def test_amendment_stream_any_order_matches_batch(spark, small, tmp_path):
         os.link(p, landing / os.path.basename(p))
         if i in (0, 3):
             J.amendment_merge_stream(spark, str(landing), folder, files_per_batch=1)
-    state = storage.read_latest(spark, os.path.join(folder, "state"), J.STATE_SCHEMA)
+    state = J.read_amendment_state(spark, folder)
     charges = A.raw_charges(spark, small)
     from cohortlens.operators import amendments as am
 
