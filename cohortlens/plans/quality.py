@@ -37,9 +37,13 @@ def defendant_identity_variants(spark: SparkSession, source_dir: str) -> DataFra
     return q.identity_variants(load_raw(spark, source_dir))
 
 
-def statute_catalog_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def statute_catalog_coverage(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Codes missing from the catalog; the report is written beside the prepared table."""
+    from cohortlens.plans.tables import table_location, write_table
+
     catalog = read_statute_catalog(spark, table_path(source_dir, "statute_catalog"))
-    return q.catalog_coverage(load_prepared(spark, source_dir), catalog)
+    report = q.catalog_coverage(load_prepared(spark, source_dir), catalog)
+    return write_table(report, out or table_location(spark, "statute_catalog_coverage"))
 
 
 def statute_chapter_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
