@@ -143,3 +143,28 @@ def test_selectors(prepared):
 def test_summary_empty_selection_still_one_row(prepared):
     rows = cohort_summary_of(prepared, Selection("999.99")).collect()
     assert len(rows) == 1 and rows[0].total_defendants == 0 and rows[0].related_codes == 0
+
+
+MINIMAL_SCHEMA = (
+    "row_id bigint, Defendant_ID string, Statute string, Statute_Description string, "
+    "ChargeOffenseDescription string, Lead_Agency string, Lead_Officer string, Is_790_Charge boolean, "
+    "Is_790_07_Any boolean, Race_Display string, Race_Tier_1 string, Gender_Display string, Age_Group string"
+)
+# Two already-prepared made-up rows with no date columns.
+MINIMAL = [
+    (1, "ID_001", "790.07", "Weapons charge", "WEAPONS CHARGE", "SHERIFF OFFICE", "Officer A", True, True,
+     "Black", "B", "Male", "18-25"),
+    (2, "ID_002", "843.02", "Resisting arrest", "RESISTING ARREST", "POLICE DEPT", "Officer B", False, False,
+     "White", "W", "Female", "26-35"),
+]
+
+
+def test_minimal_prepared_rows(spark):
+    prepared = spark.createDataFrame(MINIMAL, MINIMAL_SCHEMA)
+    exact = dashboard_insights_of(prepared, Selection("790.07(2)")).collect()
+    assert [r.kind for r in exact] == ["top_officer"]
+    assert exact[0].message == "Officer A with 1 total charges (1 are 790.07 charges)"
+    family = dashboard_insights_of(prepared, Selection("All 790.07")).collect()
+    assert cohort_size(prepared, Selection("All 790.07")).first().total_defendants == 1
+    assert "top_code" not in [r.kind for r in family]
+    assert rel.related_charges(prepared, Selection("All 790.07")).count() == 0
