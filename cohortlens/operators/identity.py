@@ -2,10 +2,10 @@
 
 1. Each written identity is normalised: name upper-cased with whitespace
    collapsed, birth date read as a calendar date (either layout).
-2. Identities are linked when they share a blocking key: the same name and
-   date; the same date and the name with one character deleted (covers one
-   substituted, inserted or deleted letter); or the same name, year and
-   {month, day} pair (covers swapped month and day). Persons are the
+2. Identities are linked when they share a blocking key: the same date and
+   the same name or a one-letter deletion of it (covers one substituted,
+   inserted or dropped letter); or the same name, year and {month, day}
+   pair (covers swapped month and day). Persons are the
    connected components of identities through those keys - no pairwise
    comparison inside a block, so a large block costs one grouped aggregate.
 3. Rows of placeholder identities (no name, no usable birth date, or a
@@ -27,7 +27,6 @@ from cohortlens.operators.prepare import pseudonym_columns
 
 DOB_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
 PLACEHOLDER_DATES = ("1900-01-01",)
-MAX_NAME_LENGTH = 64
 
 
 def _identities(raw: DataFrame, placeholder_dates=PLACEHOLDER_DATES) -> DataFrame:
@@ -52,10 +51,12 @@ def _blocking_keys(identities: DataFrame) -> DataFrame:
         "norm_dob",
     ).distinct()
     d = F.col("norm_dob").cast("string")
-    exact = ident.select("identity", F.concat_ws("|", F.lit("same"), "norm_name", d).alias("key"))
-    n = F.least(F.length("norm_name"), F.lit(MAX_NAME_LENGTH))
+    # The whole name and each one-letter deletion share one key space: a
+    # substituted letter gives a common deletion, an inserted or dropped
+    # letter makes one name equal to a deletion of the other.
+    exact = ident.select("identity", F.concat_ws("|", F.lit("del"), d, "norm_name").alias("key"))
     one_deleted = F.transform(
-        F.sequence(F.lit(1), n),
+        F.sequence(F.lit(1), F.length("norm_name")),
         lambda i: F.concat_ws("|", F.lit("del"), d, F.overlay(F.col("norm_name"), F.lit(""), i, F.lit(1))),
     )
     deleted = ident.select("identity", F.explode(one_deleted).alias("key"))

@@ -19,9 +19,11 @@ def test_resolves_variants_and_placeholders(spark):
         (6, "C1", "UNIDENTIFIED, SUBJECT", "01/01/1900"),  # placeholder in Jane's case
         (7, "C6", None, None),  # placeholder alone in its case
         (8, "C5", None, "05/06/1970"),  # no name, in Richard's case
+        (9, "C7", "DOE, JAANE", "01/02/1980"),  # one letter inserted
+        (10, "C8", "DOE, JNE", "1980-01-02"),  # one letter dropped
     ]
     out = {r.row_id: r for r in resolve_persons(spark.createDataFrame(data, SCHEMA)).collect()}
-    jane = {out[i].person_id for i in (1, 2, 3, 4, 6)}
+    jane = {out[i].person_id for i in (1, 2, 3, 4, 6, 9, 10)}
     assert len(jane) == 1
     assert out[5].person_id not in jane
     assert out[6].resolved_by == "case" and out[8].resolved_by == "case"
