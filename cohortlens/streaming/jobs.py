@@ -168,7 +168,7 @@ def related_counts_stream(spark, source_dir, folder, selection: Selection | None
         session = batch.sparkSession
         prev = storage.latest_before(session, result_root, batch_id)
         base = (
-            session.read.parquet(storage.version_path(result_root, prev))
+            session.read.parquet(storage.version_path(session, result_root, prev))
             if prev is not None
             else session.createDataFrame([], "Statute string, Unique_Defendants bigint")
         )
@@ -226,7 +226,7 @@ def read_amendment_state(spark: SparkSession, folder: str) -> DataFrame:
     versions = storage.committed_versions(spark, root)
     if not versions:
         return spark.createDataFrame([], STATE_SCHEMA)
-    deltas = spark.read.parquet(*[storage.version_path(root, v) for v in versions]).select(*am.STATE_COLUMNS)
+    deltas = spark.read.parquet(*[storage.version_path(spark, root, v) for v in versions]).select(*am.STATE_COLUMNS)
     return am.merge_states(deltas)
 
 

@@ -1,10 +1,11 @@
 """Result tables versioned by micro-batch id.
 
-A micro-batch writes its result to ``<root>/batch_id=<n>`` (overwriting any
-partial attempt of the same batch); Spark's committer writes ``_SUCCESS``
-last, so a version counts only when complete. Readers take the newest
-complete version. A replayed batch recomputes from the newest version
-before it and rewrites the same folder, which makes the update idempotent.
+A micro-batch writes its result to a new folder
+``<root>/batch_id=<n>/attempt=<id>``; nothing is ever overwritten or
+deleted. Spark's committer writes ``_SUCCESS`` last, so an attempt counts
+only when complete. A batch replayed after a failure writes another attempt
+with the same content (results are deterministic functions of the batch and
+the newest earlier version), and readers take the newest complete attempt.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.plans.tables import complete_children, new_version_id, write_new
 from cohortlens.session import checkpoint_root, join_path
 
 PREFIX = "batch_id="
+ATTEMPT = "attempt="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,26 +28,27 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a complete version under ``root``, ascending."""
+    """Batch ids with a complete attempt under ``root``, ascending."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
-    jvm = spark.sparkContext._jvm
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if complete_children(spark, join_path(root, name), ATTEMPT):
                 out.append(int(name[len(PREFIX):]))
     return sorted(out)
 
 
-def version_path(root: str, batch_id: int) -> str:
-    return join_path(root, f"{PREFIX}{batch_id}")
+def version_path(spark: SparkSession, root: str, batch_id: int) -> str:
+    """Folder of the newest complete attempt of ``batch_id``."""
+    folder = join_path(root, f"{PREFIX}{batch_id}")
+    return join_path(folder, complete_children(spark, folder, ATTEMPT)[-1])
 
 
 def latest_before(spark: SparkSession, root: str, batch_id: int | None = None) -> int | None:
-    """Newest complete version id (strictly below ``batch_id`` when given)."""
+    """Newest batch id with a complete attempt (strictly below ``batch_id`` when given)."""
     ids = [i for i in committed_versions(spark, root) if batch_id is None or i < batch_id]
     return ids[-1] if ids else None
 
@@ -54,11 +58,11 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     v = latest_before(spark, root)
     if v is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(version_path(root, v))
+    return spark.read.parquet(version_path(spark, root, v))
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(root, batch_id))
+    write_new(df, join_path(root, f"{PREFIX}{batch_id}", ATTEMPT + new_version_id()))
 
 
 def job_folder(spark: SparkSession, name: str, source_dir: str) -> str:

@@ -84,10 +84,14 @@ def test_related_all_written_partitioned(spark, sf0001, tmp_path):
     out = str(tmp_path / "related_all")
     df = B.related_charges_all_selections(spark, sf0001, out=out)
     assert df.columns == ["selection", "Statute", "Unique_Defendants", "total_defendants"]
-    assert any(p.name.startswith("selection=") for p in tmp_path.joinpath("related_all").iterdir())
+    versions = [p for p in tmp_path.joinpath("related_all").iterdir() if p.name.startswith("version=")]
+    assert len(versions) == 1
+    assert any(p.name.startswith("selection=") for p in versions[0].iterdir())
     first = df.count()
     again = B.related_charges_all_selections(spark, sf0001, out=out)
-    assert again.count() == first
+    assert again.count() == first == df.count()
+    # The rerun added a version and removed nothing.
+    assert len([p for p in tmp_path.joinpath("related_all").iterdir() if p.name.startswith("version=")]) == 2
 
 
 def test_approx_counts_within_bounds(spark, prepared):
