@@ -73,8 +73,6 @@ def marijuana_training_rows(prepared: DataFrame, catalog: DataFrame) -> DataFram
     whole word (so 'HEALTHCARE' never counts as 'THC'); negative otherwise.
     Weights balance the two classes.
     """
-    from pyspark.sql import Window
-
     named = catalog.select(
         "Statute", F.col("Statute_Description").rlike(MARIJUANA_WORDS_REGEX).alias("catalog_names")
     ).dropDuplicates(["Statute"])
@@ -83,9 +81,10 @@ def marijuana_training_rows(prepared: DataFrame, catalog: DataFrame) -> DataFram
     label = (F.coalesce(F.col("catalog_names"), F.lit(False)) | word).cast("double")
     counts = rows.groupBy("ChargeOffenseDescription", label.alias("label")).agg(F.count(F.lit(1)).cast("double").alias("n"))
     # Each class's weights sum to 1, so the rarer positive class is not
-    # outweighed by its prior; the window covers the distinct texts only.
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("label"))
-    return counts.select("ChargeOffenseDescription", "label", share.alias("weight"))
+    # outweighed by its prior. The class totals are a two-row table.
+    totals = counts.groupBy("label").agg(F.sum("n").alias("class_rows"))
+    weighted = counts.join(F.broadcast(totals), "label")
+    return weighted.select("ChargeOffenseDescription", "label", (F.col("n") / F.col("class_rows")).alias("weight"))
 
 
 def fit_marijuana_model(training: DataFrame):
