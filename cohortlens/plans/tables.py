@@ -32,15 +32,26 @@ def new_version_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path object (any store Spark can write to)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of sub-folders of ``path`` starting with ``prefix``."""
+    fs, p = filesystem(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(prefix)
+    )
+
+
 def complete_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of sub-folders of ``path`` starting with ``prefix`` that hold ``_SUCCESS``, sorted."""
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     if not fs.exists(p):
         return []
     jvm = spark.sparkContext._jvm

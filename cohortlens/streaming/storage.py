@@ -14,30 +14,20 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans.tables import complete_children, new_version_id, write_new
+from cohortlens.plans.tables import child_folders, complete_children, new_version_id, write_new
 from cohortlens.session import checkpoint_root, join_path
 
 PREFIX = "batch_id="
 ATTEMPT = "attempt="
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Batch ids with a complete attempt under ``root``, ascending."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(PREFIX):
-            if complete_children(spark, join_path(root, name), ATTEMPT):
-                out.append(int(name[len(PREFIX):]))
+    out = [
+        int(name[len(PREFIX):])
+        for name in child_folders(spark, root, PREFIX)
+        if complete_children(spark, join_path(root, name), ATTEMPT)
+    ]
     return sorted(out)
 
 
