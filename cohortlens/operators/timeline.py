@@ -35,9 +35,11 @@ def event_order() -> list[Column]:
     return [F.col("OffenseDate").asc_nulls_last(), F.col("row_id").asc()]
 
 # Null-date rows are ordered by row_id alone; they are split into blocks of
-# this many consecutive row_id values, placed after every dated bucket.
-NULL_DATE_BLOCK = 1 << 20
+# ROW_BLOCK consecutive row_id values, placed after every dated bucket.
 NULL_DATE_BASE = 1 << 40
+ROW_BLOCK = 1 << 16
+# A (defendant, day) with more rows than this is split by time and row_id block.
+MAX_BUCKET_ROWS = 1_000_000
 
 
 def event_label(
@@ -98,25 +100,52 @@ def timeline_pivot(prepared: DataFrame, n: int = TIMELINE_EVENTS) -> DataFrame:
     return event_slots(prepared, n).select("Defendant_ID", *[f"Charge_{i}" for i in range(1, n + 1)])
 
 
-def event_sequence(prepared: DataFrame) -> DataFrame:
+def event_sequence(prepared: DataFrame, max_bucket_rows: int = MAX_BUCKET_ROWS, block: int = ROW_BLOCK) -> DataFrame:
     """Number every row within its defendant in event order: row_id, Defendant_ID, seq (1..count).
 
-    Rows are split by (defendant, offence day) - null dates by row_id block -
-    which keeps the order: every row of an earlier bucket comes before every
-    row of a later one. Rows are numbered inside their bucket; a running sum
-    of bucket sizes per defendant (one row per bucket) gives the offset.
+    Rows are split into buckets that keep the order - every row of an
+    earlier bucket comes before every row of a later one:
+
+    * by (defendant, offence day); null dates by blocks of ``block``
+      consecutive row_id values, after all dated rows;
+    * a (defendant, day) holding more than ``max_bucket_rows`` rows is split
+      further by (offence time, row_id block). Since row_id is unique, such a
+      bucket holds at most ``block`` rows. The list of oversized buckets has
+      at most rows / ``max_bucket_rows`` entries, a bound that makes its
+      broadcast safe.
+
+    Rows are numbered inside their bucket; a running sum of bucket sizes per
+    defendant (one row per bucket) gives the offset.
     """
-    bucket = F.when(
-        F.col("OffenseDate").isNull(), F.lit(NULL_DATE_BASE) + F.floor(F.col("row_id") / NULL_DATE_BLOCK)
+    major = F.when(
+        F.col("OffenseDate").isNull(), F.lit(NULL_DATE_BASE) + F.floor(F.col("row_id") / block)
     ).otherwise(F.unix_date(F.to_date("OffenseDate")).cast("bigint"))
-    rows = prepared.select("row_id", "Defendant_ID", "OffenseDate", bucket.alias("bucket"))
-    local = rows.withColumn(
-        "local_seq", F.row_number().over(Window.partitionBy("Defendant_ID", "bucket").orderBy(*event_order()))
+    rows = prepared.select("row_id", "Defendant_ID", "OffenseDate", major.alias("major"))
+    oversized = (
+        rows.groupBy("Defendant_ID", "major")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter((F.col("n") > max_bucket_rows) & (F.col("major") < NULL_DATE_BASE))
+        .select("Defendant_ID", "major", F.lit(True).alias("split"))
+    )
+    rows = rows.join(F.broadcast(oversized), ["Defendant_ID", "major"], "left").select(
+        "row_id",
+        "Defendant_ID",
+        "OffenseDate",
+        "major",
+        # Unsplit buckets hold one constant, so the keys stay non-null.
+        F.when(F.col("split"), F.col("OffenseDate")).otherwise(F.lit(0).cast("timestamp")).alias("minor_time"),
+        F.when(F.col("split"), F.floor(F.col("row_id") / block)).otherwise(F.lit(0)).cast("bigint").alias("minor_block"),
+    )
+    keys = ["Defendant_ID", "major", "minor_time", "minor_block"]
+    local = rows.withColumn("local_seq", F.row_number().over(Window.partitionBy(*keys).orderBy(*event_order())))
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
+    before = (
+        Window.partitionBy("Defendant_ID")
+        .orderBy("major", "minor_time", "minor_block")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    sizes = rows.groupBy("Defendant_ID", "bucket").agg(F.count(F.lit(1)).alias("size"))
-    before = Window.partitionBy("Defendant_ID").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("Defendant_ID", "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    return local.join(offsets, ["Defendant_ID", "bucket"]).select(
+    offsets = sizes.select(*keys, F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    return local.join(offsets, keys).select(
         "row_id", "Defendant_ID", (F.col("offset") + F.col("local_seq")).cast("bigint").alias("seq")
     )
 
