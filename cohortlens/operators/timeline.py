@@ -138,7 +138,7 @@ def event_sequence(prepared: DataFrame, max_bucket_rows: int = MAX_BUCKET_ROWS,
     )
     keys = ["Defendant_ID", "major", "minor_time", "minor_block"]
     local = rows.withColumn("local_seq", F.row_number().over(Window.partitionBy(*keys).orderBy(*event_order())))
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
+    sizes = local.groupBy(*keys).agg(F.max("local_seq").alias("size"))
     before = (
         Window.partitionBy("Defendant_ID")
         .orderBy("major", "minor_time", "minor_block")
