@@ -78,3 +78,24 @@ def family_charges_by_year(prepared: DataFrame) -> DataFrame:
     return both.groupBy("year").agg(
         *[F.max(F.when(F.col("k") == k, F.col("v"))).cast("bigint").alias(k) for k in ("charges", "defendants", "officers")]
     )
+
+
+def officer_agency_mix(prepared: DataFrame) -> DataFrame:
+    """For officers with a family charge: rows filed under each agency and that agency's share.
+
+    Columns: Lead_Officer, Lead_Agency, charges, share (of the officer's rows,
+    percent rounded half-to-even to one decimal). Per-officer totals come
+    from a window over the officer's (agency) rows - one row per agency.
+    """
+    from cohortlens.functions.numbers import percent
+
+    per_agency = prepared.groupBy("Lead_Officer", "Lead_Agency").agg(
+        F.count(F.lit(1)).alias("charges"), F.count_if(F.col("Is_790_07_Any")).alias("family")
+    )
+    officer = Window.partitionBy("Lead_Officer")
+    with_totals = per_agency.withColumn("officer_rows", F.sum("charges").over(officer)).withColumn(
+        "officer_family", F.sum("family").over(officer)
+    )
+    return with_totals.filter(F.col("officer_family") > 0).select(
+        "Lead_Officer", "Lead_Agency", "charges", percent(F.col("charges"), F.col("officer_rows")).alias("share")
+    )

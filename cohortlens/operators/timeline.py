@@ -229,3 +229,29 @@ def report_page(
     return ranked.filter((F.col("position") > lo) & (F.col("position") <= hi)).select(
         "position", "Defendant", "Officer", "Total_Charges", "Charges"
     )
+
+
+def family_charge_intervals(prepared: DataFrame) -> DataFrame:
+    """Days between consecutive dated family charges of each defendant.
+
+    Columns: Defendant_ID, family_charges (dated), intervals, min_days,
+    max_days, mean_days; defendants with fewer than two dated family charges
+    are left out. Charges are numbered with ``event_sequence`` (skew-safe)
+    and each is joined to its successor on (defendant, number) - unique
+    keys, so no defendant gathers in one task.
+    """
+    family = prepared.filter(F.col("Is_790_07_Any") & F.col("OffenseDate").isNotNull()).select(
+        "row_id", "Defendant_ID", "OffenseDate"
+    )
+    numbered = event_sequence(family).join(family.select("row_id", "OffenseDate"), "row_id")
+    nxt = numbered.select("Defendant_ID", (F.col("seq") - 1).alias("seq"), F.col("OffenseDate").alias("next_date"))
+    gaps = numbered.join(nxt, ["Defendant_ID", "seq"]).select(
+        "Defendant_ID", F.datediff(F.to_date("next_date"), F.to_date("OffenseDate")).alias("days")
+    )
+    return gaps.groupBy("Defendant_ID").agg(
+        (F.count(F.lit(1)) + 1).cast("bigint").alias("family_charges"),
+        F.count(F.lit(1)).alias("intervals"),
+        F.min("days").alias("min_days"),
+        F.max("days").alias("max_days"),
+        F.avg("days").alias("mean_days"),
+    )

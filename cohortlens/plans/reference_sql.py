@@ -510,3 +510,27 @@ WITH prepared AS ({PREPARED_CHARGES_SQL})
 SELECT CAST(year(OffenseDate) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS charges,
   CAST(count(DISTINCT Defendant_ID) AS BIGINT) AS defendants, CAST(count(DISTINCT Lead_Officer) AS BIGINT) AS officers
 FROM prepared WHERE Is_790_07_Any AND OffenseDate IS NOT NULL GROUP BY 1"""
+
+OFFICER_AGENCY_MIX_SQL = f"""
+WITH prepared AS ({PREPARED_CHARGES_SQL}),
+per AS (
+  SELECT Lead_Officer, Lead_Agency, CAST(count(*) AS BIGINT) AS charges,
+    count(*) FILTER (WHERE Is_790_07_Any) AS family
+  FROM prepared GROUP BY 1, 2
+),
+tot AS (SELECT *, sum(charges) OVER (PARTITION BY Lead_Officer) AS officer_rows,
+  sum(family) OVER (PARTITION BY Lead_Officer) AS officer_family FROM per)
+SELECT Lead_Officer, Lead_Agency, charges,
+  round_even(CAST(charges AS DOUBLE) / CAST(officer_rows AS DOUBLE) * 100 * 10, 0) / 10 AS share
+FROM tot WHERE officer_family > 0"""
+FAMILY_CHARGE_INTERVALS_SQL = f"""
+WITH prepared AS ({PREPARED_CHARGES_SQL}),
+f AS (
+  SELECT Defendant_ID, OffenseDate,
+    lead(OffenseDate) OVER (PARTITION BY Defendant_ID ORDER BY OffenseDate, row_id) AS next_date
+  FROM prepared WHERE Is_790_07_Any AND OffenseDate IS NOT NULL
+),
+g AS (SELECT Defendant_ID, date_diff('day', CAST(OffenseDate AS DATE), CAST(next_date AS DATE)) AS days FROM f WHERE next_date IS NOT NULL)
+SELECT Defendant_ID, CAST(count(*) + 1 AS BIGINT) AS family_charges, CAST(count(*) AS BIGINT) AS intervals,
+  CAST(min(days) AS INTEGER) AS min_days, CAST(max(days) AS INTEGER) AS max_days, avg(days) AS mean_days
+FROM g GROUP BY 1"""

@@ -292,3 +292,11 @@ def case_related_charges(spark, source_dir, selection=DEFAULT_SELECTION, agency=
 
 def family_charges_by_year(spark, source_dir) -> DataFrame:
     return off.family_charges_by_year(load_prepared(spark, source_dir))
+
+
+def officer_agency_mix(spark, source_dir) -> DataFrame:
+    return off.officer_agency_mix(load_prepared(spark, source_dir))
+
+
+def family_charge_intervals(spark, source_dir) -> DataFrame:
+    return tl.family_charge_intervals(load_prepared(spark, source_dir))

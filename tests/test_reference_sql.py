@@ -59,6 +59,8 @@ CASES = [
     (Q.defendant_identity_variants, S.DEFENDANT_IDENTITY_VARIANTS_SQL),
     (R.case_related_charges, S.CASE_RELATED_CHARGES_SQL),
     (R.family_charges_by_year, S.FAMILY_CHARGES_BY_YEAR_SQL),
+    (R.officer_agency_mix, S.OFFICER_AGENCY_MIX_SQL),
+    (R.family_charge_intervals, S.FAMILY_CHARGE_INTERVALS_SQL),
 ]
 
 
