@@ -230,10 +230,26 @@ def screening_funnel(spark, source_dir) -> DataFrame:
     return scr.screening_funnel(scr.defendant_screen(load_prepared(spark, source_dir)))
 
 
+TIMELINE_INPUT = ("Defendant_ID", "row_id", "OffenseDate", "Statute", "ChargeOffenseDescription", "Lead_Officer")
+
+
 def screened_timelines_of(prepared: DataFrame) -> DataFrame:
-    """Timelines of the first 50 qualifying defendants (a bounded list, so it is broadcast)."""
-    listed = scr.first_qualifying_defendants(scr.defendant_screen(prepared))
-    return tl.timelines(prepared, listed, bounded=True)
+    """Timelines of the first 50 qualifying defendants.
+
+    The screen runs once: the 50-row list is checkpointed, the rows of those
+    defendants are picked with a broadcast of the list (a bounded size) and
+    checkpointed too, and the per-defendant pieces are built from them.
+    """
+    from cohortlens.session import checkpoint_root
+
+    checkpoint_root(prepared.sparkSession)
+    listed = scr.first_qualifying_defendants(scr.defendant_screen(prepared)).checkpoint()
+    rows = (
+        prepared.join(F.broadcast(listed.select("Defendant_ID")), "Defendant_ID", "left_semi")
+        .select(*TIMELINE_INPUT)
+        .checkpoint()
+    )
+    return tl.timelines(rows, listed, bounded=True)
 
 
 def screened_defendant_timelines(spark, source_dir) -> DataFrame:
