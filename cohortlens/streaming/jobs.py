@@ -105,21 +105,50 @@ def daily_family_stream(spark, source_dir, folder, trigger=None, files_per_batch
     """Family rows per offence day: row count and distinct defendants.
 
     No watermark: rows whose offence lies years before their export still
-    count. The state per day is the set of defendant keys seen that day.
+    count. Two queries over the same files: a per-day row count kept in the
+    aggregation state, and a ``dropDuplicates`` on (day, defendant) - state
+    spread by key over the cluster - whose new pairs of each micro-batch are
+    counted per day and added to the stored per-day table. No day's
+    defendants are ever gathered in one place.
     """
     rows = charge_stream(spark, source_dir, files_per_batch=files_per_batch).filter(
         F.col("Is_790_07_Any") & F.col("OffenseDate").isNotNull()
+    ).select(F.to_date("OffenseDate").alias("offense_day"), "Defendant_ID")
+    charges = rows.groupBy("offense_day").agg(F.count(F.lit(1)).alias("charges"))
+    _complete_to_versions(charges, join_path(folder, "charges"), join_path(folder, "checkpoint_charges"), lambda b: b, trigger)
+
+    people_root = join_path(folder, "defendants")
+
+    def add_new_pairs(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        prev = storage.latest_before(session, people_root, batch_id)
+        base = (
+            session.read.parquet(storage.version_path(session, people_root, prev))
+            if prev is not None
+            else session.createDataFrame([], "offense_day date, defendants bigint")
+        )
+        added = batch.groupBy("offense_day").agg(F.count(F.lit(1)).alias("defendants"))
+        merged = base.unionByName(added).groupBy("offense_day").agg(F.sum("defendants").cast("bigint").alias("defendants"))
+        storage.write_version(merged, people_root, batch_id)
+
+    pairs = rows.dropDuplicates(["offense_day", "Defendant_ID"])
+    writer = pairs.writeStream.outputMode("append").foreachBatch(add_new_pairs).option(
+        "checkpointLocation", join_path(folder, "checkpoint_defendants")
     )
-    daily = rows.groupBy(F.to_date("OffenseDate").alias("offense_day")).agg(
-        F.count(F.lit(1)).alias("charges"), F.size(F.collect_set("Defendant_ID")).cast("bigint").alias("defendants")
-    )
-    return _complete_to_versions(daily, join_path(folder, "result"), join_path(folder, "checkpoint"), lambda b: b, trigger)
+    return _run(writer, trigger)
+
+
+def read_daily_family_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest per-day charges and distinct defendants."""
+    charges = storage.read_latest(spark, join_path(folder, "charges"), "offense_day date, charges bigint")
+    people = storage.read_latest(spark, join_path(folder, "defendants"), "offense_day date, defendants bigint")
+    return charges.join(people, "offense_day").select("offense_day", "charges", "defendants")
 
 
 def stream_daily_family_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = storage.job_folder(spark, "daily_family_counts", source_dir)
     daily_family_stream(spark, source_dir, folder)
-    return storage.read_latest(spark, join_path(folder, "result"), "offense_day date, charges bigint, defendants bigint")
+    return read_daily_family_counts(spark, folder)
 
 
 # ---- related codes: per-defendant state, per-code deltas --------------------------------------

@@ -83,7 +83,7 @@ def test_daily_stream_matches_batch(spark, small, arrivals, tmp_path):
     J.daily_family_stream(spark, landing, folder, files_per_batch=2)
     release()
     J.daily_family_stream(spark, landing, folder, files_per_batch=2)
-    got = storage.read_latest(spark, os.path.join(folder, "result"), "x int")
+    got = J.read_daily_family_counts(spark, folder)
     p = R.load_prepared(spark, small).filter(F.col("Is_790_07_Any") & F.col("OffenseDate").isNotNull())
     expected = p.groupBy(F.to_date("OffenseDate").alias("offense_day")).agg(
         F.count(F.lit(1)).alias("charges"), F.count_distinct("Defendant_ID").alias("defendants")
