@@ -9,12 +9,6 @@ from cohortlens.constants import NO_CHARGE_DESCRIPTION, TOP_CODES
 from cohortlens.functions.text import clean_display
 from cohortlens.operators.selection import Selection
 
-RELATED_COLUMNS = (
-    "Statute", "Unique_Defendants", "ChargeOffenseDescription", "Statute_Description",
-    "Display_Description", "Hover_Text",
-)
-
-
 def display_description(charge_description, statute_description):
     """Cleaned charge description, or the cleaned statute description when the charge text is its placeholder."""
     charge_description = F.col(charge_description) if isinstance(charge_description, str) else charge_description
