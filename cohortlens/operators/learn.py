@@ -96,7 +96,7 @@ def fit_marijuana_model(training: DataFrame):
 
 
 def marijuana_scores(model, prepared: DataFrame) -> DataFrame:
-    """Per distinct description: rows, the substring rule's verdict, the model's probability and verdict."""
+    """Per distinct description: rows, the substring rule's answer, the model's probability and its answer."""
     texts = prepared.groupBy("ChargeOffenseDescription").agg(F.count(F.lit(1)).alias("rows"))
     scored = model.transform(texts)
     prob = vector_to_array(F.col("probability"))[1]
