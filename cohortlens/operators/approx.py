@@ -38,7 +38,7 @@ def approx_related_counts(prepared: DataFrame, selection: Selection, lg_k: int =
     the per-code distinct counts are sketched, in one aggregate.
     """
     scoped = selection.scope(prepared)
-    members = scoped.filter(selection.primary()).groupBy("Defendant_ID").agg(F.lit(1).alias("one"))
+    members = scoped.filter(selection.primary_filter()).groupBy("Defendant_ID").agg(F.lit(1).alias("one"))
     secondary = (
         scoped.filter(F.col("Statute").isNotNull() & ~selection.primary())
         .join(members.select("Defendant_ID"), "Defendant_ID", "left_semi")

@@ -150,7 +150,7 @@ def case_related_counts(prepared: DataFrame, selection: Selection) -> DataFrame:
     two grouped steps.
     """
     scoped = selection.scope(prepared).filter(F.col("CaseNumber").isNotNull())
-    cases = scoped.filter(selection.primary()).groupBy("CaseNumber").agg(F.lit(1).alias("one")).select("CaseNumber")
+    cases = scoped.filter(selection.primary_filter()).groupBy("CaseNumber").agg(F.lit(1).alias("one")).select("CaseNumber")
     other = (
         scoped.filter(F.col("Statute").isNotNull() & ~selection.primary())
         .join(cases, "CaseNumber", "left_semi")

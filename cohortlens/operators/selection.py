@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from cohortlens.constants import (
     ALL_AGENCIES,
     DEFAULT_SELECTION,
+    FAMILY_CODE,
     FAMILY_REGEX,
     FAMILY_SELECTION,
 )
 
+# Every code matching the family pattern starts with this text.
+FAMILY_PREFIX = FAMILY_CODE
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -53,6 +57,20 @@ class Selection:
             return F.coalesce(statute.rlike(self.family_regex), F.lit(False))
         return F.coalesce(statute == F.lit(self.statute), F.lit(False))
 
+    def primary_filter(self) -> Column:
+        """The primary test as a filter predicate that can reach the Parquet scan.
+
+        In a filter a null test drops the row, so no ``coalesce`` is needed;
+        the family adds a literal prefix test (implied by the pattern) that
+        Parquet statistics can use.
+        """
+        statute = F.col("Statute")
+        if self.is_family:
+            prefix = FAMILY_PREFIX if self.family_regex == FAMILY_REGEX else None
+            test = statute.rlike(self.family_regex)
+            return statute.startswith(prefix) & test if prefix else test
+        return statute == F.lit(self.statute)
+
     def scope(self, prepared: DataFrame) -> DataFrame:
         """The rows of the selected agency (all rows for every agency)."""
         if self.all_agencies:
@@ -62,7 +80,7 @@ class Selection:
 
 def primary_rows(prepared: DataFrame, selection: Selection) -> DataFrame:
     """Scope rows of the selected code or family."""
-    return selection.scope(prepared).filter(selection.primary())
+    return selection.scope(prepared).filter(selection.primary_filter())
 
 
 def cohort_size(prepared: DataFrame, selection: Selection) -> DataFrame:
@@ -100,7 +118,7 @@ def cohort_charge_rows(prepared: DataFrame, selection: Selection) -> DataFrame:
     cohort when it is small at run time and splits a skewed key otherwise.
     """
     scoped = selection.scope(prepared)
-    members = scoped.filter(selection.primary()).select("Defendant_ID").distinct()
+    members = scoped.filter(selection.primary_filter()).select("Defendant_ID").distinct()
     return scoped.join(members, "Defendant_ID", "left_semi").select(
         "row_id", "Defendant_ID", "Statute", selection.primary().alias("is_primary")
     )

@@ -20,8 +20,17 @@ def prepare_charge_records(spark: SparkSession, source_dir: str, out: str | None
     The raw name and birth date are dropped inside the preparation, so they
     never reach storage. A missing required column fails before any write.
     """
-    prepared = R.load_prepared(spark, source_dir)
-    return write_table(prepared, out or table_location(spark, "prepared_charges"))
+    return write_table(clustered(R.load_prepared(spark, source_dir)), out or table_location(spark, "prepared_charges"))
+
+
+def clustered(prepared: DataFrame) -> DataFrame:
+    """Sort rows inside each output file by code (no shuffle).
+
+    Parquet keeps min/max statistics per row group, so a stored table
+    clustered by ``Statute`` lets a selection's ``Statute = x`` filter skip
+    the row groups that cannot hold it.
+    """
+    return prepared.sortWithinPartitions("Statute", "Defendant_ID")
 
 
 def dashboard_reports(prepared: DataFrame, selection: Selection) -> dict[str, DataFrame]:
@@ -56,7 +65,7 @@ def dashboard_default_refresh(
     def location(name: str) -> str:
         return table_location(spark, name, out_root)
 
-    stored = write_table(R.load_prepared(spark, source_dir), location("prepare_charge_records"))
+    stored = write_table(clustered(R.load_prepared(spark, source_dir)), location("prepare_charge_records"))
     counts = [("prepare_charge_records", stored.count())]
     for name, report in dashboard_reports(stored, Selection(selection, agency)).items():
         counts.append((name, write_table(report, location(name)).count()))
