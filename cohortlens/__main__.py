@@ -17,7 +17,7 @@ from cohortlens.plans import amendments, batch, incremental, quality, refresh, r
 from cohortlens.streaming import jobs as streaming
 
 MODULES = (reports, quality, batch, amendments, incremental, refresh, streaming)
-HELPERS = {"load_raw", "load_prepared", "insight_inputs", "raw_charges", "load_amendments", "amendment_state", "loaded_table"}
+HELPERS = {"charge_stream", "load_raw", "load_prepared", "insight_inputs", "raw_charges", "load_amendments", "amendment_state", "loaded_table"}
 
 
 def available_jobs() -> dict:
