@@ -56,6 +56,23 @@ def cohort_sizes_all(prepared: DataFrame, selections: DataFrame) -> DataFrame:
 def related_counts_all(prepared: DataFrame, family_label: str = FAMILY_SELECTION) -> DataFrame:
     """``(selection, Statute, Unique_Defendants, ChargeOffenseDescription, Statute_Description, Display_Description)``.
 
+    See ``related_totals_all`` for the counting; descriptions of each code's
+    first secondary row are fetched for those rows only.
+    """
+    counts = related_totals_all(prepared, family_label)
+    return attach_first_descriptions(counts, prepared).select(
+        "selection",
+        "Statute",
+        "Unique_Defendants",
+        "ChargeOffenseDescription",
+        "Statute_Description",
+        display_description("ChargeOffenseDescription", "Statute_Description").alias("Display_Description"),
+    )
+
+
+def related_totals_all(prepared: DataFrame, family_label: str = FAMILY_SELECTION) -> DataFrame:
+    """``(selection, Statute, Unique_Defendants, first_row_id)`` for every selection.
+
     Distinct (defendant, code) pairs are formed once (combined map-side).
     Each defendant's memberships - one per 790 code they hold, plus the
     family - are joined to their pairs on the defendant key. Both sides hold
@@ -86,17 +103,9 @@ def related_counts_all(prepared: DataFrame, family_label: str = FAMILY_SELECTION
     secondary = memberships.join(pairs, "Defendant_ID").filter(
         ~is_primary_for(F.col("selection"), F.col("Statute"), family_label)
     )
-    counts = secondary.groupBy("selection", "Statute").agg(
+    return secondary.groupBy("selection", "Statute").agg(
         F.count(F.lit(1)).alias("Unique_Defendants"), F.min("first_row_id").alias("first_row_id")
     )
-    return attach_first_descriptions(counts, prepared).select(
-        "selection",
-        "Statute",
-        "Unique_Defendants",
-        "ChargeOffenseDescription",
-        "Statute_Description",
-        display_description("ChargeOffenseDescription", "Statute_Description").alias("Display_Description"),
-    )
 
 
 def demographics_all(prepared: DataFrame) -> DataFrame:

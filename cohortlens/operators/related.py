@@ -63,23 +63,30 @@ def attach_first_descriptions(counts: DataFrame, rows: DataFrame) -> DataFrame:
     return picked.select(*keys, "t.ChargeOffenseDescription", "t.Statute_Description")
 
 
-def related_code_counts(prepared: DataFrame, selection: Selection) -> DataFrame:
-    """Per secondary code: distinct cohort defendants and the descriptions of its first secondary row.
+def related_code_totals(prepared: DataFrame, selection: Selection) -> DataFrame:
+    """Per secondary code: Statute, Unique_Defendants and first_row_id (its first secondary row).
 
     Plan: pairs (shuffle on defendant+code, combined map-side) -> cohort flag
     as a window over each defendant's pairs (one row per code, so a hot
     defendant stays small) -> count and first row per code (combined
-    map-side) -> descriptions of those rows only.
+    map-side).
     """
-    scoped = selection.scope(prepared)
-    pairs = defendant_code_pairs(scoped, selection)
+    pairs = defendant_code_pairs(selection.scope(prepared), selection)
     member = F.max(F.col("is_primary").cast("int")).over(Window.partitionBy("Defendant_ID"))
     secondary = pairs.withColumn("member", member).filter((F.col("member") == 1) & ~F.col("is_primary"))
-    counts = secondary.groupBy("Statute").agg(
+    return secondary.groupBy("Statute").agg(
         F.count(F.lit(1)).alias("Unique_Defendants"),
         F.min("first_row_id").alias("first_row_id"),
     )
-    return attach_first_descriptions(counts, scoped).select(
+
+
+def related_code_counts(prepared: DataFrame, selection: Selection) -> DataFrame:
+    """Per secondary code: distinct cohort defendants and the descriptions of its first secondary row.
+
+    The descriptions are fetched for the winning rows only, after counting.
+    """
+    counts = related_code_totals(prepared, selection)
+    return attach_first_descriptions(counts, selection.scope(prepared)).select(
         "Statute", "Unique_Defendants", "ChargeOffenseDescription", "Statute_Description"
     )
 

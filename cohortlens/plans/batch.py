@@ -20,7 +20,7 @@ from cohortlens.plans.tables import table_location, write_table
 def related_all_of(prepared: DataFrame) -> DataFrame:
     """``(selection, Statute, Unique_Defendants, total_defendants)`` for every selector value."""
     sizes = b.cohort_sizes_all(prepared, statute_selector_values(prepared))
-    related = b.related_counts_all(prepared)
+    related = b.related_totals_all(prepared)
     return related.join(sizes, "selection").select("selection", "Statute", "Unique_Defendants", "total_defendants")
 
 
@@ -43,7 +43,7 @@ def demographics_all_selections(spark: SparkSession, source_dir: str) -> DataFra
 def cohort_summary_all_of(prepared: DataFrame) -> DataFrame:
     selections = statute_selector_values(prepared)
     sizes = b.cohort_sizes_all(prepared, selections)
-    codes = b.related_counts_all(prepared).groupBy("selection").agg(F.count(F.lit(1)).alias("related_codes"))
+    codes = b.related_totals_all(prepared).groupBy("selection").agg(F.count(F.lit(1)).alias("related_codes"))
     return sizes.join(codes, "selection", "left").select(
         F.col("selection").alias("selection_label"),
         "total_defendants",

@@ -80,7 +80,7 @@ def cohort_summary_of(prepared: DataFrame, s: Selection) -> DataFrame:
     union and one conditional aggregate, so an empty cohort still yields one row.
     """
     n = cohort_size(prepared, s).select(F.lit("n").alias("k"), F.col("total_defendants").alias("v"))
-    codes = rel.related_code_counts(prepared, s).agg(F.count(F.lit(1)).alias("v")).select(F.lit("codes").alias("k"), "v")
+    codes = rel.related_code_totals(prepared, s).agg(F.count(F.lit(1)).alias("v")).select(F.lit("codes").alias("k"), "v")
     both = n.unionByName(codes).agg(
         F.max(F.when(F.col("k") == "n", F.col("v"))).alias("total_defendants"),
         F.max(F.when(F.col("k") == "codes", F.col("v"))).alias("related_codes"),
