@@ -55,7 +55,13 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     write_new(df, join_path(root, f"{PREFIX}{batch_id}", ATTEMPT + new_version_id()))
 
 
+# Version of the checkpoint and state layout of the streaming jobs. A change
+# to a job's state or output folders gets a new number, so a restart never
+# resumes from a checkpoint written for another layout.
+STATE_LAYOUT = "layout-1"
+
+
 def job_folder(spark: SparkSession, name: str, source_dir: str) -> str:
     """Checkpoint and state folder of a streaming job over one source folder."""
     tag = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:12]
-    return join_path(checkpoint_root(spark), "streams", name, tag)
+    return join_path(checkpoint_root(spark), "streams", name, STATE_LAYOUT, tag)
