@@ -109,13 +109,15 @@ def daily_family_stream(spark, source_dir, folder, trigger=None, files_per_batch
     aggregation state, and a ``dropDuplicates`` on (day, defendant) - state
     spread by key over the cluster - whose new pairs of each micro-batch are
     counted per day and added to the stored per-day table. No day's
-    defendants are ever gathered in one place.
+    defendants are ever gathered in one place. Returns both queries.
     """
     rows = charge_stream(spark, source_dir, files_per_batch=files_per_batch).filter(
         F.col("Is_790_07_Any") & F.col("OffenseDate").isNotNull()
     ).select(F.to_date("OffenseDate").alias("offense_day"), "Defendant_ID")
     charges = rows.groupBy("offense_day").agg(F.count(F.lit(1)).alias("charges"))
-    _complete_to_versions(charges, join_path(folder, "charges"), join_path(folder, "checkpoint_charges"), lambda b: b, trigger)
+    count_query = _complete_to_versions(
+        charges, join_path(folder, "charges"), join_path(folder, "checkpoint_charges"), lambda b: b, trigger
+    )
 
     people_root = join_path(folder, "defendants")
 
@@ -135,7 +137,7 @@ def daily_family_stream(spark, source_dir, folder, trigger=None, files_per_batch
     writer = pairs.writeStream.outputMode("append").foreachBatch(add_new_pairs).option(
         "checkpointLocation", join_path(folder, "checkpoint_defendants")
     )
-    return _run(writer, trigger)
+    return count_query, _run(writer, trigger)
 
 
 def read_daily_family_counts(spark: SparkSession, folder: str) -> DataFrame:
