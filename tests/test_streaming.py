@@ -128,3 +128,19 @@ def test_amendment_stream_any_order_matches_batch(spark, small, tmp_path):
     expected = A.apply_charge_amendments(spark, small, out=str(tmp_path / "batch_state"))
     cols = expected.columns
     assert rows(got.toPandas(), cols) == rows(expected.toPandas(), cols)
+
+
+def test_running_ingest_picks_up_new_files(spark, small, arrivals, tmp_path):
+    landing, release = arrivals
+    table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
+    query = J.ingest_charges(spark, landing, table, ck, trigger={"processingTime": "1 second"}, files_per_batch=2)
+    try:
+        query.processAllAvailable()
+        first = spark.read.parquet(table).count()
+        release()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    total = spark.read.parquet(table)
+    expected = R.load_prepared(spark, small).count()
+    assert 0 < first < expected == total.count() == total.select("row_id").distinct().count()
