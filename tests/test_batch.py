@@ -21,7 +21,9 @@ def sf0001(data_root):
 
 @pytest.fixture(scope="module")
 def prepared(spark, sf0001):
-    return R.load_prepared(spark, sf0001).cache()
+    df = R.load_prepared(spark, sf0001).cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.fixture(scope="module")

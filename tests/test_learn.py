@@ -13,7 +13,8 @@ from cohortlens.sources import read_statute_catalog, table_path
 def inputs(spark, sf001):
     prepared = R.load_prepared(spark, sf001).cache()
     catalog = read_statute_catalog(spark, table_path(sf001, "statute_catalog"))
-    return prepared, catalog
+    yield prepared, catalog
+    prepared.unpersist()
 
 
 def test_chapter_prediction_accuracy(spark, sf001, inputs, tmp_path):

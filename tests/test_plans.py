@@ -8,6 +8,12 @@ from cohortlens.plans import reports as R
 from cohortlens.plans.refresh import prepare_charge_records
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    # Other modules cache tables; a cached match would replace the scans inspected here.
+    spark.catalog.clearCache()
+
+
 def executed(df):
     df.count()
     return df._jdf.queryExecution().executedPlan().toString()
