@@ -49,3 +49,10 @@ def test_reports_read_only_needed_columns(spark, sf001):
     plan = executed(R.officer_activity_report(spark, sf001))
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "Defendant" not in scan and "ChargeOffenseDescription" not in scan
+
+
+@pytest.mark.parametrize("job", [R.defendant_timeline_pivot, R.defendant_modal_officer], ids=lambda f: f.__name__)
+def test_per_defendant_top_n_is_limited_before_the_shuffle(spark, sf001, job):
+    plan = executed(job(spark, sf001))
+    limits = [line for line in plan.split("\n") if "WindowGroupLimit" in line]
+    assert any("Partial" in line for line in limits) and any("Final" in line for line in limits)
