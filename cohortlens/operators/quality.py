@@ -142,3 +142,27 @@ def chapter_rollup(prepared: DataFrame) -> DataFrame:
         .groupBy("chapter").agg(F.count(F.lit(1)).alias("defendants"))
     )
     return codes.join(people, "chapter").select("chapter", "charges", "defendants", "statutes", "family_charges")
+
+
+def disposition_times(prepared: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per code: charges disposed and pending, and days from filing to disposition.
+
+    Columns: Statute, disposed (rows with both dates), pending (filed rows
+    without a disposition date), q25/q50/q75 days (``percentile_approx``:
+    values from the data, rank error at most n / ``accuracy``; an exact
+    percentile would hold a code's values in one task), mean_days (exact).
+    """
+    coded = prepared.filter(F.col("Statute").isNotNull() & F.col("FileDate").isNotNull())
+    days = F.datediff(F.to_date("DispositionDate"), F.to_date("FileDate"))
+    q = F.percentile_approx(days, [0.25, 0.5, 0.75], accuracy)
+    agg = coded.groupBy("Statute").agg(
+        F.count(days).alias("disposed"),
+        F.count_if(F.col("DispositionDate").isNull()).alias("pending"),
+        q.alias("q"),
+        F.avg(days).alias("mean_days"),
+    )
+    return agg.select(
+        "Statute", "disposed", "pending",
+        F.col("q")[0].alias("q25_days"), F.col("q")[1].alias("q50_days"), F.col("q")[2].alias("q75_days"),
+        "mean_days",
+    )

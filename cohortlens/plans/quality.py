@@ -83,3 +83,7 @@ def defendant_identity_resolution(spark: SparkSession, source_dir: str) -> DataF
 
     checkpoint_root(spark)
     return resolve_persons(load_raw(spark, source_dir))
+
+
+def disposition_time_by_statute(spark: SparkSession, source_dir: str) -> DataFrame:
+    return q.disposition_times(load_prepared(spark, source_dir))
