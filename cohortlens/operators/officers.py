@@ -99,3 +99,18 @@ def officer_agency_mix(prepared: DataFrame) -> DataFrame:
     return with_totals.filter(F.col("officer_family") > 0).select(
         "Lead_Officer", "Lead_Agency", "charges", percent(F.col("charges"), F.col("officer_rows")).alias("share")
     )
+
+
+def agency_family_rates(prepared: DataFrame) -> DataFrame:
+    """Per agency and offence year: charges, family charges and the family share (percent).
+
+    Rows without an offence date are left out. One grouped aggregate,
+    combined map-side.
+    """
+    from cohortlens.functions.numbers import percent
+
+    dated = prepared.filter(F.col("OffenseDate").isNotNull())
+    counts = dated.groupBy("Lead_Agency", F.year("OffenseDate").alias("year")).agg(
+        F.count(F.lit(1)).alias("charges"), F.count_if(F.col("Is_790_07_Any")).alias("family_charges")
+    )
+    return counts.withColumn("family_share", percent(F.col("family_charges"), F.col("charges")))

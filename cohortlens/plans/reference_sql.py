@@ -534,3 +534,10 @@ g AS (SELECT Defendant_ID, date_diff('day', CAST(OffenseDate AS DATE), CAST(next
 SELECT Defendant_ID, CAST(count(*) + 1 AS BIGINT) AS family_charges, CAST(count(*) AS BIGINT) AS intervals,
   CAST(min(days) AS INTEGER) AS min_days, CAST(max(days) AS INTEGER) AS max_days, avg(days) AS mean_days
 FROM g GROUP BY 1"""
+
+AGENCY_FAMILY_RATES_SQL = f"""
+WITH prepared AS ({PREPARED_CHARGES_SQL})
+SELECT Lead_Agency, CAST(year(OffenseDate) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS charges,
+  CAST(count(*) FILTER (WHERE Is_790_07_Any) AS BIGINT) AS family_charges,
+  round_even(CAST(count(*) FILTER (WHERE Is_790_07_Any) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100 * 10, 0) / 10 AS family_share
+FROM prepared WHERE OffenseDate IS NOT NULL GROUP BY 1, 2"""

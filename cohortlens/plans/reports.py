@@ -316,3 +316,7 @@ def officer_agency_mix(spark, source_dir) -> DataFrame:
 
 def family_charge_intervals(spark, source_dir) -> DataFrame:
     return tl.family_charge_intervals(load_prepared(spark, source_dir))
+
+
+def agency_family_rates(spark, source_dir) -> DataFrame:
+    return off.agency_family_rates(load_prepared(spark, source_dir))

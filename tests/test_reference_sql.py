@@ -61,6 +61,7 @@ CASES = [
     (R.family_charges_by_year, S.FAMILY_CHARGES_BY_YEAR_SQL),
     (R.officer_agency_mix, S.OFFICER_AGENCY_MIX_SQL),
     (R.family_charge_intervals, S.FAMILY_CHARGE_INTERVALS_SQL),
+    (R.agency_family_rates, S.AGENCY_FAMILY_RATES_SQL),
 ]
 
 
