@@ -1,12 +1,12 @@
-"""Connected components over a bipartite graph, by min-label propagation.
+"""Connected components by contraction.
 
-Nodes (e.g. defendants) link through shared hubs (e.g. court cases). The
-graph is never expanded into node-to-node pairs: each round takes, per hub,
-the least label of its nodes, then, per node, the least label of its hubs
-(both grouped aggregates, combined map-side, so a node in thousands of
-hubs is cheap), then short-cuts each label to its own label's label. The
-loop ends when no label changes; labels are checkpointed every round so the
-lineage stays one round long and survives lost executors.
+Each round moves every node to the neighbour (or itself) that comes first in
+a random order, then keeps only the links between what is left. The link
+table shrinks by a constant factor a round whatever the graph's shape, so a
+long chain takes about as many rounds as the logarithm of its length, and
+the loop ends when no link is left. A node with many links costs one grouped
+aggregate, combined map-side. Every round is checkpointed: lineage stays one
+round long and survives lost executors.
 """
 
 from __future__ import annotations
@@ -14,39 +14,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from cohortlens.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, node: str, hub: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label each node with the least node id of its component: columns ``node``, ``component``.
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Label the nodes of undirected ``links`` (a, b): columns ``node``, ``component``.
 
-    ``edges`` holds one row per (node, hub) link; duplicates are dropped
-    first. Every node appears once; a node sharing no hub with another is
-    its own component. Requires a checkpoint folder on the SparkContext.
+    The component is the least node reachable. Nodes appear once; links from
+    a node to itself count as nodes only, links with a null end are ignored.
     """
-    all_links = edges.select(F.col(node).alias("n"), F.col(hub).alias("h")).distinct().checkpoint()
-    # A hub with a single node links nothing; most hubs (cases with one
-    # defendant) are such, so the rounds run on the multi-node hubs only.
-    shared = all_links.groupBy("h").agg(F.count(F.lit(1)).alias("deg")).filter(F.col("deg") > 1)
-    links = all_links.join(shared.select("h"), "h").checkpoint()
-    labels = links.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        hub_label = links.join(labels, "n").groupBy("h").agg(F.min("label").alias("label"))
-        node_label = links.join(hub_label, "h").groupBy("n").agg(F.min("label").alias("label"))
-        parent = node_label.select(F.col("n").alias("label"), F.col("label").alias("grand"))
-        jumped = node_label.join(parent, "label", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+    checkpoint_root(links.sparkSession)
+    ends = links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna().distinct().checkpoint()
+    nodes = ends.select(F.col("a").alias("node")).union(ends.select(F.col("b").alias("node"))).distinct()
+    left = ends.filter("a != b")
+    moves: list[DataFrame] = []
+    while not left.isEmpty():
+        # The same order serves two rounds: the first turns a star around its
+        # best leaf, the second folds it up.
+        seed = F.lit(len(moves) // 2)
+        first = F.min(F.struct(F.xxhash64("v", seed).alias("rank"), F.col("v").alias("node")))
+        both = left.union(left.select("b", "a")).toDF("u", "v")
+        best = both.groupBy("u").agg(first.alias("best"))
+        own = F.struct(F.xxhash64("u", seed).alias("rank"), F.col("u").alias("node"))
+        move = best.select("u", F.least("best", own)["node"].alias("to")).checkpoint()
+        left = (
+            left.join(move.toDF("a", "to_a"), "a")
+            .join(move.toDF("b", "to_b"), "b")
+            .filter("to_a != to_b")
+            .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
+            .distinct()
+            .checkpoint()
         )
-        # The old label rides along, so counting changes reads the checkpoint only.
-        updated = jumped.join(labels.withColumnRenamed("label", "old"), "n").checkpoint()
-        changed = updated.filter(F.col("label") != F.col("old")).count()
-        labels = updated.select("n", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    isolated = all_links.select("n").distinct().join(labels, "n", "left_anti").withColumn("label", F.col("n"))
-    return labels.unionByName(isolated).select(F.col("n").alias(node), F.col("label").alias("component"))
+        moves.append(move)
+    if not moves:
+        return nodes.select("node", F.col("node").alias("component"))
+    roots = moves[-1]
+    for move in reversed(moves[:-1]):
+        later = roots.toDF("to", "root")
+        roots = move.join(later, "to", "left").select("u", F.coalesce("root", "to").alias("to"))
+    labelled = nodes.join(roots.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
+    least = labelled.groupBy("root").agg(F.min("node").alias("component"))
+    return labelled.join(least, "root").select("node", "component")
+
+
+def connected_components(edges: DataFrame, node: str, hub: str) -> DataFrame:
+    """Label each node with the least node id of its component: columns ``node``, ``component``.
+
+    Nodes (e.g. defendants) link through shared hubs (e.g. court cases), one
+    row of ``edges`` each. The graph is never expanded into node-to-node
+    pairs: every node links to the least node of each of its hubs. A node
+    sharing no hub with another is its own component.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.select(F.col(node).alias("n"), F.col(hub).alias("h")).distinct().checkpoint()
+    # A hub with a single node links nothing; most hubs are such.
+    least = links.groupBy("h").agg(F.min("n").alias("least"), F.max("n").alias("most")).filter("least != most")
+    shared = links.join(least, "h").select("n", "least").filter("n != least")
+    labels = link_components(shared, "n", "least")
+    return (
+        links.select(F.col("n").alias("node"))
+        .distinct()
+        .join(labels, "node", "left")
+        .select(F.col("node").alias(node), F.coalesce("component", "node").alias("component"))
+    )
 
 
 def codefendant_groups(prepared: DataFrame) -> DataFrame:

@@ -33,13 +33,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep progress markers, streaming checkpoints and lineage cuts under
-    it. When the setting is absent, a ``_checkpoints`` folder inside the
-    session's warehouse folder is used: shared storage on a cluster, never a
-    machine-local temporary folder.
+    it, so every executor and the driver must see it. There is no fallback:
+    a job that needs the folder fails when the setting is absent.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = join_path(output_root(spark), "_checkpoints")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
