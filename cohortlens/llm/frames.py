@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def map_rows(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """Apply ``work`` to every Arrow batch of ``df``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -26,6 +27,15 @@ def map_rows(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | No
     return df.mapInArrow(run, schema)
 
 
+def keep_rows(df: DataFrame, wanted: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
+    """Rows of ``df`` whose ``text`` is wanted; ``wanted`` judges the texts of a batch at once."""
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(wanted(batch.column("text").to_pylist())))
+
+    return map_rows(df, work, df.schema)
+
+
 def tiled(df: DataFrame, group: list[str], rows_in_group: str, key: Column, tile_rows: int) -> DataFrame:
     """Cut each group into blocks of about ``tile_rows`` rows and pair the blocks up.
 

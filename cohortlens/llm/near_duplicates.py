@@ -164,7 +164,9 @@ def _similar(tile: pa.Table) -> pa.RecordBatch | None:
                 a, b = shingles(i), shingles(j)
                 places = np.searchsorted(a, b)
                 shared = int((a[np.minimum(places, len(a) - 1)] == b).sum())
-                if 100 * shared >= 75 * (len(a) + len(b) - shared):
+                # A doc_id may come with a second text, whose set is not the one that was signed.
+                signed = len(a) == sizes[i] and len(b) == sizes[j]
+                if signed and 100 * shared >= 75 * (len(a) + len(b) - shared):
                     forest.join(i, j)
                     out.append((ids[i], ids[j]))
     return _edges(out)
@@ -210,6 +212,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return out.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one of the smallest doc_id; all columns stay."""
+    copies = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_copy"))
+    return docs.join(copies, F.col("doc_id").cast("long") == F.col("_copy"), "left_anti")
+
+
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))

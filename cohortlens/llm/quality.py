@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import map_rows
+from cohortlens.llm.frames import keep_rows, map_rows
 from cohortlens.llm.labelled import fit_calibration, fold, sigmoid, training_sample
 from cohortlens.session import checkpoint_root
 
@@ -118,6 +118,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     return QualityModel(bad, good, tuple(centre.tolist()), tuple(spread.tolist()), tuple(weights.tolist()))
 
 
+def text_scores(texts: list[str | None], model: QualityModel) -> np.ndarray:
+    features = np.array([compression_features(text, model.bad, model.good) for text in texts])
+    return sigmoid(model.weights[0] + (features - model.centre) / model.spread @ np.array(model.weights[1:]))
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: good text likelier) for every row, from its whole text.
 
@@ -127,14 +132,17 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        model = sent.value
-        features = np.array([compression_features(text.as_py(), model.bad, model.good) for text in batch.column("text")])
-        scores = sigmoid(model.weights[0] + (features - model.centre) / model.spread @ np.array(model.weights[1:]))
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(text_scores(batch.column("text").to_pylist(), sent.value))], ["doc_id", "score"])
 
     return map_rows(texts, work, "doc_id long, score double")
 
 
+def drop_poor(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows whose text scores below ``threshold``; all columns stay."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_rows(docs, lambda texts: text_scores(texts, sent.value) >= threshold)
+
+
 def fit_on_known(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from the labels outside the held-out fifth."""
     return fit_quality(docs, labels.filter(fold(HELD_OUT_PARTS) != 0))

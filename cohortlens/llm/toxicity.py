@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import map_rows
+from cohortlens.llm.frames import keep_rows, map_rows
 from cohortlens.llm.labelled import fold, sigmoid, training_sample
 from cohortlens.session import checkpoint_root
 
@@ -142,6 +142,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     return {"": float(weights[-1])} | {term: float(weights[i]) for term, i in number.items()}
 
 
+def text_scores(texts: list[str | None], weights: dict[str, float]) -> np.ndarray:
+    known = weights.keys()
+    return sigmoid(np.array([weights[""] + sum(weights[term] for term in known & text_terms(text)) for text in texts]))
+
+
 def score_toxicity(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: toxic likelier) for every row, from its whole text.
 
@@ -151,14 +156,17 @@ def score_toxicity(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(weights)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        weights = sent.value
-        known = weights.keys()
-        sums = [weights[""] + sum(weights[term] for term in known & text_terms(text.as_py())) for text in batch.column("text")]
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sigmoid(np.array(sums)))], ["doc_id", "score"])
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(text_scores(batch.column("text").to_pylist(), sent.value))], ["doc_id", "score"])
 
     return map_rows(texts, work, "doc_id long, score double")
 
 
+def drop_toxic(docs: DataFrame, weights: dict[str, float], threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more; all columns stay."""
+    sent = docs.sparkSession.sparkContext.broadcast(weights)
+    return keep_rows(docs, lambda texts: text_scores(texts, sent.value) < threshold)
+
+
 def fit_on_known(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     """Learn from the labels outside the held-out quarter."""
     return fit_toxicity(docs, labels.filter(fold(HELD_OUT_PARTS) != HELD_OUT_PART))
