@@ -14,17 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.session import checkpoint_root
+
 _PARTITION_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
-def positions(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
+def positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1..n following ``order``, which must be a total order (end it with a unique key)."""
-    spark = df.sparkSession
-    from cohortlens.session import checkpoint_root
-
-    checkpoint_root(spark)
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

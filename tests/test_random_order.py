@@ -35,6 +35,6 @@ def test_event_sequence_matches_window(spark, seed):
 def test_positions_match_window(spark, seed):
     df = spark.createDataFrame(random_rows(seed), "row_id long, Defendant_ID string, OffenseDate timestamp")
     order = [F.col("OffenseDate").desc_nulls_first(), F.col("row_id").asc()]
-    got = {r.row_id: r.position for r in positions(df, order, partitions=5).collect()}
+    got = {r.row_id: r.position for r in positions(df, order).collect()}
     ref = {r.row_id: r.p for r in df.select("row_id", F.row_number().over(Window.orderBy(*order)).alias("p")).collect()}
     assert got == ref
