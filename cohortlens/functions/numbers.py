@@ -1,4 +1,4 @@
-"""Percentages rounded the way NumPy rounds them."""
+"""Numbers read from text, and percentages rounded the way NumPy rounds them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def decimal_value(c: Column | str) -> Column:
+    """A decimal number written as text; null for anything else.
+
+    A cast alone would also read '23d', '0x1p3' and 'NaN'.
+    """
+    c = (F.col(c) if isinstance(c, str) else c).cast("string")
+    return F.when(c.rlike(DECIMAL), c.try_cast("double"))
+
+
 def percent(n: Column | str, d: Column | str) -> Column:
     """n / d * 100 rounded half-to-even to one decimal; null when d is 0 or null.
 

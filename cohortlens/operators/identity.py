@@ -71,7 +71,8 @@ def _blocking_keys(identities: DataFrame) -> DataFrame:
             F.greatest(F.month("norm_dob"), F.dayofmonth("norm_dob")).cast("string"),
         ).alias("key"),
     )
-    return exact.unionByName(deleted).unionByName(swapped)
+    # Keys are stored while persons are linked; hashed, they tell no name or birth date.
+    return exact.unionByName(deleted).unionByName(swapped).withColumn("key", F.sha2("key", 256))
 
 
 def resolve_persons(raw: DataFrame, placeholder_dates=PLACEHOLDER_DATES) -> DataFrame:

@@ -29,6 +29,7 @@ from cohortlens.constants import (
 )
 from cohortlens.functions.dates import parse_date
 from cohortlens.functions.hashing import pseudonym
+from cohortlens.functions.numbers import decimal_value
 from cohortlens.functions.text import strip
 
 DATE_COLUMNS = ("OffenseDate", "ArrestDate", "FileDate", "DispositionDate")
@@ -122,7 +123,7 @@ def prepare_records(raw: DataFrame) -> DataFrame:
     statute = strip(F.col("Statute"))
     race = strip(F.upper(F.col("Race_Tier_1")))
     gender = strip(F.upper(F.col("Gender")))
-    age = F.col("Age_At_Offense").try_cast(T.DoubleType())
+    age = decimal_value("Age_At_Offense")
     cols: dict[str, Column] = {"row_id": F.col("row_id"), "CaseNumber": F.col("CaseNumber")}
     cols.update(pseudonym_columns())
     cols.update(

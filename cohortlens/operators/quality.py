@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.constants import GENDER_LABELS, RACE_LABELS
 from cohortlens.functions.dates import parse_date
+from cohortlens.functions.numbers import decimal_value
 from cohortlens.functions.text import collapse_spaces, strip
 from cohortlens.operators.prepare import DATE_COLUMNS, pseudonym_columns
 from cohortlens.sources.extract import CHARGE_TEXT_COLUMNS, EXTRACTED_COLUMN, ORDER_COLUMN
@@ -40,7 +41,7 @@ def invalid_value(column: str) -> F.Column:
     if column in DATE_COLUMNS:
         return c.isNotNull() & parse_date(c).isNull()
     if column == "Age_At_Offense":
-        return c.isNotNull() & c.try_cast("double").isNull()
+        return c.isNotNull() & decimal_value(c).isNull()
     if column == "Race_Tier_1":
         return c.isNotNull() & ~strip(F.upper(c)).isin(list(RACE_LABELS))
     if column == "Gender":

@@ -8,9 +8,8 @@ defendant's rows in a single task:
 * top-n per defendant uses ``row_number() <= n``, which Spark plans with a
   map-side partial ``WindowGroupLimit`` so at most n rows per defendant and
   map task are shuffled;
-* the full numbering splits each defendant by offence day (an order-preserving
-  sub-key), numbers rows inside each (defendant, day) and adds the running
-  count of earlier days.
+* the full numbering ranges all rows over the cluster in (defendant, date,
+  row_id) order, so a large share of one defendant spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from cohortlens.constants import (
     TOPIC_MARKER,
 )
 from cohortlens.functions.text import contains_any
+from cohortlens.operators.ranking import positions
 
 
 
@@ -34,13 +34,6 @@ def event_order() -> list[Column]:
     """Offence date ascending with null dates last, then row_id."""
     return [F.col("OffenseDate").asc_nulls_last(), F.col("row_id").asc()]
 
-# Null-date rows are ordered by row_id alone; they are split into blocks of
-# ROW_BLOCK consecutive row_id values, placed after every dated bucket.
-NULL_DATE_BASE = 1 << 40
-ROW_BLOCK = 1 << 16
-# A (defendant, day) with more rows than this is split by time and row_id block.
-MAX_BUCKET_ROWS = 1_000_000
-
 
 def event_label(
     description: Column | str = "ChargeOffenseDescription",
@@ -100,54 +93,21 @@ def timeline_pivot(prepared: DataFrame, n: int = TIMELINE_EVENTS) -> DataFrame:
     return event_slots(prepared, n).select("Defendant_ID", *[f"Charge_{i}" for i in range(1, n + 1)])
 
 
-def event_sequence(prepared: DataFrame, max_bucket_rows: int = MAX_BUCKET_ROWS, block: int = ROW_BLOCK) -> DataFrame:
-    """Number every row within its defendant in event order: row_id, Defendant_ID, seq (1..count).
+def numbered_events(rows: DataFrame) -> DataFrame:
+    """Add ``seq``: 1, 2, ... within each defendant in event order.
 
-    Rows are split into buckets that keep the order - every row of an
-    earlier bucket comes before every row of a later one:
+    All rows get their position in (defendant, event order); a row's number
+    is its position less that of its defendant's first row. The positions
+    are checkpointed, so ``rows`` is read once.
+    """
+    placed = positions(rows, [F.col("Defendant_ID").asc(), *event_order()])
+    first = placed.groupBy("Defendant_ID").agg(F.min("position").alias("first"))
+    return placed.join(first, "Defendant_ID").withColumn("seq", F.col("position") - F.col("first") + 1).drop("position", "first")
 
-    * by (defendant, offence day); null dates by blocks of ``block``
-      consecutive row_id values, after all dated rows;
-    * a (defendant, day) holding more than ``max_bucket_rows`` rows is split
-      further by (offence time, row_id block). Since row_id is unique, such a
-      bucket holds at most ``block`` rows. The list of oversized buckets has
-      at most rows / ``max_bucket_rows`` entries, a bound that makes its
-      broadcast safe.
 
-    Rows are numbered inside their bucket; a running sum of bucket sizes per
-    defendant (one row per bucket) gives the offset.
-    """
-    major = F.when(
-        F.col("OffenseDate").isNull(), F.lit(NULL_DATE_BASE) + F.floor(F.col("row_id") / block)
-    ).otherwise(F.unix_date(F.to_date("OffenseDate")).cast("bigint"))
-    rows = prepared.select("row_id", "Defendant_ID", "OffenseDate", major.alias("major"))
-    oversized = (
-        rows.groupBy("Defendant_ID", "major")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter((F.col("n") > max_bucket_rows) & (F.col("major") < NULL_DATE_BASE))
-        .select("Defendant_ID", "major", F.lit(True).alias("split"))
-    )
-    rows = rows.join(F.broadcast(oversized), ["Defendant_ID", "major"], "left").select(
-        "row_id",
-        "Defendant_ID",
-        "OffenseDate",
-        "major",
-        # Unsplit buckets hold one constant, so the keys stay non-null.
-        F.when(F.col("split"), F.col("OffenseDate")).otherwise(F.lit(0).cast("timestamp")).alias("minor_time"),
-        F.when(F.col("split"), F.floor(F.col("row_id") / block)).otherwise(F.lit(0)).cast("bigint").alias("minor_block"),
-    )
-    keys = ["Defendant_ID", "major", "minor_time", "minor_block"]
-    local = rows.withColumn("local_seq", F.row_number().over(Window.partitionBy(*keys).orderBy(*event_order())))
-    sizes = local.groupBy(*keys).agg(F.max("local_seq").alias("size"))
-    before = (
-        Window.partitionBy("Defendant_ID")
-        .orderBy("major", "minor_time", "minor_block")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = sizes.select(*keys, F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    return local.join(offsets, keys).select(
-        "row_id", "Defendant_ID", (F.col("offset") + F.col("local_seq")).cast("bigint").alias("seq")
-    )
+def event_sequence(prepared: DataFrame) -> DataFrame:
+    """Number every row within its defendant in event order: row_id, Defendant_ID, seq (1..count)."""
+    return numbered_events(prepared.select("row_id", "Defendant_ID", "OffenseDate")).select("row_id", "Defendant_ID", "seq")
 
 
 def officer_counts(prepared: DataFrame) -> DataFrame:
@@ -236,14 +196,14 @@ def family_charge_intervals(prepared: DataFrame) -> DataFrame:
 
     Columns: Defendant_ID, family_charges (dated), intervals, min_days,
     max_days, mean_days; defendants with fewer than two dated family charges
-    are left out. Charges are numbered with ``event_sequence`` (skew-safe)
+    are left out. Charges are numbered with ``numbered_events``
     and each is joined to its successor on (defendant, number) - unique
     keys, so no defendant gathers in one task.
     """
     family = prepared.filter(F.col("Is_790_07_Any") & F.col("OffenseDate").isNotNull()).select(
         "row_id", "Defendant_ID", "OffenseDate"
     )
-    numbered = event_sequence(family).join(family.select("row_id", "OffenseDate"), "row_id")
+    numbered = numbered_events(family)
     nxt = numbered.select("Defendant_ID", (F.col("seq") - 1).alias("seq"), F.col("OffenseDate").alias("next_date"))
     gaps = numbered.join(nxt, ["Defendant_ID", "seq"]).select(
         "Defendant_ID", F.datediff(F.to_date("next_date"), F.to_date("OffenseDate")).alias("days")
@@ -255,3 +215,28 @@ def family_charge_intervals(prepared: DataFrame) -> DataFrame:
         F.max("days").alias("max_days"),
         F.avg("days").alias("mean_days"),
     )
+
+
+def next_charges(prepared: DataFrame) -> DataFrame:
+    """Codes charged on the next offence day after a defendant's first family charge.
+
+    A defendant's codes are first reduced to one row per day and code, so
+    repeated exports change nothing. Charges on the day of the first family
+    charge happened together with it and do not count.
+    """
+    dated = prepared.filter(F.col("OffenseDate").isNotNull()).select("Defendant_ID", F.to_date("OffenseDate").alias("day"), "Statute", "Is_790_07_Any")
+    days = dated.groupBy("Defendant_ID", "day", "Statute").agg(F.max("Is_790_07_Any").alias("family")).checkpoint()
+    starts = days.filter("family").groupBy("Defendant_ID").agg(F.min("day").alias("start"))
+    later = days.filter(F.col("Statute").isNotNull()).join(starts, "Defendant_ID").filter("day > start")
+    nearest = later.groupBy("Defendant_ID").agg(F.min("day").alias("day"))
+    members = starts.agg(F.count(F.lit(1)).alias("members"))
+    counts = later.join(nearest, ["Defendant_ID", "day"]).groupBy("Statute").agg(F.count(F.lit(1)).alias("defendants"))
+    return counts.join(F.broadcast(members)).select("Statute", "defendants", (F.col("defendants") / F.col("members")).alias("share"))
+
+
+def repeat_years(prepared: DataFrame) -> DataFrame:
+    """Family charges per year of the defendants who have them in two or more offence years."""
+    family = prepared.filter(F.col("Is_790_07_Any") & F.col("OffenseDate").isNotNull())
+    by_year = family.groupBy("Defendant_ID", F.year("OffenseDate").alias("offense_year")).agg(F.count(F.lit(1)).alias("family_charges"))
+    years = F.count(F.lit(1)).over(Window.partitionBy("Defendant_ID")).cast("int")
+    return by_year.withColumn("years", years).filter("years >= 2")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,16 @@ from cohortlens.operators import related as rel
 from cohortlens.operators.prepare import prepare_records
 from cohortlens.operators.selection import Selection
 from cohortlens.plans.reports import load_prepared
-from cohortlens.plans.tables import table_location, write_table
+from cohortlens.plans.tables import current_version, read_table, table_location, write_table
 from cohortlens.sources import read_amendments, table_path
-from cohortlens.sources.extract import CHARGE_EXTRACT_SCHEMA, map_null_tokens
+from cohortlens.sources.extract import CHARGE_EXTRACT_SCHEMA, map_null_tokens, require_columns
 
 
 def raw_charges(spark: SparkSession, source_dir: str) -> DataFrame:
     """The charge rows exactly as stored (text untouched, declared schema)."""
-    return spark.read.schema(CHARGE_EXTRACT_SCHEMA).parquet(table_path(source_dir, "charge_records"))
+    path = table_path(source_dir, "charge_records")
+    require_columns(spark.read.parquet(path).columns)
+    return spark.read.schema(CHARGE_EXTRACT_SCHEMA).parquet(path)
 
 
 def load_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,8 +53,13 @@ def apply_charge_amendments(spark: SparkSession, source_dir: str, out: str | Non
     Output: row_id, Statute, ChargeOffenseDescription, DispositionDate (raw
     text), last_amended_at, one row per surviving charge row.
     """
-    path = out or table_location(spark, "charge_amendment_state")
-    stored = write_table(amendment_state(spark, source_dir), path)
+    tag = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:12]
+    path = out or table_location(spark, f"charge_amendment_state/{tag}")
+    state = amendment_state(spark, source_dir)
+    if current_version(spark, path):
+        # A feed may hold only new messages: earlier corrections stay in force.
+        state = am.merge_states(read_table(spark, path), state)
+    stored = write_table(state, path)
     current = current_charges_of(raw_charges(spark, source_dir), stored)
     return current.select("row_id", "Statute", "ChargeOffenseDescription", "DispositionDate", "last_amended_at")
 
@@ -69,10 +78,10 @@ def current_prepared_charges(spark: SparkSession, source_dir: str, out: str | No
 def related_charges_after_amendments(spark, source_dir, selection=DEFAULT_SELECTION, agency=ALL_AGENCIES) -> DataFrame:
     """Related-code counts before and after corrections, per code present in either, with the change."""
     s = Selection(selection, agency)
-    before = rel.related_code_counts(load_prepared(spark, source_dir), s).select(
+    before = rel.related_code_totals(load_prepared(spark, source_dir), s).select(
         "Statute", F.col("Unique_Defendants").alias("before")
     )
-    after = rel.related_code_counts(current_prepared_of(spark, source_dir), s).select(
+    after = rel.related_code_totals(current_prepared_of(spark, source_dir), s).select(
         "Statute", F.col("Unique_Defendants").alias("after")
     )
     both = before.join(after, "Statute", "full")

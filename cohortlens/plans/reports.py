@@ -125,14 +125,15 @@ def insight_inputs(counts: DataFrame, related: DataFrame):
     return race, age, cohort, related
 
 
-def _insight_inputs(prepared: DataFrame, s: Selection):
+def _insight_inputs(prepared: DataFrame, s: Selection, store: bool = False):
+    """Inputs of the insights; ``store`` them when several are wanted, else a single one computes only what it uses."""
     from cohortlens.session import checkpoint_root
 
     checkpoint_root(prepared.sparkSession)
     key = F.lit(s.statute).alias("selection")
     counts = demo.label_counts(primary_rows(prepared, s).select(key, "Defendant_ID", *[c for _, c in demo.DIMENSIONS]))
     related = rel.related_charges(prepared, s).select(key, "*")
-    return insight_inputs(counts.checkpoint(), related.checkpoint())
+    return insight_inputs(counts.checkpoint(), related.checkpoint()) if store else insight_inputs(counts, related)
 
 
 def top_race_shares(spark, source_dir, selection=DEFAULT_SELECTION, agency=ALL_AGENCIES) -> DataFrame:
@@ -164,7 +165,7 @@ def dashboard_insights_of(prepared: DataFrame, s: Selection) -> DataFrame:
     """Ordered insight messages for one selection; empty when nothing is selected."""
     if s.is_empty:
         return prepared.sparkSession.createDataFrame([], "position int, kind string, message string")
-    race, age, cohort, related = _insight_inputs(prepared, s)
+    race, age, cohort, related = _insight_inputs(prepared, s, store=True)
     top = ins.top_officer_insight(off.top_officers(off.officer_activity(prepared))).checkpoint()
     selections = prepared.sparkSession.createDataFrame([(s.statute,)], "selection string")
     feed = ins.insight_feed(selections, race, age, cohort, related, top)
@@ -320,3 +321,13 @@ def family_charge_intervals(spark, source_dir) -> DataFrame:
 
 def agency_family_rates(spark, source_dir) -> DataFrame:
     return off.agency_family_rates(load_prepared(spark, source_dir))
+
+
+def next_charge_after_family(spark, source_dir) -> DataFrame:
+    """What follows a first family charge: Statute, defendants, share of all defendants with a dated family charge."""
+    return tl.next_charges(load_prepared(spark, source_dir))
+
+
+def repeat_family_defendants(spark, source_dir) -> DataFrame:
+    """Defendants with family charges in two or more offence years: Defendant_ID, offense_year, family_charges, years."""
+    return tl.repeat_years(load_prepared(spark, source_dir))

@@ -76,7 +76,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     """Store ``df`` as the new current version of the table at ``path``; return it as stored."""
     version = join_path(path, VERSION + new_version_id())
     write_new(df, version, partition_by)
-    return df.sparkSession.read.parquet(version).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:

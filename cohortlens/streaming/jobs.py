@@ -1,7 +1,8 @@
 """Streaming jobs over charge rows and correction messages arriving as Parquet files.
 
 Sources are folders where extract files land (``charge_records*.parquet``,
-``charge_amendments*.parquet``); each file is read once. Jobs run with an
+``charge_amendments*.parquet``), as single files or as tables stored in a
+folder of that name; each file is read once, and some must be there at the start. Jobs run with an
 ``availableNow`` trigger by default (process what has arrived, then stop),
 which is how a scheduled run of a long-lived stream resumes; pass
 ``trigger={"processingTime": "1 minute"}`` for a continuously running query.
@@ -21,7 +22,7 @@ from cohortlens.operators import amendments as am
 from cohortlens.operators.officers import FAMILY_COUNT
 from cohortlens.operators.prepare import prepare_records
 from cohortlens.operators.selection import Selection
-from cohortlens.sources.extract import CHARGE_EXTRACT_SCHEMA, map_null_tokens
+from cohortlens.sources.extract import CHARGE_EXTRACT_SCHEMA, map_null_tokens, require_columns
 from cohortlens.sources.tables import AMENDMENT_SCHEMA, table_path
 from cohortlens.session import join_path
 from cohortlens.streaming import storage
@@ -32,10 +33,12 @@ AMENDMENT_FILES = "charge_amendments*.parquet"
 
 def charge_stream(spark: SparkSession, source_dir: str, pattern: str = CHARGE_FILES, files_per_batch: int | None = None) -> DataFrame:
     """Prepared charge rows as a stream (preparation is a stateless projection)."""
-    reader = spark.readStream.schema(CHARGE_EXTRACT_SCHEMA).option("pathGlobFilter", pattern)
+    path = join_path(source_dir, pattern)
+    require_columns(spark.read.parquet(path).columns)
+    reader = spark.readStream.schema(CHARGE_EXTRACT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return prepare_records(map_null_tokens(reader.parquet(source_dir)))
+    return prepare_records(map_null_tokens(reader.parquet(path)))
 
 
 def _run(writer, trigger: dict | None):
@@ -238,10 +241,10 @@ def amendment_merge_stream(spark, source_dir, folder, pattern=AMENDMENT_FILES, t
     a replayed batch rewrites the same delta. Work per batch follows the
     batch, not the stored state.
     """
-    reader = spark.readStream.schema(AMENDMENT_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(AMENDMENT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    messages = reader.parquet(source_dir)
+    messages = reader.parquet(join_path(source_dir, pattern))
     state_root = join_path(folder, "state")
 
     def write_delta(batch: DataFrame, batch_id: int) -> None:

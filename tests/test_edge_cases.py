@@ -226,7 +226,7 @@ def test_event_sequence_splits_a_crowded_day(spark):
     rows = [(i, "HOT", "D", "x", "01/02/2024" if i % 3 else "01/02/2024 9:05") for i in range(40)]
     rows += [(100 + i, "HOT", "D", "x", None) for i in range(5)] + [(200, "P", "D", "x", "01/01/2024")]
     df = prep(spark, rows, schema)
-    got = {r.row_id: r.seq for r in tl.event_sequence(df, max_bucket_rows=3, block=4).collect()}
+    got = {r.row_id: r.seq for r in tl.event_sequence(df).collect()}
     w = Window.partitionBy("Defendant_ID").orderBy(F.col("OffenseDate").asc_nulls_last(), "row_id")
     ref = {r.row_id: r.seq for r in df.select("row_id", F.row_number().over(w).alias("seq")).collect()}
     assert got == ref

@@ -1,8 +1,11 @@
-"""The ten demo rows of the dashboard, with results worked out by hand."""
+"""A handful of rows, with results worked out by hand."""
+
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.constants import DEFENDANT_SALT, DOB_SALT
 from cohortlens.operators import demographics as demo
 from cohortlens.operators import insights as ins
 from cohortlens.operators import officers as off
@@ -15,24 +18,22 @@ from cohortlens.operators.selection import Selection, cohort_size
 from cohortlens.plans.reports import cohort_summary_of, dashboard_insights_of
 from cohortlens.sources.extract import map_null_tokens
 
-# Made-up demo records (invented names, dates and officers).
+# Made-up people, officers and charges for this test.
 DEMO = [
-    (1, "John Doe", "1970-01-01", "790.07(2)", "SHERIFF OFFICE", "Officer Smith", "2024-01-01", "B", "M", "23"),
-    (2, "John Doe", "1970-01-01", "893.13(1)(A)", "SHERIFF OFFICE", "Officer Smith", "2024-01-02", "B", "M", "23"),
-    (3, "John Doe", "1970-01-01", "843.02", "SHERIFF OFFICE", "Officer Smith", "2024-01-03", "B", "M", "23"),
-    (4, "Jane Smith", "1971-01-01", "790.07(2)", "SHERIFF OFFICE", "Officer Jones", "2024-01-02", "W", "F", "34"),
-    (5, "Jane Smith", "1971-01-01", "893.13(1)(A)", "SHERIFF OFFICE", "Officer Jones", "2024-01-03", "W", "F", "34"),
-    (6, "Jane Smith", "1971-01-01", "843.02", "SHERIFF OFFICE", "Officer Jones", "2024-01-04", "W", "F", "34"),
-    (7, "Bob Johnson", "1972-01-01", "790.07(2)", "SHERIFF OFFICE", "Officer Brown", "2024-01-03", "B", "M", "19"),
-    (8, "Bob Johnson", "1972-01-01", "893.13(1)(A)", "SHERIFF OFFICE", "Officer Brown", "2024-01-04", "B", "M", "19"),
-    (9, "Alice Brown", "1973-01-01", "790.07(1)", "POLICE DEPT", "Officer Smith", "2024-01-04", "W", "F", "45"),
-    (10, "Charlie Davis", "1974-01-01", "790.07(1)", "POLICE DEPT", "Officer Jones", "2024-01-05", "O", "M", "28"),
+    (1, "ODELL, PRIYA", "1988-05-17", "790.07(2)", "HARBOR PD", "KEANE, T", "2021-03-08", "A", "F", "32"),
+    (2, "ODELL, PRIYA", "1988-05-17", "806.13(1)", "HARBOR PD", "KEANE, T", "2021-03-11", "A", "F", "32"),
+    (3, "ODELL, PRIYA", "1988-05-17", "893.13(6)(B)", "HARBOR PD", "KEANE, T", "2021-04-02", "A", "F", "32"),
+    (4, "LINDQVIST, TOMAS", "1999-11-02", "790.07(2)", "HARBOR PD", "KEANE, T", "2022-07-19", "W", "M", "22"),
+    (5, "LINDQVIST, TOMAS", "1999-11-02", "893.13(6)(B)", "HARBOR PD", "KEANE, T", "2022-07-20", "W", "M", "22"),
+    (6, "MBEKI, SOLOMON", "1960-02-29", "790.07(1)", "RIVER COUNTY SO", "ORTEGA, L", "2019-12-24", "B", "M", "59"),
+    (7, "MBEKI, SOLOMON", "1960-02-29", "806.13(1)", "RIVER COUNTY SO", "ORTEGA, L", "2020-01-15", "B", "M", "59"),
+    (8, "VANCE, RUTH", "1975-08-30", "790.07(2)", "RIVER COUNTY SO", "ORTEGA, L", "2020-10-01", "W", "F", "41"),
 ]
 DESCRIPTIONS = {
-    "790.07(1)": ("Weapons; Possession during commission of felony", "WEAPONS-POSSESSION-COMMISSION OF FELONY"),
-    "790.07(2)": ("Weapons; Possession during commission of felony", "WEAPONS-POSSESSION-COMMISSION OF FELONY"),
-    "893.13(1)(A)": ("Drug Abuse Prevention; Possession of controlled substance", "POSS. OF CANNABIS <20 GMS"),
-    "843.02": ("Resisting officer without violence", "RESIST OFFICER W/O VIOLENCE"),
+    "790.07(1)": ("Display weapon in felony", "DISPLAY WEAPON IN FELONY"),
+    "790.07(2)": ("Carry firearm in felony", "CARRY FIREARM IN FELONY"),
+    "893.13(6)(B)": ("Cannabis, small amount", "POSS. CANNABIS 15 GRAMS"),
+    "806.13(1)": ("Criminal mischief", "CRIMINAL MISCHIEF"),
 }
 SCHEMA = (
     "row_id bigint, Defendant string, DOB string, Statute string, Lead_Agency string, Lead_Officer string, "
@@ -52,17 +53,17 @@ def as_dict(df, key, value):
 
 
 def test_entity_key(prepared):
-    assert prepared.filter("row_id = 1").first().Defendant_ID == "ID_7b44f7e0_ID_3fa919b1"
+    name, born = (hashlib.sha256((v + salt).encode()).hexdigest()[:8] for v, salt in (("ODELL, PRIYA", DEFENDANT_SALT), ("1988-05-17", DOB_SALT)))
+    assert prepared.filter("row_id = 1").first().Defendant_ID == f"ID_{name}_ID_{born}"
 
 
 @pytest.mark.parametrize(
     "selection,agency,n,race,gender,age",
     [
-        ("790.07(2)", None, 3, {"Black": 2, "White": 1}, {"Male": 2, "Female": 1}, {"18-25": 2, "26-35": 1}),
-        ("All 790.07", None, 5, {"Black": 2, "White": 2, "Other": 1}, {"Male": 3, "Female": 2},
-         {"18-25": 2, "26-35": 2, "46-55": 1}),
-        ("All 790.07", "POLICE DEPT", 2, {"Other": 1, "White": 1}, {"Female": 1, "Male": 1},
-         {"26-35": 1, "46-55": 1}),
+        ("790.07(2)", None, 3, {"White": 2, "Asian": 1}, {"Female": 2, "Male": 1}, {"18-25": 1, "26-35": 1, "36-45": 1}),
+        ("All 790.07", None, 4, {"White": 2, "Asian": 1, "Black": 1}, {"Female": 2, "Male": 2},
+         {"18-25": 1, "26-35": 1, "36-45": 1, "56+": 1}),
+        ("All 790.07", "RIVER COUNTY SO", 2, {"Black": 1, "White": 1}, {"Female": 1, "Male": 1}, {"36-45": 1, "56+": 1}),
     ],
 )
 def test_cohort_breakdowns(prepared, selection, agency, n, race, gender, age):
@@ -75,31 +76,30 @@ def test_cohort_breakdowns(prepared, selection, agency, n, race, gender, age):
 
 def test_related_codes_and_display(prepared):
     r = rel.related_charges(prepared, Selection("790.07(2)"))
-    assert as_dict(r, "Statute", "Unique_Defendants") == {"893.13(1)(A)": 3, "843.02": 2}
+    assert as_dict(r, "Statute", "Unique_Defendants") == {"893.13(6)(B)": 2, "806.13(1)": 1}
     assert as_dict(r, "Statute", "Display_Description") == {
-        "893.13(1)(A)": "POSSESSION OF CANNABIS <20 GMS",
-        "843.02": "RESIST OFFICER WITHO VIOLENCE",
+        "893.13(6)(B)": "POSSESSION CANNABIS 15 GRAMS",
+        "806.13(1)": "CRIMINAL MISCHIEF",
     }
-    assert rel.related_charges(prepared, Selection("All 790.07", "POLICE DEPT")).count() == 0
+    assert as_dict(rel.related_charges(prepared, Selection("All 790.07", "RIVER COUNTY SO")), "Statute", "Unique_Defendants") == {"806.13(1)": 1}
 
 
 def test_race_shares_and_alerts(prepared):
     d = demo.cohort_demographics(prepared, Selection()).withColumn("selection", F.lit("790.07(2)"))
     race = demo.race_breakdown(d, ("selection",))
-    assert as_dict(race, "label", "Percentage") == {"Black": 66.7, "White": 33.3}
-    assert ins.dominant_race_alert(race).first().message == "Black defendants represent 66.7% of 790.07(2) charges"
-    assert ins.top_race_shares(race).first().message == "Black: 2 (66.7%), White: 1 (33.3%)"
+    assert as_dict(race, "label", "Percentage") == {"White": 66.7, "Asian": 33.3}
+    assert ins.dominant_race_alert(race).first().message == "White defendants represent 66.7% of 790.07(2) charges"
+    assert ins.top_race_shares(race).first().message == "White: 2 (66.7%), Asian: 1 (33.3%)"
 
 
 @pytest.mark.parametrize(
     "selection,agency,expected",
     [
-        ("790.07(2)", None, {"dominant": "Black defendants represent 66.7% of 790.07(2) charges",
-                             "young": "Young adults (18-35) account for 100.0% of defendants",
-                             "marijuana": "3 defendants (100.0%) have marijuana charges (893.13) along with 790.07(2)"}),
-        ("All 790.07", None, {"young": "Young adults (18-35) account for 80.0% of defendants",
-                              "marijuana": "3 defendants (60.0%) have marijuana charges (893.13) along with All 790.07"}),
-        ("All 790.07", "POLICE DEPT", {}),
+        ("790.07(2)", None, {"dominant": "White defendants represent 66.7% of 790.07(2) charges",
+                             "young": "Young adults (18-35) account for 66.7% of defendants",
+                             "marijuana": "2 defendants (66.7%) have marijuana charges (893.13) along with 790.07(2)"}),
+        ("All 790.07", None, {"marijuana": "2 defendants (50.0%) have marijuana charges (893.13) along with All 790.07"}),
+        ("All 790.07", "RIVER COUNTY SO", {}),
     ],
 )
 def test_insights(prepared, selection, agency, expected):
@@ -115,29 +115,29 @@ def test_insights(prepared, selection, agency, expected):
 def test_officers(prepared):
     a = off.officer_activity(prepared)
     got = {r.Lead_Officer: (r.Total_Charges, r["790_07_Charges"], r.Other_Charges) for r in a.collect()}
-    assert got == {"Officer Jones": (4, 2, 2), "Officer Smith": (4, 2, 2), "Officer Brown": (2, 1, 1)}
+    assert got == {"KEANE, T": (5, 2, 3), "ORTEGA, L": (3, 2, 1)}
 
 
 def test_timelines(prepared):
     listed = scr.first_qualifying_defendants(scr.defendant_screen(prepared))
     rows = tl.timelines(prepared, listed, bounded=True).collect()
     ids = {r.row_id: r.Defendant_ID for r in prepared.select("row_id", "Defendant_ID").collect()}
-    assert {r.Defendant for r in rows} == {ids[1], ids[4], ids[7]}
+    assert {r.Defendant for r in rows} == {ids[1], ids[4]}
     first = next(r for r in rows if r.Defendant == ids[1])
-    assert (first.Officer, first.Total_Charges) == ("Officer Smith", 3)
-    assert first.Charges == "790.07(2), 893.13(1)(A), 843.02"
-    assert first.Charge_1 == "WEAPONS-POSSESSION-COMMISSION OF FELONY (01/01/2024)"
-    assert first.Charge_2 == "\U0001F33F POSS. OF CANNABIS <20 GMS (01/02/2024)"
-    assert first.Charge_3 == "RESIST OFFICER W/O VIOLENCE (01/03/2024)"
+    assert (first.Officer, first.Total_Charges) == ("KEANE, T", 3)
+    assert first.Charges == "790.07(2), 806.13(1), 893.13(6)(B)"
+    assert first.Charge_1 == "CARRY FIREARM IN FELONY (03/08/2021)"
+    assert first.Charge_2 == "CRIMINAL MISCHIEF (03/11/2021)"
+    assert first.Charge_3 == "\U0001F33F POSS. CANNABIS 15 GRAMS (04/02/2021)"
     assert first.Charge_4 is None and first.Charge_5 is None
-    assert {r.Defendant: r.Total_Charges for r in rows}[ids[7]] == 2
+    assert {r.Defendant: r.Total_Charges for r in rows}[ids[4]] == 2
 
 
 def test_selectors(prepared):
     assert [r.value for r in sel.statute_selector_values(prepared).orderBy("position").collect()] == [
         "All 790.07", "790.07(1)", "790.07(2)"]
     assert [r.value for r in sel.agency_selector_values(prepared).orderBy("position").collect()] == [
-        "All Agencies", "POLICE DEPT", "SHERIFF OFFICE"]
+        "All Agencies", "HARBOR PD", "RIVER COUNTY SO"]
 
 
 def test_summary_empty_selection_still_one_row(prepared):
@@ -152,9 +152,9 @@ MINIMAL_SCHEMA = (
 )
 # Two already-prepared made-up rows with no date columns.
 MINIMAL = [
-    (1, "ID_001", "790.07", "Weapons charge", "WEAPONS CHARGE", "SHERIFF OFFICE", "Officer A", True, True,
+    (1, "ID_P", "790.07", "Weapon in felony", "WEAPON IN FELONY", "HARBOR PD", "KEANE, T", True, True,
      "Black", "B", "Male", "18-25"),
-    (2, "ID_002", "843.02", "Resisting arrest", "RESISTING ARREST", "POLICE DEPT", "Officer B", False, False,
+    (2, "ID_Q", "806.13", "Criminal mischief", "CRIMINAL MISCHIEF", "RIVER COUNTY SO", "ORTEGA, L", False, False,
      "White", "W", "Female", "26-35"),
 ]
 
@@ -163,7 +163,7 @@ def test_minimal_prepared_rows(spark):
     prepared = spark.createDataFrame(MINIMAL, MINIMAL_SCHEMA)
     exact = dashboard_insights_of(prepared, Selection("790.07(2)")).collect()
     assert [r.kind for r in exact] == ["top_officer"]
-    assert exact[0].message == "Officer A with 1 total charges (1 are 790.07 charges)"
+    assert exact[0].message == "KEANE, T with 1 total charges (1 are 790.07 charges)"
     family = dashboard_insights_of(prepared, Selection("All 790.07")).collect()
     assert cohort_size(prepared, Selection("All 790.07")).first().total_defendants == 1
     assert "top_code" not in [r.kind for r in family]

@@ -25,7 +25,7 @@ def random_rows(seed, n=400):
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_event_sequence_matches_window(spark, seed):
     df = spark.createDataFrame(random_rows(seed), "row_id long, Defendant_ID string, OffenseDate timestamp")
-    got = {r.row_id: r.seq for r in tl.event_sequence(df, max_bucket_rows=5, block=8).collect()}
+    got = {r.row_id: r.seq for r in tl.event_sequence(df).collect()}
     w = Window.partitionBy("Defendant_ID").orderBy(F.col("OffenseDate").asc_nulls_last(), "row_id")
     ref = {r.row_id: r.seq for r in df.select("row_id", F.row_number().over(w).alias("seq")).collect()}
     assert got == ref
