@@ -25,7 +25,7 @@ from cohortlens.llm.lexicon import Lexicon, compile_lexicon
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 # What the vocabulary's rules take for white space. Python's str.split() splits at four control characters more.
 _SPACE = regex.compile(r"[\t-\r \x85\p{Z}]+")
