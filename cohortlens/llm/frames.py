@@ -15,14 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+ROWS_AT_ONCE = 256
+
 
 def map_rows(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
-    """Apply ``work`` to every Arrow batch of ``df``."""
+    """Apply ``work`` to all rows of ``df``, in batches of at most ``ROWS_AT_ONCE`` rows.
+
+    Python objects take many times the room of an Arrow batch, so only those of a small part of it exist at a time.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield work(batch)
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                yield work(batch.slice(start, ROWS_AT_ONCE))
 
     return df.mapInArrow(run, schema)
 
