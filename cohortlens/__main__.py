@@ -38,9 +38,14 @@ def available_jobs() -> dict:
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="cohortlens", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?")
-    parser.add_argument("tables", nargs="?", help="folder holding charge_records.parquet and the other tables")
+    parser.add_argument("tables", nargs="?", help="folder holding charge_records.parquet and the other tables, or a charge extract ending in .csv")
+    parser.add_argument("--prepared", action="store_true", help="'tables' is a stored table of prepare_charge_records; for reports on prepared charges")
     parser.add_argument("--selection", help="statute code, or the family label")
     parser.add_argument("--agency", help="agency scope (default: all agencies)")
+    parser.add_argument("--sort", dest="sort_column", help="column that a paged report is sorted by")
+    parser.add_argument("--ascending", dest="descending", action="store_const", const=False, help="sort a paged report upwards")
+    parser.add_argument("--page", type=int, help="page of a paged report, from 0")
+    parser.add_argument("--size", type=int, help="rows on a page")
     parser.add_argument("--out", help="store the result as a new version of the Parquet table here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not storing")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -51,18 +56,15 @@ def main(argv=None) -> None:
         return
     if args.job not in jobs or not args.tables:
         parser.error(f"unknown job or missing tables folder; known jobs: {', '.join(sorted(jobs))}")
-    from cohortlens.plans.tables import write_table
+    from cohortlens.plans.tables import read_table, write_table
     from cohortlens.session import build_session
 
     spark = build_session()
     fn = jobs[args.job]
-    kwargs = {}
     params = inspect.signature(fn).parameters
-    if args.selection is not None and "selection" in params:
-        kwargs["selection"] = args.selection
-    if args.agency is not None and "agency" in params:
-        kwargs["agency"] = args.agency
-    result = fn(spark, args.tables, **kwargs)
+    options = ("selection", "agency", "sort_column", "descending", "page", "size")
+    kwargs = {name: getattr(args, name) for name in options if name in params and getattr(args, name) is not None}
+    result = fn(spark, read_table(spark, args.tables) if args.prepared else args.tables, **kwargs)
     if args.out:
         stored = write_table(result, args.out)
         print(f"stored {stored.count()} rows under {args.out}")

@@ -26,12 +26,16 @@ from cohortlens.sources import read_charge_extract, table_path
 
 
 def load_raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw charge extract with null tokens mapped."""
+    """The raw charge extract with null tokens mapped, from the folder of tables or from a ``.csv`` path."""
+    if source_dir.endswith(".csv"):
+        return read_charge_extract(spark, source_dir, fmt="csv")
     return read_charge_extract(spark, table_path(source_dir, "charge_records"))
 
 
-def load_prepared(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The prepared charge table, computed lazily from the raw extract."""
+def load_prepared(spark: SparkSession, source_dir: str | DataFrame) -> DataFrame:
+    """The prepared charge table: as given if it is a DataFrame, else computed lazily from the raw extract."""
+    if isinstance(source_dir, DataFrame):
+        return source_dir
     return prepare_records(load_raw(spark, source_dir))
 
 
@@ -262,8 +266,8 @@ def screened_timelines_uncapped(spark, source_dir) -> DataFrame:
     return tl.timelines(prepared, scr.qualifying_defendants(scr.defendant_screen(prepared)))
 
 
-def timeline_report_page(spark, source_dir, sort_column="Total_Charges", descending=True, page=0) -> DataFrame:
-    return tl.report_page(screened_defendant_timelines(spark, source_dir), sort_column, descending, page)
+def timeline_report_page(spark, source_dir, sort_column="Total_Charges", descending=True, page=0, size=tl.PAGE_SIZE) -> DataFrame:
+    return tl.report_page(screened_defendant_timelines(spark, source_dir), sort_column, descending, page, size)
 
 
 def defendant_modal_officer(spark, source_dir) -> DataFrame:
