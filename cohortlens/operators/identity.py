@@ -2,11 +2,11 @@
 
 1. Each written identity is normalised: name upper-cased with whitespace
    collapsed, birth date read as a calendar date (either layout).
-2. Identities are linked when they share a blocking key: the same date and
-   the same name or a one-letter deletion of it (covers one substituted,
-   inserted or dropped letter); or the same name, year and {month, day}
-   pair (covers swapped month and day). Persons are the
-   connected components of identities through those keys - no pairwise
+2. Identities are linked when they share a blocking key: the same name, year
+   and {month, day} pair (covers swapped month and day); or the same court
+   case, the same date and names one letter apart (substituted, inserted or
+   dropped). Names alone would join strangers born on one day. Persons are
+   the connected components of identities through those keys - no pairwise
    comparison inside a block, so a large block costs one grouped aggregate.
 3. Rows of placeholder identities (no name, no usable birth date, or a
    listed placeholder date) are given the person of their court case when
@@ -45,22 +45,22 @@ def _identities(raw: DataFrame, placeholder_dates=PLACEHOLDER_DATES) -> DataFram
 
 def _blocking_keys(identities: DataFrame) -> DataFrame:
     """(identity, key) links of the non-placeholder identities."""
-    ident = identities.filter(~F.col("placeholder")).select(
-        F.sha2(F.concat_ws("|", "norm_name", F.col("norm_dob").cast("string")), 256).alias("identity"),
-        "norm_name",
-        "norm_dob",
-    ).distinct()
-    d = F.col("norm_dob").cast("string")
+    in_case = identities.filter(~F.col("placeholder")).select("identity", "norm_name", "norm_dob", "CaseNumber").distinct()
+    # Few cases name two people born on one day; only their names are compared.
+    same_day = ["CaseNumber", "norm_dob"]
+    several = in_case.groupBy(*same_day).agg(F.count(F.lit(1)).alias("names")).filter("names > 1").select(*same_day)
+    close = in_case.join(several, same_day)
+    prefix = [F.lit("del"), F.col("CaseNumber"), F.col("norm_dob").cast("string")]
     # The whole name and each one-letter deletion share one key space: a
     # substituted letter gives a common deletion, an inserted or dropped
     # letter makes one name equal to a deletion of the other.
-    exact = ident.select("identity", F.concat_ws("|", F.lit("del"), d, "norm_name").alias("key"))
+    exact = close.select("identity", F.concat_ws("|", *prefix, "norm_name").alias("key"))
     one_deleted = F.transform(
         F.sequence(F.lit(1), F.length("norm_name")),
-        lambda i: F.concat_ws("|", F.lit("del"), d, F.overlay(F.col("norm_name"), F.lit(""), i, F.lit(1))),
+        lambda i: F.concat_ws("|", *prefix, F.overlay(F.col("norm_name"), F.lit(""), i, F.lit(1))),
     )
-    deleted = ident.select("identity", F.explode(one_deleted).alias("key"))
-    swapped = ident.select(
+    deleted = close.filter("norm_name != ''").select("identity", F.explode(one_deleted).alias("key"))
+    swapped = in_case.select("identity", "norm_name", "norm_dob").distinct().select(
         "identity",
         F.concat_ws(
             "|",

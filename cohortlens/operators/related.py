@@ -128,24 +128,22 @@ def top_related_codes(related: DataFrame, k: int = TOP_CODES) -> DataFrame:
 def statute_cooccurrence(prepared: DataFrame) -> DataFrame:
     """Every ordered pair of distinct codes held by a common defendant, with the number of such defendants.
 
-    Columns: primary, secondary, defendants, primary_defendants. Rows are
-    first reduced to distinct (defendant, code) pairs, so a defendant with
-    any number of rows contributes at most k*(k-1) pairs for their k codes;
-    the self-join on the defendant key is bounded by the code vocabulary,
-    not by row counts.
+    Columns: primary, secondary, defendants, primary_defendants. Each
+    defendant is reduced to the set of their codes, and defendants with equal
+    sets are counted together before any pair is made: pairs are expanded once
+    per distinct set. A set is bounded by the code vocabulary, however many
+    rows a defendant has.
     """
-    pairs = (
-        prepared.filter(F.col("Statute").isNotNull())
-        .groupBy("Defendant_ID", "Statute")
-        .agg(F.lit(1).alias("one"))
-        .select("Defendant_ID", "Statute")
-    )
-    a = pairs.select("Defendant_ID", F.col("Statute").alias("primary"))
-    b = pairs.select("Defendant_ID", F.col("Statute").alias("secondary"))
-    both = a.join(b, "Defendant_ID").filter(F.col("primary") != F.col("secondary"))
-    counts = both.groupBy("primary", "secondary").agg(F.count(F.lit(1)).alias("defendants"))
-    holders = pairs.groupBy(F.col("Statute").alias("primary")).agg(F.count(F.lit(1)).alias("primary_defendants"))
-    return counts.join(holders, "primary").select("primary", "secondary", "defendants", "primary_defendants")
+    charged = prepared.filter(F.col("Statute").isNotNull())
+    held = charged.groupBy("Defendant_ID").agg(F.sort_array(F.collect_set("Statute")).alias("codes"))
+    sets = held.groupBy("codes").agg(F.count(F.lit(1)).alias("n"))
+    firsts = sets.select("codes", "n", F.explode("codes").alias("primary"))
+    pairs = firsts.select("primary", "n", F.explode("codes").alias("secondary"))
+    counts = pairs.groupBy("primary", "secondary").agg(F.sum("n").alias("defendants"))
+    # A code paired with itself counts everyone who holds it.
+    holders = counts.filter("primary = secondary").select("primary", F.col("defendants").alias("primary_defendants"))
+    both = counts.filter("primary != secondary").join(holders, "primary")
+    return both.select("primary", "secondary", "defendants", "primary_defendants")
 
 
 def case_related_counts(prepared: DataFrame, selection: Selection) -> DataFrame:

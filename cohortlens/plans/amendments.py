@@ -14,6 +14,7 @@ from cohortlens.operators.prepare import prepare_records
 from cohortlens.operators.selection import Selection
 from cohortlens.plans.reports import load_prepared
 from cohortlens.plans.tables import current_version, read_table, table_location, write_table
+from cohortlens.session import join_path
 from cohortlens.sources import read_amendments, table_path
 from cohortlens.sources.extract import CHARGE_EXTRACT_SCHEMA, map_null_tokens, require_columns
 
@@ -45,23 +46,33 @@ def current_charges_of(charges: DataFrame, state: DataFrame) -> DataFrame:
     return am.apply_state(charges, state)
 
 
+def store_current_charges(charges: DataFrame, state: DataFrame, path: str) -> DataFrame:
+    """Apply the corrections and store the outcome as the current charge table at ``path``.
+
+    The table holds what corrections can change, by row_id; names and birth dates stay in the extract.
+    """
+    current = current_charges_of(charges, state)
+    return write_table(current.select("row_id", *am.AMENDED_FIELDS, "last_amended_at"), path)
+
+
 def apply_charge_amendments(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    """Upsert the correction state into the stored state table and return the current charges.
+    """Upsert the corrections into the stored charge table and return it.
 
-    The stored table is the folded state; rerunning with the same messages
-    folds to the same state (max / or are idempotent), so it changes nothing.
-    Output: row_id, Statute, ChargeOffenseDescription, DispositionDate (raw
-    text), last_amended_at, one row per surviving charge row.
+    Two tables lie under ``out``: ``state``, all corrections so far, folded by
+    row_id, and ``charges``, the current charges. Rerunning with the same
+    messages folds to the same state (max / or are idempotent), so it changes
+    nothing. Output: row_id, Statute, ChargeOffenseDescription,
+    DispositionDate (raw text), last_amended_at, one row per surviving charge row.
     """
     tag = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:12]
-    path = out or table_location(spark, f"charge_amendment_state/{tag}")
+    folder = out or table_location(spark, f"charge_amendments/{tag}")
+    path = join_path(folder, "state")
     state = amendment_state(spark, source_dir)
     if current_version(spark, path):
         # A feed may hold only new messages: earlier corrections stay in force.
         state = am.merge_states(read_table(spark, path), state)
     stored = write_table(state, path)
-    current = current_charges_of(raw_charges(spark, source_dir), stored)
-    return current.select("row_id", "Statute", "ChargeOffenseDescription", "DispositionDate", "last_amended_at")
+    return store_current_charges(raw_charges(spark, source_dir), stored, join_path(folder, "charges"))
 
 
 def current_prepared_of(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ def related_all_of(prepared: DataFrame) -> DataFrame:
 
 def related_charges_all_selections(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Related-charge counts of every selection, written as one table partitioned by selection."""
-    result = related_all_of(load_prepared(spark, source_dir))
+    # A selection has at most one row per code, so its rows fit one task and make one file.
+    result = related_all_of(load_prepared(spark, source_dir)).repartition("selection")
     path = out or table_location(spark, "related_charges_all_selections")
     return write_table(result, path, partition_by=("selection",))
 

@@ -22,8 +22,9 @@ from cohortlens.operators import amendments as am
 from cohortlens.operators.officers import FAMILY_COUNT
 from cohortlens.operators.prepare import prepare_records
 from cohortlens.operators.selection import Selection
+from cohortlens.plans.amendments import raw_charges, store_current_charges
 from cohortlens.sources.extract import CHARGE_EXTRACT_SCHEMA, map_null_tokens, require_columns
-from cohortlens.sources.tables import AMENDMENT_SCHEMA, table_path
+from cohortlens.sources.tables import AMENDMENT_SCHEMA
 from cohortlens.session import join_path
 from cohortlens.streaming import storage
 
@@ -265,10 +266,8 @@ def read_amendment_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_amendment_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the arrived correction files into the stored state; returns the current charges."""
+    """Merge the arrived correction files into the stored charge table; returns that table."""
     folder = storage.job_folder(spark, "amendment_merge", source_dir)
     amendment_merge_stream(spark, source_dir, folder)
     state = read_amendment_state(spark, folder)
-    charges = spark.read.schema(CHARGE_EXTRACT_SCHEMA).parquet(table_path(source_dir, "charge_records"))
-    current = am.apply_state(charges, state)
-    return current.select("row_id", "Statute", "ChargeOffenseDescription", "DispositionDate", "last_amended_at")
+    return store_current_charges(raw_charges(spark, source_dir), state, join_path(folder, "charges"))

@@ -1,12 +1,18 @@
 """Correction merge against a literal replay of each row's messages, and its invariants."""
 
+import os
+from collections import Counter
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.constants import DEFAULT_SELECTION, NULL_TOKENS
 from cohortlens.operators import amendments as am
 from cohortlens.plans import amendments as A
-from frames import rows
+from cohortlens.plans.reports import load_prepared
+from cohortlens.plans.tables import read_table
+from frames import assert_same_rows, rows
 
 
 def replay(charges: pd.DataFrame, msgs: pd.DataFrame) -> pd.DataFrame:
@@ -84,7 +90,31 @@ def test_quarantine_reasons(spark, source, tmp_path):
     assert sorted(map(tuple, q[["amendment_id", "row_id", "reason"]].values.tolist())) == sorted(expected)
 
 
-def test_related_after_amendments_consistent(spark, source):
-    df = A.related_charges_after_amendments(spark, source).toPandas()
-    assert (df["delta"] == df["after"] - df["before"]).all()
-    assert ((df["before"] > 0) | (df["after"] > 0)).all()
+def test_a_later_feed_keeps_earlier_corrections(spark, source, tmp_path):
+    """Two feeds, one after the other, leave the stored charge table as one feed with all messages."""
+    messages = A.load_amendments(spark, source)
+    for name, part in (("first", "amendment_id % 2 = 0"), ("second", "amendment_id % 2 = 1")):
+        os.makedirs(tmp_path / name)
+        os.symlink(os.path.join(source, "charge_records.parquet"), tmp_path / name / "charge_records.parquet")
+        messages.filter(part).write.parquet(str(tmp_path / name / "charge_amendments.parquet"))
+        A.apply_charge_amendments(spark, str(tmp_path / name), out=str(tmp_path / "two"))
+    stored = read_table(spark, str(tmp_path / "two" / "charges"))
+    assert_same_rows(stored, A.apply_charge_amendments(spark, source, out=str(tmp_path / "one")).toPandas())
+
+
+def related_counts(charges: pd.DataFrame) -> dict[str, int]:
+    """Per other code: people who hold it and the default selection."""
+    held = charges.assign(Statute=charges.Statute.str.strip()).dropna().groupby("Defendant_ID").Statute.agg(set)
+    return dict(Counter(code for codes in held if DEFAULT_SELECTION in codes for code in codes - {DEFAULT_SELECTION}))
+
+
+def test_related_counts_before_and_after(spark, source):
+    charges = A.raw_charges(spark, source).select("row_id", "Statute", "ChargeOffenseDescription", "DispositionDate").toPandas()
+    people = load_prepared(spark, source).select("row_id", "Defendant_ID").toPandas()
+    counts = []
+    for version in (charges, replay(charges, A.load_amendments(spark, source).toPandas())):
+        codes = version[["row_id", "Statute"]].merge(people, on="row_id")
+        counts.append(related_counts(codes[~codes.Statute.isin(NULL_TOKENS)]))
+    before, after = counts
+    got = {r.Statute: (r.before, r.after, r.delta) for r in A.related_charges_after_amendments(spark, source).collect()}
+    assert got == {c: (before.get(c, 0), after.get(c, 0), after.get(c, 0) - before.get(c, 0)) for c in before | after}

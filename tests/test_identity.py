@@ -13,19 +13,22 @@ def test_resolves_variants_and_placeholders(spark):
     data = [
         (1, "C1", "DOE, JANE", "01/02/1980"),
         (2, "C2", "doe,  jane ", "1980-01-02"),  # case and spacing variant, ISO date
-        (3, "C3", "DOE, JAME", "01/02/1980"),  # one letter substituted
+        (3, "C1", "DOE, JAME", "01/02/1980"),  # one letter substituted, in a case of hers
         (4, "C4", "DOE, JANE", "02/01/1980"),  # month and day swapped
         (5, "C5", "ROE, RICHARD", "05/06/1970"),  # someone else
         (6, "C1", "UNIDENTIFIED, SUBJECT", "01/01/1900"),  # placeholder in Jane's case
         (7, "C6", None, None),  # placeholder alone in its case
         (8, "C5", None, "05/06/1970"),  # no name, in Richard's case
-        (9, "C7", "DOE, JAANE", "01/02/1980"),  # one letter inserted
-        (10, "C8", "DOE, JNE", "1980-01-02"),  # one letter dropped
+        (9, "C2", "DOE, JAANE", "01/02/1980"),  # one letter inserted
+        (10, "C4", "DOE, JNE", "1980-01-02"),  # one letter dropped
+        (11, "C4", "DOE, JANE", "01/02/1980"),
+        (12, "C9", "DOE, JAKE", "01/02/1980"),  # a stranger born on the same day
     ]
     out = {r.row_id: r for r in resolve_persons(spark.createDataFrame(data, SCHEMA)).collect()}
     jane = {out[i].person_id for i in (1, 2, 3, 4, 6, 9, 10)}
     assert len(jane) == 1
     assert out[5].person_id not in jane
+    assert out[12].person_id not in jane
     assert out[6].resolved_by == "case" and out[8].resolved_by == "case"
     assert out[8].person_id == out[5].person_id
     assert out[7].resolved_by == "unresolved" and out[7].person_id == out[7].Defendant_ID
