@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m cohortlens related_charges_report /data/tables --selection "All 790.07" --show 20
+    python -m cohortlens related_charges_report /data/tables --selection "893.13(6)(B)" --show 20
     python -m cohortlens dashboard_default_refresh /data/tables --out /warehouse/dashboard
     python -m cohortlens --list
 

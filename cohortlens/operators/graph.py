@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.session import checkpoint_root
 
+# Tasks that share the nodes of one component when its label is handed out.
+SPREAD = 16
+
 
 def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Label the nodes of undirected ``links`` (a, b): columns ``node``, ``component``.
@@ -23,6 +26,11 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
     The component is the least node reachable. Nodes appear once; links from
     a node to itself count as nodes only, links with a null end are ignored.
     """
+    return sized_components(links, a, b).select("node", "component")
+
+
+def sized_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """As ``link_components``, with ``size``, the number of nodes in the component."""
     checkpoint_root(links.sparkSession)
     ends = links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna().distinct().checkpoint()
     nodes = ends.select(F.col("a").alias("node")).union(ends.select(F.col("b").alias("node"))).distinct()
@@ -47,14 +55,17 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
         )
         moves.append(move)
     if not moves:
-        return nodes.select("node", F.col("node").alias("component"))
+        return nodes.select("node", F.col("node").alias("component"), F.lit(1).cast("long").alias("size"))
     roots = moves[-1]
     for move in reversed(moves[:-1]):
         later = roots.toDF("to", "root")
         roots = move.join(later, "to", "left").select("u", F.coalesce("root", "to").alias("to"))
     labelled = nodes.join(roots.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
-    least = labelled.groupBy("root").agg(F.min("node").alias("component"))
-    return labelled.join(least, "root").select("node", "component")
+    least = labelled.groupBy("root").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
+    # One component may hold a large part of all nodes, so they meet its label in several tasks.
+    copies = least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    part = F.pmod(F.xxhash64("node"), F.lit(SPREAD)).cast("int")
+    return labelled.withColumn("part", part).join(copies, ["root", "part"]).select("node", "component", "size")
 
 
 def connected_components(edges: DataFrame, node: str, hub: str) -> DataFrame:

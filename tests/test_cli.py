@@ -3,6 +3,7 @@
 import os
 
 from cohortlens.__main__ import available_jobs, main
+from cohortlens.constants import FAMILY_SELECTION
 from cohortlens.plans.tables import read_table
 
 
@@ -15,5 +16,5 @@ def test_lists_jobs(capsys):
 
 def test_runs_a_job_into_a_table(spark, data_root, tmp_path):
     out = str(tmp_path / "top")
-    main(["top_related_codes", os.path.join(data_root, "sf0.001"), "--selection", "All 790.07", "--out", out])
+    main(["top_related_codes", os.path.join(data_root, "sf0.001"), "--selection", FAMILY_SELECTION, "--out", out])
     assert 0 < read_table(spark, out).count() <= 20

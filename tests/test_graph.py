@@ -56,3 +56,11 @@ def test_components_follow_long_chains(spark):
 
 def test_cooccurrence_matches_sql(spark, sf001):
     assert_same_rows(R.statute_cooccurrence_pairs(spark, sf001), duckdb_result(sf001, S.STATUTE_COOCCURRENCE_PAIRS_SQL))
+
+
+def test_component_sizes(spark):
+    from cohortlens.operators.graph import sized_components
+
+    star = [(0, i) for i in range(1, 200)] + [(300, 301), (400, 400)]
+    got = {r.node: (r.component, r.size) for r in sized_components(spark.createDataFrame(star, "a long, b long"), "a", "b").collect()}
+    assert got == {i: (0, 200) for i in range(200)} | {300: (300, 2), 301: (300, 2), 400: (400, 1)}

@@ -2,6 +2,7 @@
 
 import pytest
 
+from cohortlens.constants import DEFAULT_SELECTION, FAMILY_CODE, FAMILY_SELECTION
 from cohortlens.operators.selection import Selection, primary_rows
 from cohortlens.plans import batch as B
 from cohortlens.plans import reports as R
@@ -39,10 +40,10 @@ def test_no_cross_or_nested_loop_joins(spark, sf001, job):
 
 def test_selection_filters_reach_the_scan(spark, sf001, tmp_path):
     stored = prepare_charge_records(spark, sf001, out=str(tmp_path / "prepared"))
-    exact = executed(primary_rows(stored, Selection("790.07(2)")))
-    assert "EqualTo(Statute,790.07(2))" in exact
-    family = executed(primary_rows(stored, Selection("All 790.07")))
-    assert "StringStartsWith(Statute,790.07)" in family
+    exact = executed(primary_rows(stored, Selection(DEFAULT_SELECTION)))
+    assert f"EqualTo(Statute,{DEFAULT_SELECTION})" in exact
+    family = executed(primary_rows(stored, Selection(FAMILY_SELECTION)))
+    assert f"StringStartsWith(Statute,{FAMILY_CODE})" in family
 
 
 def test_reports_read_only_needed_columns(spark, sf001):
