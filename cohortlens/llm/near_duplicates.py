@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import Forest, map_rows, map_tiles, tiled
-from cohortlens.operators.graph import link_components
+from cohortlens.operators.graph import link_components, sized_components
 from cohortlens.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -198,10 +198,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = keys.join(shared, "key").join(classes.drop("digest"), "doc_id")
     near = map_tiles(tiled(members, ["key"], "n", F.col("doc_id"), KEY_TILE_ROWS), ["key"], _near_signatures, "a long, b long")
-    families = link_components(near, "a", "b").toDF("doc_id", "family")
+    families = sized_components(near, "a", "b").toDF("doc_id", "family", "n")
 
-    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("n"))
-    members = families.join(sizes, "family").join(classes.drop("digest"), "doc_id").join(texts, "doc_id")
+    members = families.join(classes.drop("digest"), "doc_id").join(texts, "doc_id")
     linked = map_tiles(tiled(members, ["family"], "n", F.col("doc_id"), TEXT_TILE_ROWS), ["family"], _similar, "a long, b long")
     components = link_components(linked, "a", "b").toDF("least", "component_id")
 
