@@ -20,6 +20,17 @@ from cohortlens.session import checkpoint_root
 SPREAD = 16
 
 
+def _hand_out(nodes: DataFrame, labels: DataFrame, node: str, group: str) -> DataFrame:
+    """Left join of ``nodes`` with the ``labels`` of their ``group``.
+
+    One group may hold a large part of all nodes, so they meet its label in
+    several tasks. Labels are one row per group, far fewer than nodes.
+    """
+    copies = labels.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    part = F.pmod(F.xxhash64(node), F.lit(SPREAD)).cast("int")
+    return nodes.withColumn("part", part).join(copies, [group, "part"], "left").drop("part")
+
+
 def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Label the nodes of undirected ``links`` (a, b): columns ``node``, ``component``.
 
@@ -59,13 +70,10 @@ def sized_components(links: DataFrame, a: str, b: str) -> DataFrame:
     roots = moves[-1]
     for move in reversed(moves[:-1]):
         later = roots.toDF("to", "root")
-        roots = move.join(later, "to", "left").select("u", F.coalesce("root", "to").alias("to"))
+        roots = _hand_out(move, later, "u", "to").select("u", F.coalesce("root", "to").alias("to"))
     labelled = nodes.join(roots.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
     least = labelled.groupBy("root").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
-    # One component may hold a large part of all nodes, so they meet its label in several tasks.
-    copies = least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    part = F.pmod(F.xxhash64("node"), F.lit(SPREAD)).cast("int")
-    return labelled.withColumn("part", part).join(copies, ["root", "part"]).select("node", "component", "size")
+    return _hand_out(labelled, least, "node", "root").select("node", "component", "size")
 
 
 def connected_components(edges: DataFrame, node: str, hub: str) -> DataFrame:
