@@ -1,11 +1,12 @@
 """Personal data in texts, and the words around it that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-Removing them is not enough if the words next to them single out the same
-person wherever they appear. So each value that turns up in several texts is
-an entity with an information content, -log2 of the share of documents that
-hold it, and each word near it tells a part of that: their pointwise mutual
-information, estimated over the whole corpus. Words that disclose more than a
+Removing them is not enough if other words single out the same person wherever
+they appear. So each value is an entity with an information content, -log2 of
+the share of documents that hold it, and each word tells a part of that: their
+pointwise mutual information, estimated over whole documents. Most values are
+used once, so they also count for a group of values that recurs: addresses of
+one name or domain, numbers of one prefix. Words that disclose more than a
 threshold are replaced by a general mark, and those that disclose nearly all
 are removed.
 
@@ -24,7 +25,6 @@ from cohortlens.session import checkpoint_root
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 CONTEXT_CHARS = 60
-MIN_TEXTS = 3
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
 
@@ -41,6 +41,7 @@ _PATTERNS = {
 _HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){11}", "phone": r"\+[0-9]"}
 _IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.|$)){4}$"
 _WORD = r"\G([^\p{L}]*+)(\p{L}++)"
+_NOT_LETTERS = r"[^\p{L}]+"
 _NO_SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -100,10 +101,41 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def distinct_words(text: Column) -> Column:
+    """The different words of a text in lower case; a word is a run of letters."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), _NOT_LETTERS)), "")
+
+
+def _entities(kind: str) -> Callable[[Column], Column]:
+    """What a value counts for: itself and the group of values that it belongs to, as hashes."""
+
+    def of(span: Column) -> Column:
+        value = F.lower(span["value"])
+        digits = F.regexp_replace(value, "[^0-9]", "")
+        names = {
+            "email": [value, F.regexp_extract(value, "^[^@]+@", 0), F.regexp_extract(value, "@.+$", 0)],
+            "ip": [value, F.regexp_extract(value, r"^.*\.", 0)],
+            "card": [digits, F.substring(digits, 1, 6)],
+            "phone": [digits, F.regexp_extract(digits, "^(.*).{4}$", 1)],
+        }[kind]
+        return F.array(*[F.xxhash64(F.lit(f"{kind} {i}"), name) for i, name in enumerate(names)])
+
+    return of
+
+
+def _spelt(span: Column) -> Column:
+    """The words that the name part of an e-mail address is made of, each with the address."""
+    address = F.lower(span["value"])
+    words = F.filter(F.split(F.regexp_extract(address, "^[^@]+", 0), _NOT_LETTERS), lambda word: F.length(word) > 1)
+    return F.transform(words, lambda word: F.struct(F.xxhash64(address).alias("address"), F.xxhash64(word).alias("word")))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Pattern matches of every whole text: ``row`` (numbers the rows), ``doc_id``, ``base`` (ordered spans) and ``near``.
+    """Pattern matches of every whole text: ``row`` (numbers the rows), ``doc_id``, ``base`` (ordered spans) and what terms are judged by.
 
-    ``near`` holds, for each match, the text around it, cut to whole words.
+    ``near`` holds, for each match, the text around it, cut to whole words;
+    ``entities`` what the matches count for, ``words`` the hashes of the
+    text's words if it has any match, and ``spelt`` the words in addresses.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
@@ -117,39 +149,65 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         before = F.substring("text", first + 1, span["start"] - first)
         cut = F.when(first > 0, F.length(F.regexp_extract(before, r"^\p{L}*", 0))).otherwise(0)
         after = F.regexp_replace(F.substring("text", span["end"] + 1, F.lit(CONTEXT_CHARS)), r"\p{L}+$", "")
-        return F.struct(
-            F.concat_ws(":", span["kind"], F.lower(span["value"])).alias("entity"),
-            F.array(F.struct((first + cut).alias("at"), F.substring(before, cut + 1, F.length(before)).alias("words")), F.struct(span["end"].alias("at"), after.alias("words"))).alias("sides"),
-        )
+        return F.array(F.struct((first + cut).alias("at"), F.substring(before, cut + 1, F.length(before)).alias("words")), F.struct(span["end"].alias("at"), after.alias("words")))
 
     base = F.concat(*[labelled(kind) for kind in KINDS])
-    out = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), "text", base.alias("base"))
-    return out.select("row", "doc_id", "text_hash", _in_order(F.col("base")).alias("base"), F.transform("base", around).alias("near"))
+    entities = F.array_distinct(F.flatten(F.concat(*[F.transform(kind, _entities(kind)) for kind in KINDS])))
+    spelt = F.array_distinct(F.flatten(F.transform("email", _spelt)))
+    out = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), "text", base.alias("base"), entities.alias("entities"), spelt.alias("spelt"))
+    words = F.when(F.size("entities") > 0, F.transform(distinct_words(F.col("text")), lambda word: F.xxhash64(word)))
+    near = F.flatten(F.transform("base", around))
+    return out.select("row", "doc_id", "text_hash", F.length("text").alias("n_chars"), _in_order(F.col("base")).alias("base"), near.alias("near"), "entities", "spelt", words.alias("words"))
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Spans of words that disclose an entity next to them: ``row``, ``start``, ``end``, ``value``, ``disclosed``.
+def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Words that disclose an entity: ``word`` (hash) and ``disclosed``.
 
     ``disclosed`` is the share of the entity's information that the word
-    tells: PMI(word, entity) / -log2 p(entity). Words count once a document,
-    and a pair must occur in at least three different texts to be judged.
+    tells, PMI(word, entity) / -log2 p(entity), times the probability that
+    they do not meet by chance. With few common texts chance explains much:
+    any rare word of a text meets all that is in it. Hence one common text
+    shows nothing, unless the word is part of the address itself.
     """
-    near = found.select("row", "text_hash", F.explode("near").alias("near")).select("row", "text_hash", "near.entity", F.explode("near.sides").alias("side"))
-    words = near.select("row", "text_hash", "entity", "side.at", F.explode(matches(F.col("side.words"), _WORD)).alias("s"))
-    words = words.select("row", "text_hash", "entity", (F.col("at") + F.col("s.start")).alias("start"), (F.col("at") + F.col("s.end")).alias("end"), F.col("s.value").alias("value"))
-    words = words.withColumn("word", F.xxhash64(F.lower("value")))
-
-    pairs = words.groupBy("entity", "word").agg(F.countDistinct("text_hash").alias("texts"), F.countDistinct("row").alias("both")).filter(F.col("texts") >= MIN_TEXTS)
-    entities = found.select("row", F.explode(F.array_distinct(F.transform("near", lambda n: n["entity"]))).alias("entity"))
-    entities = entities.groupBy("entity").agg(F.count(F.lit(1)).alias("of_entity"))
-    of_text = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    corpus = docs.select(F.explode(of_text).alias("w")).groupBy(F.xxhash64("w").alias("word")).agg(F.count(F.lit(1)).alias("of_word"))
-    total = found.count()
-
-    told = F.log2(F.lit(float(total)) * F.col("both") / F.col("of_entity") / F.greatest("of_word", "both"))
+    total, chars = found.agg(F.count(F.lit(1)), F.sum("n_chars")).first()
+    corpus = docs.select(F.explode(distinct_words(F.col("text").cast("string"))).alias("w")).groupBy(F.xxhash64("w").alias("word")).agg(F.count(F.lit(1)).alias("of_word"))
+    corpus = corpus.filter("of_word > 1").checkpoint()
+
+    # Copies of a text count for shares, but are no evidence of their own.
+    texts = found.filter(F.size("entities") > 0).groupBy("text_hash")
+    texts = texts.agg(F.count(F.lit(1)).alias("copies"), F.first("n_chars").alias("n_chars"), F.first("entities").alias("entities"), F.first("words").alias("words"))
+    held = texts.select("text_hash", "copies", "n_chars", F.explode("entities").alias("entity"))
+    recurring = held.groupBy("entity").agg(F.sum("copies").alias("of_entity"), F.sum(F.col("copies") * F.col("n_chars")).alias("chars"), F.count(F.lit(1)).alias("texts"))
+    recurring = recurring.filter("texts > 1").drop("texts").checkpoint()
+    entity = F.struct("entity", "of_entity", "chars")
+    held = held.select("text_hash", "entity").join(recurring, "entity").groupBy("text_hash").agg(F.collect_list(entity).alias("held"))
+    pairs = texts.join(held, "text_hash").select("copies", "words", F.explode("held").alias("e")).select("copies", "e.*", F.explode("words").alias("word"))
+    pairs = pairs.groupBy("entity", "of_entity", "chars", "word").agg(F.sum("copies").alias("both"), F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+
+    # Long texts hold more words, so a word meets an entity by chance as often as the entity's texts are long.
+    tried = float(corpus.count()) * recurring.count()
+    share = F.least(F.greatest(F.col("of_entity") / F.lit(float(total)), F.col("chars") / F.lit(float(chars or 1))), F.lit(1 - 1e-9))
+    met = F.col("both") / F.col("of_word")
+    apart = F.when(met < 1, (F.col("of_word") - F.col("both")) * F.log2((1 - met) / (1 - share))).otherwise(0.0)
+    evidence = F.when(met > share, (F.col("both") * F.log2(met / share) + apart) * F.col("texts") / F.col("both")).otherwise(0.0)
+    by_chance = F.least(F.lit(1.0), tried * F.pow(F.lit(2.0), -evidence))
+    pairs = pairs.join(corpus, "word").select("word", "of_word", "of_entity", "both", (1 - by_chance).alias("sure"))
+
+    spelt = found.select(F.explode("spelt").alias("s")).groupBy("s.address", "s.word").agg(F.count(F.lit(1)).alias("both"))
+    spelt = spelt.join(corpus, "word", "left").select("word", F.coalesce("of_word", F.lit(1)).alias("of_word"), F.col("both").alias("of_entity"), "both", F.lit(1.0).alias("sure"))
+
     content = F.log2(F.lit(float(total)) / F.col("of_entity"))
-    judged = pairs.join(entities, "entity").join(corpus, "word").select("entity", "word", F.when(content > 0, told / content).alias("disclosed"))
-    spans = words.join(judged.filter(F.col("disclosed") >= GENERALISE_AT), ["entity", "word"])
+    told = content + F.log2(F.col("both") / F.col("of_word"))
+    judged = pairs.unionByName(spelt).select("word", F.when(content > 0, F.col("sure") * told / content).alias("disclosed"))
+    return judged.groupBy("word").agg(F.max("disclosed").alias("disclosed")).filter(F.col("disclosed") >= GENERALISE_AT)
+
+
+def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Where disclosing words stand near a match: ``row``, ``start``, ``end``, ``value``, ``disclosed``."""
+    near = found.select("row", F.explode("near").alias("side"))
+    words = near.select("row", "side.at", F.explode(matches(F.col("side.words"), _WORD)).alias("s"))
+    words = words.select("row", (F.col("at") + F.col("s.start")).alias("start"), (F.col("at") + F.col("s.end")).alias("end"), F.col("s.value").alias("value"))
+    spans = words.withColumn("word", F.xxhash64(F.lower("value"))).join(disclosing_words(docs, found), "word")
     return spans.groupBy("row", "start", "end", "value").agg(F.max("disclosed").alias("disclosed"))
 
 

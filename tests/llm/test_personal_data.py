@@ -54,5 +54,16 @@ def test_disclosing_words_go_with_the_data(spark):
     assert all(out[i] == texts[i] for i in range(4, len(texts)))
 
 
+def test_names_beside_addresses_used_once(spark):
+    # Names and addresses are made up for the test.
+    texts = [f"{prose(i, 60)} so Quibbert wrote from box{i}@quib.example to all" for i in range(4)]
+    texts += [f"{prose(9, 60)} so Marnivold wrote from marnivold@post.example with a rareword"]
+    texts += [f"{prose(i, 60)} so they wrote from home to all" for i in range(100, 300)]
+    out = {r.doc_id: r.text for r in sanitise(documents(spark, texts)).collect()}
+    assert all("Quibbert" not in out[i] and "wrote from <EMAIL> to all" in out[i] for i in range(4))
+    assert "Marnivold" not in out[4] and "wrote from <EMAIL> with a rareword" in out[4]
+    assert all(out[i] == texts[i] for i in range(5, len(texts)))
+
+
 def test_empty_table(spark):
     assert sanitise(documents(spark, [])).count() == 0
