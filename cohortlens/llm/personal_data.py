@@ -7,8 +7,8 @@ the share of documents that hold it, and each word tells a part of that: their
 pointwise mutual information, estimated over whole documents. Most values are
 used once, so they also count for a group of values that recurs: addresses of
 one name or domain, numbers of one prefix. Words that disclose more than a
-threshold are replaced by a general mark, and those that disclose nearly all
-are removed.
+threshold are replaced by a general mark wherever they stand, and those that
+disclose nearly all are removed.
 
 Everything here is built from column expressions.
 """
@@ -24,9 +24,10 @@ from cohortlens.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-CONTEXT_CHARS = 60
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
+BROADCAST_WORDS = 500_000
+PARTS = 16
 
 # Group 1 is what lies before a match, group 2 the match. \G ties each search to the end of the last match, and
 # possessive quantifiers keep long runs from being tried again and again. An e-mail address can only start where
@@ -40,12 +41,11 @@ _PATTERNS = {
 # What a text must contain to be searched at all.
 _HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){11}", "phone": r"\+[0-9]"}
 _IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.|$)){4}$"
-_WORD = r"\G([^\p{L}]*+)(\p{L}++)"
 _NOT_LETTERS = r"[^\p{L}]+"
 _NO_SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """Where a two-group ``\\G`` pattern matches: structs of start, end (code points, end exclusive) and value."""
 
     def step(state: Column, found: Column) -> Column:
@@ -101,9 +101,14 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def words_as_written(text: Column) -> Column:
+    """The different words of a text; a word is a run of letters."""
+    return F.array_remove(F.array_distinct(F.split(text, _NOT_LETTERS)), "")
+
+
 def distinct_words(text: Column) -> Column:
-    """The different words of a text in lower case; a word is a run of letters."""
-    return F.array_remove(F.array_distinct(F.split(F.lower(text), _NOT_LETTERS)), "")
+    """The different words of a text in lower case."""
+    return F.array_distinct(F.transform(words_as_written(text), F.lower))
 
 
 def _entities(kind: str) -> Callable[[Column], Column]:
@@ -131,10 +136,9 @@ def _spelt(span: Column) -> Column:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Pattern matches of every whole text: ``row`` (numbers the rows), ``doc_id``, ``base`` (ordered spans) and what terms are judged by.
+    """Pattern matches of every whole text: ``doc_id``, ``text_hash``, ``base`` (ordered spans) and what terms are judged by.
 
-    ``near`` holds, for each match, the text around it, cut to whole words;
-    ``entities`` what the matches count for, ``words`` the hashes of the
+    ``entities`` holds what the matches count for, ``words`` the hashes of the
     text's words if it has any match, and ``spelt`` the words in addresses.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -144,20 +148,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     def labelled(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"], s["end"], s["value"], F.lit(None).cast("double").alias("disclosed")))
 
-    def around(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substring("text", first + 1, span["start"] - first)
-        cut = F.when(first > 0, F.length(F.regexp_extract(before, r"^\p{L}*", 0))).otherwise(0)
-        after = F.regexp_replace(F.substring("text", span["end"] + 1, F.lit(CONTEXT_CHARS)), r"\p{L}+$", "")
-        return F.array(F.struct((first + cut).alias("at"), F.substring(before, cut + 1, F.length(before)).alias("words")), F.struct(span["end"].alias("at"), after.alias("words")))
-
     base = F.concat(*[labelled(kind) for kind in KINDS])
     entities = F.array_distinct(F.flatten(F.concat(*[F.transform(kind, _entities(kind)) for kind in KINDS])))
     spelt = F.array_distinct(F.flatten(F.transform("email", _spelt)))
-    out = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), "text", base.alias("base"), entities.alias("entities"), spelt.alias("spelt"))
+    out = found.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", base.alias("base"), entities.alias("entities"), spelt.alias("spelt"))
     words = F.when(F.size("entities") > 0, F.transform(distinct_words(F.col("text")), lambda word: F.xxhash64(word)))
-    near = F.flatten(F.transform("base", around))
-    return out.select("row", "doc_id", "text_hash", F.length("text").alias("n_chars"), _in_order(F.col("base")).alias("base"), near.alias("near"), "entities", "spelt", words.alias("words"))
+    return out.select("doc_id", "text_hash", F.length("text").alias("n_chars"), _in_order(F.col("base")).alias("base"), "entities", "spelt", words.alias("words"))
 
 
 def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -202,17 +198,32 @@ def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     return judged.groupBy("word").agg(F.max("disclosed").alias("disclosed")).filter(F.col("disclosed") >= GENERALISE_AT)
 
 
+def _with_text_values(rows: DataFrame, values: DataFrame, how: str) -> DataFrame:
+    """Join ``values``, which has a row a text, to ``rows`` by ``text_hash``. Copies of a text are dealt over several tasks."""
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    values = values.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return dealt.join(values, ["text_hash", "_part"], how).drop("_part")
+
+
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Where disclosing words stand near a match: ``row``, ``start``, ``end``, ``value``, ``disclosed``."""
-    near = found.select("row", F.explode("near").alias("side"))
-    words = near.select("row", "side.at", F.explode(matches(F.col("side.words"), _WORD)).alias("s"))
-    words = words.select("row", (F.col("at") + F.col("s.start")).alias("start"), (F.col("at") + F.col("s.end")).alias("end"), F.col("s.value").alias("value"))
-    spans = words.withColumn("word", F.xxhash64(F.lower("value"))).join(disclosing_words(docs, found), "word")
-    return spans.groupBy("row", "start", "end", "value").agg(F.max("disclosed").alias("disclosed"))
+    """All places of disclosing words in all texts: ``text_hash`` and ``terms`` (spans), a row for each text that has any."""
+    judged = disclosing_words(docs, found).checkpoint()
+    if judged.count() <= BROADCAST_WORDS:
+        judged = F.broadcast(judged)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    words = texts.select("text_hash", F.explode(words_as_written(F.col("text"))).alias("value")).withColumn("word", F.xxhash64(F.lower("value")))
+    words = words.join(judged, "word").groupBy("text_hash").agg(F.collect_set(F.struct("value", "disclosed")).alias("written"))
+
+    any_word = F.array_join(F.transform("written", lambda w: w["value"]), "|")
+    pattern = F.concat(F.lit(r"\G([\s\S]*?)(?<!\p{L})("), any_word, F.lit(r")(?!\p{L})"))
+    disclosed = F.map_from_entries("written")
+    found_terms = F.transform(matches(F.col("text"), pattern), lambda s: F.struct(F.lit(TERM).alias("kind"), s["start"], s["end"], s["value"], F.element_at(disclosed, s["value"]).alias("disclosed")))
+    return _with_text_values(texts, words, "inner").dropDuplicates(["text_hash"]).select("text_hash", found_terms.alias("terms"))
 
 
 def detect(docs: DataFrame) -> DataFrame:
-    """All spans to sanitise: ``row``, ``doc_id``, ``text_hash``, ``base`` (pattern matches) and ``spans`` (these and disclosing terms).
+    """All spans to sanitise: ``doc_id``, ``text_hash``, ``base`` (pattern matches) and ``spans`` (these and disclosing terms).
 
     Takes ``doc_id`` and ``text``; other columns are ignored. A row for each
     row; null texts count as empty and have no spans.
@@ -220,12 +231,10 @@ def detect(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     found = find_personal_data(docs).checkpoint()
     terms = disclosing_terms(docs, found)
-    term = F.struct(F.lit(TERM).alias("kind"), "start", "end", "value", "disclosed")
-    terms = terms.groupBy("row").agg(F.collect_list(term).alias("terms"))
     base = F.transform("base", lambda s: F.struct(s["kind"], s["start"], s["end"], s["value"], s["disclosed"]))
     outside = F.filter("terms", lambda t: ~F.exists("base", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"])))
     spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(_in_order(F.concat(base, outside)))
-    return found.join(terms, "row", "left").select("row", "doc_id", "text_hash", "base", spans.alias("spans"))
+    return _with_text_values(found, terms, "left").select("doc_id", "text_hash", "base", spans.alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -65,5 +65,14 @@ def test_names_beside_addresses_used_once(spark):
     assert all(out[i] == texts[i] for i in range(5, len(texts)))
 
 
+def test_disclosing_words_go_wherever_they_stand(spark):
+    # Names and addresses are made up for the test.
+    texts = [f"Zorblatt, {prose(i, 60)} write to z@mail.example {prose(i + 50, 60)} ZORBLATT Zorblatts" for i in range(4)]
+    texts += [f"{prose(60, 60)} Zorblatt"] + [f"{prose(i, 60)} write to all Zorblatts" for i in range(100, 200)]
+    out = {r.doc_id: r.text for r in sanitise(documents(spark, texts)).collect()}
+    assert not any(re.search(r"\bzorblatt\b", text, re.IGNORECASE) for text in out.values())
+    assert all(text.endswith("Zorblatts") for i, text in out.items() if i != 4)
+
+
 def test_empty_table(spark):
     assert sanitise(documents(spark, [])).count() == 0
