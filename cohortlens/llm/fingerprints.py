@@ -5,7 +5,8 @@ It becomes one if, among the word pairs inside it, the pair with the smallest
 hash is the first or the last. That depends on the five words alone: a passage
 has the same anchors wherever it stands, so copies can be matched by position
 after anything around them has changed. About half of all runs are anchors,
-and there is never a long stretch without one.
+and there is never a long stretch without one: only a text of up to six words
+can have none, and then all its words together are its anchor.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from cohortlens.operators.ranking import positions
 
 RUN_WORDS = 5
 PAIR_WORDS = 2
+SHORT_TEXT_WORDS = 2 * (RUN_WORDS - PAIR_WORDS)
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,7 +29,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _anchors(text: Column, build: Callable[[Column, Column], Column]) -> Column:
-    """Apply ``build(word hashes, place)`` to the place of every anchor; the run of a text of under five words starts at 0."""
+    """Apply ``build(place, hash)`` to every anchor; a text in which no run is chosen has one at 0, the hash of all its words."""
 
     def places(pairs: Column) -> Column:
         last = RUN_WORDS - PAIR_WORDS
@@ -42,28 +44,30 @@ def _anchors(text: Column, build: Callable[[Column, Column], Column]) -> Column:
     def of_words(words: Column) -> Column:
         pairs = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.hash(a, b))
         chosen = bind(pairs, places)
-        return F.when(F.size(words) >= RUN_WORDS, F.transform(chosen, lambda place: build(words, place))).otherwise(F.array(build(words, F.lit(0))))
+        runs = F.when(F.size(words) >= RUN_WORDS, F.transform(chosen, lambda place: build(place, _run_hash(words, place, RUN_WORDS))))
+        whole = F.array(build(F.lit(0), _run_hash(words, F.lit(0), SHORT_TEXT_WORDS)))
+        return bind(runs, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
     words = F.transform(F.split(F.trim(F.lower(text)), r"\s+"), lambda word: F.hash(word))
     return bind(words, of_words)
 
 
-def _run_hash(words: Column, place: Column) -> Column:
-    return F.hash(*[F.get(words, place + i) for i in range(RUN_WORDS)])
+def _run_hash(words: Column, place: Column, length: int) -> Column:
+    return F.hash(*[F.get(words, place + i) for i in range(length)])
 
 
 def positional_anchors(text: Column) -> Column:
     """Anchors of a text in order, each with the number of its first word (from 0) and the hash of its five words."""
 
-    def build(words: Column, place: Column) -> Column:
-        return F.struct(place.alias("word"), _run_hash(words, place).alias("anchor"))
+    def build(place: Column, anchor: Column) -> Column:
+        return F.struct(place.alias("word"), anchor.alias("anchor"))
 
     return F.when(F.trim(text) != "", _anchors(text, build)).otherwise(F.array().cast("array<struct<word:int,anchor:int>>"))
 
 
 def anchor_set(text: Column) -> Column:
     """The distinct anchor hashes of a text, sorted; none for a null, empty or blank text."""
-    return F.when(F.trim(text) != "", F.array_sort(F.array_distinct(_anchors(text, _run_hash)))).otherwise(F.array().cast("array<int>"))
+    return F.when(F.trim(text) != "", F.array_sort(F.array_distinct(_anchors(text, lambda place, anchor: anchor)))).otherwise(F.array().cast("array<int>"))
 
 
 def fingerprint(anchors: Column) -> Column:

@@ -51,6 +51,12 @@ def test_odd_texts_have_fingerprints(spark):
     assert rows[0].s == rows[1].s == rows[2].s == [] and len(rows[3].s) == 1
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = [prose(seed, 5 + seed % 3) for seed in range(180)]
+    sets = [tuple(r.s) for r in documents(spark, texts).select(anchor_set(F.col("text")).alias("s")).collect()]
+    assert all(sets) and len(set(sets)) == len(set(texts))
+
+
 def test_next_text_goes_round(spark):
     rows = with_next_text(documents(spark, ["a", None, "c", "d"], first_id=5)).collect()
     assert {r.doc_id: r.next_text for r in rows} == {8: "c", 7: "", 6: "a", 5: "d"}
