@@ -20,6 +20,8 @@ a spanning forest of its links, never all of its pairs.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import Forest, map_rows, map_tiles, tiled
 from cohortlens.operators.graph import link_components, sized_components
-from cohortlens.session import checkpoint_root
+from cohortlens.session import checkpoint_root, join_path
 
 SHINGLE_WORDS = 5
 SYMBOLS = 64
@@ -212,9 +214,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one of the smallest doc_id; all columns stay."""
-    copies = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id").cast("long") == F.col("_copy"), "left_anti")
+    """``docs`` with one row of each near-duplicate group, the one of the smallest doc_id; all columns stay.
+
+    Rows are compared one by one, whatever their doc_id: of a row that is
+    repeated one stays, different texts under one doc_id are judged each by
+    itself, and rows without a doc_id take part, but stay only if no row of
+    their group has one. Rows without words are linked with nothing and stay.
+    """
+    path = join_path(checkpoint_root(docs.sparkSession), f"rows-{uuid.uuid4().hex}")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    ids = rows.select("_row", F.col("doc_id").cast("long").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row"))
+    kept = groups.join(ids, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -52,6 +52,13 @@ def test_one_of_each_group_stays(spark, texts):
     assert {r.doc_id for r in kept.collect()} == set(expected_groups(texts))
 
 
+def test_rows_with_repeated_and_missing_ids(spark):
+    a, b, c, d = (prose(seed, 100) for seed in range(40, 44))
+    rows = [(1, a), (1, a), (1, b), (2, b + " end"), (None, c), (None, c), (None, d), (3, d), (4, None), (4, None)]
+    kept = drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (1, b), (None, c), (3, d), (4, None), (4, None)]))
+
+
 def test_large_group_in_tiles(spark, monkeypatch):
     from cohortlens.llm import near_duplicates as module
 
