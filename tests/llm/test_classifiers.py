@@ -32,6 +32,13 @@ def test_quality_on_held_out_texts(spark, corpus):
     assert quality.drop_poor(odd, model).columns == odd.columns
 
 
+def test_dictionaries_learn_from_whole_texts():
+    for n in (1, 8, 9, 15, 16, 100):
+        blocks = [int(block[:4]) for block in quality.training_blocks(b"".join(b"%04d" % i * 256 for i in range(n)))]
+        assert len(blocks) == min(n, 8) and (blocks[0], blocks[-1]) == (0, n - 1)
+        assert max([b - a for a, b in zip(blocks, blocks[1:])], default=0) <= n // 7 + 1
+
+
 def test_toxicity_on_held_out_texts(spark, corpus):
     docs, labels = corpus
     weights = toxicity.fit_on_known(docs, labels)
