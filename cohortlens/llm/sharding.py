@@ -1,8 +1,10 @@
 """Even shards by a minimax contiguous partition.
 
 Equal texts belong together, so the unit that is placed is a cell: all texts
-whose hash falls into one of 16,384 ranges. The cells' sizes in bytes, in
-order, are all that a plan needs, and their number never grows with the data.
+whose hash leaves the same remainder. There are 400 cells for each shard, and
+16,384 at least, so a typical cell is a quarter of a percent of a shard. The
+cells' sizes in bytes, in order, are all that a plan needs, and their number
+never grows with the data. The capacity is the smallest for whole cells.
 The smallest capacity at which the row of cells can be cut into the wanted
 number of shards is found by binary search; a greedy pass over the row checks
 each capacity. Under that capacity the cuts are then placed where they leave
@@ -20,7 +22,8 @@ from cohortlens.llm.numbering import ranked
 from cohortlens.session import checkpoint_root
 
 SHARDS = 40
-CELLS = 1 << 14
+LEAST_CELLS = 1 << 14
+CELLS_PER_SHARD = 400
 ROW_OVERHEAD_BYTES = 16
 
 
@@ -57,7 +60,7 @@ def cut_evenly(ends: list[int], shards: int) -> list[int]:
     earliest = [len(ends)]
     for _ in range(shards):
         after = ends[earliest[-1] - 1] if earliest[-1] else 0
-        earliest.append(bisect_left([*ends[: earliest[-1]]], after - capacity) + 1 if after > capacity else 0)
+        earliest.append(bisect_left(ends, after - capacity, 0, earliest[-1]) + 1 if after > capacity else 0)
     starts, start = [], 0
     for left in range(shards, 0, -1):
         if start == len(ends):
@@ -88,7 +91,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"),
         (F.octet_length(text) + ROW_OVERHEAD_BYTES).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(CELLS)).cast("int").alias("cell"),
+        F.pmod(F.xxhash64(text), F.lit(max(LEAST_CELLS, CELLS_PER_SHARD * shards))).cast("int").alias("cell"),
     ).checkpoint()
 
     # Cells above a fair share come first, so that they do not split the row of the others.
@@ -97,9 +100,9 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     order = Window.orderBy((F.col("bytes") <= fair), "cell").rowsBetween(Window.unboundedPreceding, 0)
     placed = cells.withColumn("end", F.sum("bytes").over(order))
     ends = sorted(row.end for row in placed.select("end").collect())
-    starts = F.array(*[F.lit(start).cast("long") for start in cut_evenly(ends, shards)])
-    shard = F.size(F.filter(starts, lambda start: start <= F.col("end") - F.col("bytes"))) - 1
-    of_cell = placed.select("cell", shard.alias("shard"))
+    begins = (F.col("end") - F.col("bytes")).isin(cut_evenly(ends, shards))
+    shard = F.sum(begins.cast("int")).over(order) - 1
+    of_cell = placed.select("cell", shard.cast("int").alias("shard"))
     return ranked(rows.join(F.broadcast(of_cell), "cell").drop("cell"), ["shard"], [F.col("doc_id"), F.col("text_crc32")], "slot")
 
 

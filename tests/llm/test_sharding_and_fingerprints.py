@@ -36,6 +36,11 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert shard_documents(documents(spark, []), 10).count() == 0
 
 
+def test_many_shards_are_all_used(spark):
+    docs = spark.range(34_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    assert shard_documents(docs, 17_000).select("shard").distinct().count() > 16_900
+
+
 def test_anchors_do_not_depend_on_what_stands_around(spark):
     passage, before = prose(3, 80), prose(4, 33)
     df = spark.createDataFrame([(passage, before + " " + passage + " " + prose(5, 20))], "a string, b string")
