@@ -11,21 +11,23 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlens.llm.frames import map_rows
 from cohortlens.llm.lexicon import Lexicon, compile_lexicon
+from cohortlens.llm.recent import Recent
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-CACHED_WORDS = 250_000
+CACHED_WORDS = 200_000
 
 # What the vocabulary's rules take for white space. Python's str.split() splits at four control characters more.
 _SPACE = regex.compile(r"[\t-\r \x85\p{Z}]+")
@@ -62,35 +64,32 @@ class Encoder:
         self._names = [names.get(i, "") for i in range(max(names) + 1)]
         added = self._tokenizer.get_added_tokens_decoder()
         self._special = regex.compile("|".join(regex.escape(token.content) for token in added.values())) if added else None
-        self._met: dict[str, bytes] = {}  # ids of words met before
-        self._parts: dict[str, bytes] = {}  # and of their parts
+        self._words = Recent(self._merge_words, CACHED_WORDS)
+        self._parts = Recent(self._merge_parts, CACHED_WORDS)
 
     def merge(self, text: str) -> list[int]:
         """Ids of a text by the vocabulary's own rules, special tokens included."""
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _merge_word(self, word: str) -> bytes:
-        if not word.isascii():
-            # Letters change case one by one, whatever stands around them.
-            word = unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3")
-        out = b""
-        for part in _PARTS.findall(word.lower()):
-            ids = self._parts.get(part)
-            if ids is None:
-                name = "".join([_BYTE_NAMES[byte] for byte in part.encode()])
-                ids = np.asarray([token.id for token in self._tokenizer.model.tokenize(name)], "<u4").tobytes()
-                self._parts[part] = ids
-            out += ids
-        return out
-
-    def _meet(self, words: set[str]) -> None:
-        """Make sure that the ids of all these words are at hand."""
-        for cache in (self._met, self._parts):
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-        for word in words.difference(self._met):
-            ids = self._lexicon.get(word) if self._lexicon else None
-            self._met[word] = self._merge_word(word) if ids is None else np.asarray(ids, "<u4").tobytes()
+    def _merge_parts(self, parts: list[str]) -> list[bytes]:
+        tokenize = self._tokenizer.model.tokenize
+        names = ("".join([_BYTE_NAMES[byte] for byte in part.encode()]) for part in parts)
+        return [array("I", [token.id for token in tokenize(name)]).tobytes() for name in names]
+
+    def _merge_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words: from the lexicon if it has them, else by the vocabulary's rules."""
+        found = self._lexicon.find(words) if self._lexicon else [None] * len(words)
+        split = []
+        for word, ids in zip(words, found):
+            if ids is None and not word.isascii():
+                # Letters change case one by one, whatever stands around them.
+                word = unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3")
+            if ids is not None:
+                split.append([])
+            else:
+                split.append([word.lower()] if word.isascii() and word.isalpha() else _PARTS.findall(word.lower()))
+        met = self._parts.results(set().union(*split))
+        return [b"".join([met[part] for part in parts]) if ids is None else ids for parts, ids in zip(split, found)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts; a null text is empty."""
@@ -99,14 +98,13 @@ class Encoder:
         for text in texts:
             if text and self._special and self._special.search(text):
                 # A special token may stand inside a word or join two, so the text goes through the rules whole.
-                out.append(np.asarray(self.merge(text), "<u4").tobytes())
+                out.append(array("I", self.merge(text)).tobytes())
                 text = None
             else:
                 out.append(None)
             split.append([] if not text else _SPACE.split(text) if _SEPARATORS.search(text) else text.split())
-        self._meet(set().union(*split))
-        met = self._met
-        return [b"".join([met[word] for word in words]) if whole is None else whole for whole, words in zip(out, split)]
+        met = self._words.results(set().union(*split))
+        return [b"".join(map(met.__getitem__, words)) if whole is None else whole for whole, words in zip(out, split)]
 
     def decode(self, ids: bytes) -> str:
         """Text of the ids: the names of their tokens, one space between them."""
@@ -120,10 +118,17 @@ def shared_encoder(vocabulary_json: str, lexicon_block: bytes | None = None) ->
 
 
 def frequent_words(docs: DataFrame, limit: int) -> list[str]:
-    """The words that all texts together use most, at most ``limit`` of them."""
+    """The words that all texts together use most, at most ``limit`` of them.
+
+    A histogram of the counts, on a scale of a few hundred steps, says from
+    which count on there are few enough; only those words leave the cluster.
+    """
     words = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).filter("word != ''")
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "word")
-    return [row.word for row in counts.limit(limit).collect()]
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).withColumn("step", F.floor(F.log2("n") * 16))
+    steps = counts.groupBy("step").agg(F.count(F.lit(1)).alias("words"))
+    above = steps.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("step"))))
+    least = above.filter(F.col("words") <= limit).agg(F.min("step").alias("least"))
+    return [row.word for row in counts.join(F.broadcast(least), F.col("step") >= F.col("least")).select("word").collect()]
 
 
 def build_lexicon(docs: DataFrame, vocabulary_json: str, limit: int = LEXICON_WORDS) -> bytes:

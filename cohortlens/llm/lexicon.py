@@ -78,26 +78,38 @@ class Lexicon:
         with tempfile.TemporaryFile() as file:
             file.write(block)
             file.flush()
-            data = memoryview(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)).cast("i")
-        self._root = data[0]
-        parts, at = [], 8
-        for length in data[1:8]:
-            parts.append(data[at : at + length])
-            at += length
-        self._first, self._finals, self._labels, self._targets, self._skipped, self._ids_from, self._ids = parts
-
-    def get(self, word: str) -> list[int] | None:
-        """Token ids of a word; None if the lexicon lacks it."""
-        state, position = self._root, 0
-        first, labels = self._first, self._labels
-        for byte in word.encode():
-            for edge in range(first[state], first[state + 1]):
-                if labels[edge] == byte:
-                    break
-            else:
-                return None
-            position += self._skipped[edge]
-            state = self._targets[edge]
-        if not self._finals[state]:
-            return None
-        return self._ids[self._ids_from[position] : self._ids_from[position + 1]].tolist()
+            data = np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), np.int32)
+        self._root = int(data[0])
+        first, self._finals, labels, self._targets, self._skipped, self._ids_from, self._ids = np.split(data[8:], np.cumsum(data[1:7]))
+        # Edges lie in the order of their states and labels, so both together are a sorted key.
+        states = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        self._edges = states * 256 + labels
+
+    def find(self, words: list[str]) -> list[bytes | None]:
+        """Token ids of each word, as little-endian 32-bit integers; None for those that the lexicon lacks.
+
+        All words take a step of the automaton together.
+        """
+        raw = [word.encode() for word in words]
+        codes = np.frombuffer(b"".join(raw), np.uint8)
+        lengths = np.fromiter(map(len, raw), np.int64, len(raw))
+        starts = np.cumsum(lengths) - lengths
+        states = np.full(len(raw), self._root, np.int64)
+        positions = np.zeros(len(raw), np.int64)
+        there = np.ones(len(raw), bool)
+        walking, depth = np.flatnonzero(lengths), 0
+        while len(walking) and len(self._edges):
+            wanted = states[walking] * 256 + codes[starts[walking] + depth]
+            edges = np.minimum(np.searchsorted(self._edges, wanted), len(self._edges) - 1)
+            known = self._edges[edges] == wanted
+            there[walking[~known]] = False
+            walking, edges = walking[known], edges[known]
+            positions[walking] += self._skipped[edges]
+            states[walking] = self._targets[edges]
+            depth += 1
+            walking = walking[lengths[walking] > depth]
+        there &= self._finals[states] == 1
+        out: list[bytes | None] = [None] * len(raw)
+        for i in np.flatnonzero(there).tolist():
+            out[i] = self._ids[self._ids_from[positions[i]] : self._ids_from[positions[i] + 1]].tobytes()
+        return out

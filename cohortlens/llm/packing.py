@@ -4,13 +4,14 @@ Documents become pieces of at most ``length`` tokens. How pieces share
 sequences depends only on how many pieces there are of each length, so the
 plan is made on that histogram, which never has more than ``length`` entries:
 
-* A pattern says how many pieces of each length one sequence takes. The
+* A pattern says how many pieces of each length fill one sequence. The
   configuration linear program asks for the fewest patterns, counted with
   multiplicity, that cover the histogram. Multiplicative weights solve it:
-  lengths that lag behind gain weight, and a knapsack dynamic program prices
-  the pattern that is worth most at the current weights.
-* The fractional solution is rounded down, and what remains is filled
-  greedily, best fit first.
+  lengths that lag behind gain weight, and in every round a knapsack dynamic
+  program prices the fillings of each room. Patterns are read off its table,
+  one for each lagging length, among those worth nearly the most.
+* The fractional solution is rounded down, then up where pieces are left. The
+  few that still remain are filled greedily, best fit first.
 
 The plan then goes back to Spark, where every piece finds its sequence from
 its length and its rank among the pieces of that length.
@@ -34,52 +35,85 @@ from cohortlens.session import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = b"\0\0\0\0"
-PRICING_ROUNDS = 200
-WEIGHT_STEP = 8.0
+PRICING_ROUNDS = 10
+WEIGHT_STEP = 0.8
+NEARLY = 0.98  # of the greatest worth: good enough for a pattern
+ATTEMPTS = 6  # patterns for one length in a round
 
 
-def price_pattern(values: np.ndarray) -> Counter:
-    """The pattern of greatest value: an unbounded knapsack over the lengths 1..n with ``values[length]``."""
-    capacity = len(values) - 1
-    best = np.zeros(capacity + 1)
-    chosen = np.zeros(capacity + 1, np.int64)
-    for room in range(1, capacity + 1):
-        worth = best[room - 1 :: -1] + values[1 : room + 1]
-        length = int(worth.argmax())
-        if worth[length] > best[room - 1]:
-            best[room], chosen[room] = worth[length], length + 1
-        else:
-            best[room] = best[room - 1]
-    pattern: Counter = Counter()
-    room = capacity
+def price_rooms(values: np.ndarray) -> np.ndarray:
+    """The greatest worth of pieces that fill each room exactly; ``values`` holds that of a piece of each length."""
+    best = np.full(len(values), -np.inf)
+    best[0] = 0
+    for room in range(1, len(values)):
+        best[room] = (best[room - 1 :: -1] + values[1 : room + 1]).max()
+    return best
+
+
+def read_pattern(length: int, values: np.ndarray, best: np.ndarray, free: np.ndarray, draw: np.random.Generator) -> Counter | None:
+    """A piece of ``length`` and others that fill its sequence and are worth nearly the most; None if they run out."""
+    pattern = Counter({length: 1})
+    room = len(values) - 1 - length
     while room:
-        length = int(chosen[room])
-        if length:
-            pattern[length] += 1
-        room -= length or 1
+        worth = best[room - 1 :: -1] + values[1 : room + 1]
+        good = np.flatnonzero((worth >= best[room] * NEARLY) & (free[1 : room + 1] > 0)) + 1
+        if best[room] <= 0 or not len(good):
+            return None
+        share = np.cumsum(free[good] * good)
+        chosen = int(good[np.searchsorted(share, draw.random() * share[-1])])
+        pattern[chosen] += 1
+        room -= chosen
     return pattern
 
 
 def solve_patterns(counts: np.ndarray, rounds: int = PRICING_ROUNDS) -> list[tuple[Counter, float]]:
-    """Fractional solution of the configuration linear program by multiplicative weights."""
+    """Fractional solution of the configuration linear program by multiplicative weights.
+
+    Each round brings every length's coverage up to the same part of its
+    count, where patterns that fill a sequence exactly can do so.
+    """
     lengths = np.arange(len(counts))
-    share = max(1.0, (counts * lengths).sum() / (len(counts) - 1)) / rounds  # sequences a round
-    there = counts > 0
-    covered = np.zeros(len(counts))
+    draw = np.random.default_rng(0)  # always the same plan for the same histogram
+    free = counts.astype(float)
     uses: dict[tuple, float] = {}
-    for _ in range(rounds):
-        weights = np.zeros(len(counts))
-        # A length's price is its size, more if it lags behind the others.
-        weights[there] = lengths[there] * np.exp(-WEIGHT_STEP * (covered[there] / counts[there] - (covered[there] / counts[there]).min()))
-        pattern = price_pattern(weights)
-        used = min([share, *(counts[length] / n for length, n in pattern.items())])
-        for length, n in pattern.items():
-            covered[length] += n * used
-        key = tuple(sorted(pattern.items()))
-        uses[key] = uses.get(key, 0.0) + used
+    for part in np.arange(1, rounds + 1) / rounds:
+        open_lengths = free > 1e-9
+        if not open_lengths.any():
+            break
+        covered = 1 - free[open_lengths] / counts[open_lengths]
+        # A length's price is its size, less if it is ahead of the others.
+        values = np.full(len(counts), -np.inf)
+        values[open_lengths] = lengths[open_lengths] * np.exp(-WEIGHT_STEP * (covered - covered.min()))
+        best = price_rooms(values)
+        for length in lengths[open_lengths][::-1].tolist():
+            for _ in range(ATTEMPTS):
+                behind = free[length] - (1 - part) * counts[length]
+                if behind <= 1e-9:
+                    break
+                pattern = read_pattern(length, values, best, free, draw)
+                if pattern:
+                    used = min([behind / pattern[length], *(free[size] / n for size, n in pattern.items())])
+                    for size, n in pattern.items():
+                        free[size] -= n * used
+                    key = tuple(sorted(pattern.items()))
+                    uses[key] = uses.get(key, 0.0) + used
     return [(Counter(dict(key)), used) for key, used in uses.items()]
 
 
+def round_patterns(patterns: list[tuple[Counter, float]], left: np.ndarray) -> list[tuple[Counter, int]]:
+    """Whole uses of the patterns, rounded down and then up, largest fraction first; takes their pieces from ``left``."""
+    down = [(pattern, int(used + 1e-9)) for pattern, used in patterns]
+    up = [(pattern, 1) for pattern, _ in sorted(patterns, key=lambda x: -(x[1] % 1))]
+    plan = []
+    for pattern, wanted in down + up:
+        times = int(min([wanted, *(left[size] // n for size, n in pattern.items())]))
+        if times:
+            plan.append((pattern, times))
+            for size, n in pattern.items():
+                left[size] -= n * times
+    return plan
+
+
 def fill_rest(left: np.ndarray) -> list[tuple[Counter, int]]:
     """Greedy patterns for the pieces left over: longest piece first, then an exact fit if there is one, else the best."""
     capacity = len(left) - 1
@@ -123,12 +157,7 @@ def plan_sequences(histogram: dict[int, int], length: int = SEQUENCE_TOKENS) ->
         plan.append((Counter({length: 1}), int(left[length])))
         left[length] = 0
     if left.any():
-        for pattern, used in sorted(solve_patterns(left), key=lambda x: -x[1]):
-            times = int(min([used, *(left[size] // n for size, n in pattern.items())]))
-            if times:
-                plan.append((pattern, times))
-                for size, n in pattern.items():
-                    left[size] -= n * times
+        plan += round_patterns(solve_patterns(left), left)
         plan += fill_rest(left)
     return plan
 

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cohortlens.llm.bpe import build_lexicon, encode_documents, vocabulary
+from cohortlens.llm.bpe import build_lexicon, encode_documents, frequent_words, vocabulary
 from cohortlens.llm.lexicon import Lexicon, compile_lexicon
-from cohortlens.llm.packing import pack_documents, plan_sequences
+from cohortlens.llm.packing import fill_rest, pack_documents, plan_sequences, round_patterns, solve_patterns
 from corpora import documents, odd_texts
 
 if "TOKENIZER_DIR" not in os.environ:
@@ -38,8 +38,15 @@ def test_encoding_equals_library(spark, library):
 def test_lexicon_holds_its_words_only():
     words = {"".join(w): [i, i + 1][: i % 3] for i, w in enumerate(itertools.product("abé", repeat=4))} | {"ab": [7], "": [8]}
     lexicon = Lexicon(compile_lexicon(words))
-    assert all(lexicon.get(word) == ids for word, ids in words.items())
-    assert [lexicon.get(word) for word in ("a", "abab" + "a", "zz")] == [None] * 3
+    assert lexicon.find(list(words)) == [np.asarray(ids, "<u4").tobytes() for ids in words.values()]
+    assert lexicon.find(["a", "abab" + "a", "zz"]) == [None] * 3
+    assert Lexicon(compile_lexicon({})).find(["a", ""]) == [None] * 2
+
+
+def test_frequent_words_are_bounded(spark):
+    texts = [f"often sometimes{i % 4} once{i}" for i in range(40)]
+    assert sorted(frequent_words(documents(spark, texts), 5)) == ["often", *(f"sometimes{i}" for i in range(4))]
+    assert frequent_words(documents(spark, texts), 4) == ["often"]
 
 
 def test_packing_keeps_every_token_once(spark, library):
@@ -58,8 +65,9 @@ def test_packing_keeps_every_token_once(spark, library):
     assert pack_documents(documents(spark, []), vocabulary()).count() == 0
 
 
-def test_plan_is_near_the_lower_bound():
-    lengths = np.clip(np.exp(np.random.default_rng(0).normal(6.3, 1.1, 20_000)), 1, 2048).astype(int)
+@pytest.mark.parametrize("documents_in", [20_000, 250_000])
+def test_plan_is_near_the_lower_bound(documents_in):
+    lengths = np.clip(np.exp(np.random.default_rng(0).normal(6.3, 1.1, documents_in)), 1, 2048).astype(int)
     sizes, counts = np.unique(lengths, return_counts=True)
     plan = plan_sequences(dict(zip(sizes.tolist(), counts.tolist())))
     held = np.zeros(2049, int)
@@ -69,3 +77,11 @@ def test_plan_is_near_the_lower_bound():
             held[size] += n * times
     assert held[sizes].tolist() == counts.tolist()
     assert sum(times for _, times in plan) <= 1.005 * lengths.sum() / 2048
+
+
+def test_program_plans_most_sequences():
+    """What is left for greedy filling is a small part."""
+    lengths = np.exp(np.random.default_rng(1).normal(6.3, 1.1, 250_000)).astype(int)
+    left = np.bincount(lengths[(lengths > 0) & (lengths < 2048)], minlength=2049)
+    solved = sum(times for _, times in round_patterns(solve_patterns(left), left))
+    assert sum(times for _, times in fill_rest(left)) <= 0.1 * solved
