@@ -27,7 +27,7 @@ from cohortlens.llm.recent import Recent
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-CACHED_WORDS = 200_000
+CACHED_WORDS = 120_000
 
 # What the vocabulary's rules take for white space. Python's str.split() splits at four control characters more.
 _SPACE = regex.compile(r"[\t-\r \x85\p{Z}]+")
