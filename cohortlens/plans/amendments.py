@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from cohortlens.constants import ALL_AGENCIES, DEFAULT_SELECTION
 from cohortlens.operators import amendments as am
 from cohortlens.operators import related as rel
+from cohortlens.operators.history import version_history
 from cohortlens.operators.prepare import prepare_records
 from cohortlens.operators.selection import Selection
+from cohortlens.plans.incremental import loaded_table
 from cohortlens.plans.reports import load_prepared
 from cohortlens.plans.tables import current_version, read_table, table_location, write_table
 from cohortlens.session import join_path
@@ -75,6 +77,24 @@ def apply_charge_amendments(spark: SparkSession, source_dir: str, out: str | Non
     return store_current_charges(raw_charges(spark, source_dir), stored, join_path(folder, "charges"))
 
 
+def charge_version_history(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Store every version of each charge with its period of validity; returns that table.
+
+    Two tables lie under ``out``: ``messages``, all corrections received so
+    far, each once, and ``versions``, the history they make. A feed may hold
+    only new messages; a rerun with known ones adds nothing.
+    """
+    tag = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:12]
+    folder = out or table_location(spark, f"charge_history/{tag}")
+    log = join_path(folder, "messages")
+    new, known = load_amendments(spark, source_dir), loaded_table(spark, log)
+    if known is not None:
+        new = new.join(known.select("amendment_id"), "amendment_id", "left_anti")
+    new.write.mode("append").parquet(log)
+    versions = version_history(raw_charges(spark, source_dir), loaded_table(spark, log))
+    return write_table(versions, join_path(folder, "versions"))
+
+
 def current_prepared_of(spark: SparkSession, source_dir: str) -> DataFrame:
     current = current_charges_of(raw_charges(spark, source_dir), amendment_state(spark, source_dir))
     return prepare_records(map_null_tokens(current.drop("last_amended_at")))
