@@ -18,14 +18,15 @@ from cohortlens.plans.reports import load_prepared
 from cohortlens.plans.tables import current_version, read_table, table_location, write_table
 from cohortlens.session import join_path
 from cohortlens.sources import read_amendments, table_path
-from cohortlens.sources.extract import CHARGE_EXTRACT_SCHEMA, map_null_tokens, require_columns
+from cohortlens.sources.extract import conform_types, map_null_tokens, stored_schema
 
 
 def raw_charges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The charge rows exactly as stored (text untouched, declared schema)."""
+    """The charge rows exactly as stored, text untouched; what corrections can change is there even if the extract lacks it."""
     path = table_path(source_dir, "charge_records")
-    require_columns(spark.read.parquet(path).columns)
-    return spark.read.schema(CHARGE_EXTRACT_SCHEMA).parquet(path)
+    charges = conform_types(spark.read.schema(stored_schema(spark, path)).parquet(path))
+    absent = [c for c in am.AMENDED_FIELDS if c not in charges.columns]
+    return charges.withColumns({c: F.lit(None).cast("string") for c in absent}) if absent else charges
 
 
 def load_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,9 +40,8 @@ def amendment_quarantine(spark: SparkSession, source_dir: str, out: str | None =
 
 
 def amendment_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Folded state of the usable messages."""
-    classified = am.classify_amendments(load_amendments(spark, source_dir), raw_charges(spark, source_dir))
-    return am.fold_amendments(am.usable(classified))
+    """Folded state of all corrections, also of those whose charge has not been exported yet."""
+    return am.fold_amendments(load_amendments(spark, source_dir))
 
 
 def current_charges_of(charges: DataFrame, state: DataFrame) -> DataFrame:
@@ -61,10 +61,12 @@ def apply_charge_amendments(spark: SparkSession, source_dir: str, out: str | Non
     """Upsert the corrections into the stored charge table and return it.
 
     Two tables lie under ``out``: ``state``, all corrections so far, folded by
-    row_id, and ``charges``, the current charges. Rerunning with the same
-    messages folds to the same state (max / or are idempotent), so it changes
-    nothing. Output: row_id, Statute, ChargeOffenseDescription,
-    DispositionDate (raw text), last_amended_at, one row per surviving charge row.
+    row_id, and ``charges``, the current charges. A correction may come before
+    its charge: it stays in the state and takes effect once the charge is
+    there. Rerunning with the same messages folds to the same state (max / or
+    are idempotent), so it changes nothing. Output: row_id, Statute,
+    ChargeOffenseDescription, DispositionDate (raw text), last_amended_at, one
+    row per surviving charge row.
     """
     tag = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:12]
     folder = out or table_location(spark, f"charge_amendments/{tag}")

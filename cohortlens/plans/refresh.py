@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.constants import ALL_AGENCIES, DEFAULT_SELECTION
 from cohortlens.operators import demographics as demo
 from cohortlens.operators import officers as off
 from cohortlens.operators import related as rel
 from cohortlens.operators import selectors as sel
+from cohortlens.operators.prepare import prepare_records
 from cohortlens.operators.selection import Selection
 from cohortlens.plans import reports as R
 from cohortlens.plans.tables import table_location, write_table
+from cohortlens.sources import read_charge_extract
 
 
 def prepare_charge_records(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
@@ -70,3 +75,32 @@ def dashboard_default_refresh(
     for name, report in dashboard_reports(stored, Selection(selection, agency)).items():
         counts.append((name, write_table(report, location(name)).count()))
     return spark.createDataFrame(counts, "report string, rows bigint")
+
+
+def reports_from_extract(
+    spark: SparkSession,
+    extract: str,
+    out: str | None = None,
+    selection: str = DEFAULT_SELECTION,
+    agency: str = ALL_AGENCIES,
+) -> DataFrame:
+    """From a CSV extract to the dashboard's main reports, with one stored preparation behind them all.
+
+    ``extract`` is a CSV file, or a folder of them that tasks read side by
+    side; it stays as it is. Names and birth dates are replaced before
+    anything is written, and after that only the stored table is read. Returns
+    the reports as rows of (report, item, value): distinct defendants per
+    related code and per demographic label, charges per officer, and charges
+    per screened defendant.
+    """
+    prepared = prepare_records(read_charge_extract(spark, extract, fmt="csv"))
+    stored = write_table(clustered(prepared), out or table_location(spark, "prepared_from_extract"))
+    chosen = Selection(selection, agency)
+    reports = {
+        "related_charges_report": (rel.related_code_totals(stored, chosen), F.col("Statute"), "Unique_Defendants"),
+        "cohort_demographics": (demo.cohort_demographics(stored, chosen), F.concat_ws("|", "dimension", "label"), "defendants"),
+        "officer_activity_report": (off.officer_activity(stored), F.col("Lead_Officer"), "Total_Charges"),
+        "screened_timelines_uncapped": (R.screened_timelines_uncapped(spark, stored), F.col("Defendant"), "Total_Charges"),
+    }
+    rows = [df.select(F.lit(name).alias("report"), item.alias("item"), F.col(value).cast("bigint").alias("value")) for name, (df, item, value) in reports.items()]
+    return reduce(DataFrame.union, rows)

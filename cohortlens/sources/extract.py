@@ -55,8 +55,20 @@ def map_null_tokens(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataF
     )
 
 
-def _conform_types(df: DataFrame) -> DataFrame:
-    """Cast known columns to the extract schema; text columns stay text; extras pass through."""
+def stored_schema(spark: SparkSession, path: str, required: Iterable[str] = REQUIRED_COLUMNS) -> T.StructType:
+    """How to read a stored extract: declared columns as declared, as far as they are there, others as stored.
+
+    Batch jobs, streams and correction merges all read by it, so they treat
+    absent and extra columns alike.
+    """
+    stored = spark.read.parquet(path).schema
+    require_columns(stored.names, required)
+    declared = [f for f in CHARGE_EXTRACT_SCHEMA if f.name in stored.names]
+    return T.StructType(declared + [f for f in stored if f.name not in CHARGE_EXTRACT_SCHEMA.names])
+
+
+def conform_types(df: DataFrame) -> DataFrame:
+    """Cast known columns to the extract schema; extra ones become text."""
     declared = {f.name: f.dataType for f in CHARGE_EXTRACT_SCHEMA.fields}
     out = []
     for c in df.columns:
@@ -82,6 +94,8 @@ def read_charge_extract(
 
     For CSV the header names the columns and every value is read as text
     (``inferSchema`` off), with doubled-quote escaping and quoted newlines.
+    A quoted newline can stand anywhere, so one task reads a whole file:
+    deliver a large extract as a folder of files, each with the header.
     A CSV without ``row_id`` gets ``monotonically_increasing_id()`` at the
     scan, which follows file order only for a single input split; supply an
     explicit order column for split or multi-file input.
@@ -99,14 +113,8 @@ def read_charge_extract(
             raw = raw.withColumn(ORDER_COLUMN, F.monotonically_increasing_id())
             raw = raw.select([ORDER_COLUMN] + [c for c in raw.columns if c != ORDER_COLUMN])
     elif fmt == "parquet":
-        file_schema = spark.read.parquet(path).schema
-        present = set(file_schema.fieldNames())
-        # The scan uses the declared schema for the declared columns it has,
-        # never the inferred one; extra columns keep their file schema.
-        fields = [f for f in CHARGE_EXTRACT_SCHEMA.fields if f.name in present]
-        fields += [f for f in file_schema.fields if f.name not in {x.name for x in CHARGE_EXTRACT_SCHEMA.fields}]
-        raw = spark.read.schema(T.StructType(fields)).parquet(path)
+        raw = spark.read.schema(stored_schema(spark, path, required)).parquet(path)
     else:
         raise ValueError(f"unsupported format: {fmt}")
     require_columns(raw.columns, required)
-    return map_null_tokens(_conform_types(raw), tokens)
+    return map_null_tokens(conform_types(raw), tokens)

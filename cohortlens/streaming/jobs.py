@@ -23,7 +23,7 @@ from cohortlens.operators.officers import FAMILY_COUNT
 from cohortlens.operators.prepare import prepare_records
 from cohortlens.operators.selection import Selection
 from cohortlens.plans.amendments import raw_charges, store_current_charges
-from cohortlens.sources.extract import CHARGE_EXTRACT_SCHEMA, map_null_tokens, require_columns
+from cohortlens.sources.extract import conform_types, map_null_tokens, stored_schema
 from cohortlens.sources.tables import AMENDMENT_SCHEMA
 from cohortlens.session import join_path
 from cohortlens.streaming import storage
@@ -35,11 +35,10 @@ AMENDMENT_FILES = "charge_amendments*.parquet"
 def charge_stream(spark: SparkSession, source_dir: str, pattern: str = CHARGE_FILES, files_per_batch: int | None = None) -> DataFrame:
     """Prepared charge rows as a stream (preparation is a stateless projection)."""
     path = join_path(source_dir, pattern)
-    require_columns(spark.read.parquet(path).columns)
-    reader = spark.readStream.schema(CHARGE_EXTRACT_SCHEMA)
+    reader = spark.readStream.schema(stored_schema(spark, path))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return prepare_records(map_null_tokens(reader.parquet(path)))
+    return prepare_records(map_null_tokens(conform_types(reader.parquet(path))))
 
 
 def _run(writer, trigger: dict | None):
