@@ -28,6 +28,11 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _stripped(text: Column) -> Column:
+    """The text without the white space around it, line breaks and tabs included."""
+    return F.btrim(text, F.lit(" \t\n\v\f\r"))
+
+
 def _anchors(text: Column, build: Callable[[Column, Column], Column]) -> Column:
     """Apply ``build(place, hash)`` to every anchor; a text in which no run is chosen has one at 0, the hash of all its words."""
 
@@ -48,7 +53,7 @@ def _anchors(text: Column, build: Callable[[Column, Column], Column]) -> Column:
         whole = F.array(build(F.lit(0), _run_hash(words, F.lit(0), SHORT_TEXT_WORDS)))
         return bind(runs, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
-    words = F.transform(F.split(F.trim(F.lower(text)), r"\s+"), lambda word: F.hash(word))
+    words = F.transform(F.split(_stripped(F.lower(text)), r"\s+"), lambda word: F.hash(word))
     return bind(words, of_words)
 
 
@@ -62,12 +67,12 @@ def positional_anchors(text: Column) -> Column:
     def build(place: Column, anchor: Column) -> Column:
         return F.struct(place.alias("word"), anchor.alias("anchor"))
 
-    return F.when(F.trim(text) != "", _anchors(text, build)).otherwise(F.array().cast("array<struct<word:int,anchor:int>>"))
+    return F.when(_stripped(text) != "", _anchors(text, build)).otherwise(F.array().cast("array<struct<word:int,anchor:int>>"))
 
 
 def anchor_set(text: Column) -> Column:
     """The distinct anchor hashes of a text, sorted; none for a null, empty or blank text."""
-    return F.when(F.trim(text) != "", F.array_sort(F.array_distinct(_anchors(text, lambda place, anchor: anchor)))).otherwise(F.array().cast("array<int>"))
+    return F.when(_stripped(text) != "", F.array_sort(F.array_distinct(_anchors(text, lambda place, anchor: anchor)))).otherwise(F.array().cast("array<int>"))
 
 
 def fingerprint(anchors: Column) -> Column:

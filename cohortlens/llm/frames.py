@@ -18,6 +18,14 @@ from pyspark.sql.types import StructType
 ROWS_AT_ONCE = 256
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_rows(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """Apply ``work`` to all rows of ``df``, in batches of at most ``ROWS_AT_ONCE`` rows.
 

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import Forest, map_rows, map_tiles, tiled
+from cohortlens.llm.frames import Forest, free_name, map_rows, map_tiles, tiled
 from cohortlens.operators.graph import link_components, sized_components
 from cohortlens.session import checkpoint_root, join_path
 
@@ -222,13 +222,14 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     their group has one. Rows without words are linked with nothing and stay.
     """
     path = join_path(checkpoint_root(docs.sparkSession), f"rows-{uuid.uuid4().hex}")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    row = free_name(docs, "row_no")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    ids = rows.select("_row", F.col("doc_id").cast("long").alias("id"))
-    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row"))
-    kept = groups.join(ids, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    ids = rows.select(F.col(row).alias("row"), F.col("doc_id").cast("long").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -129,7 +129,8 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
 
     A vector that is null, empty, all zero or holds a null or a number that
     is not finite is linked with nothing, nor is one without a label. Vectors
-    of different sizes are never linked.
+    of different sizes are never linked. A ``vec_id`` names one vector: different
+    vectors under one id count as one, each row with the links of all.
     """
     checkpoint_root(embeddings.sparkSession)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), "label")

@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.frames import free_name
 from cohortlens.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -259,9 +260,10 @@ def sanitise(docs: DataFrame) -> DataFrame:
     Equal texts have equal spans, so texts find theirs by hash.
     """
     found = detect(docs).filter(F.size("spans") > 0)
-    spans = found.groupBy("text_hash").agg(F.first("spans").alias("spans")).toDF("_hash", "_spans")
-    cleaned = docs.join(spans, F.xxhash64("text") == F.col("_hash"), "left")
-    return cleaned.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("_spans")))).select(*docs.columns)
+    key, spans = free_name(docs, "text_hash"), free_name(docs, "spans")
+    by_text = found.groupBy(F.col("text_hash").alias(key)).agg(F.first("spans").alias(spans))
+    cleaned = docs.join(by_text, F.xxhash64("text") == F.col(key), "left")
+    return cleaned.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col(spans)))).select(*docs.columns)
 
 
 def personal_data_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -71,3 +71,10 @@ def test_large_group_in_tiles(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_columns_named_like_inner_ones_stay(spark):
+    docs = documents(spark, [prose(1, 30), prose(1, 30), prose(2, 30)]).selectExpr("*", "concat('x', doc_id) row_no", "doc_id * 2 _row", "key component_id")
+    kept = drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.filter("doc_id != 1").collect()))

@@ -32,3 +32,9 @@ def test_lattice_points_are_nearest():
     found = nearest_point(points)
     assert ((found * 2) % 1 == 0).all() and (found.sum(axis=1) % 2 == 0).all()
     assert (np.linalg.norm(points - found, axis=1) <= 1 + 1e-9).all()  # no point is further from the lattice
+
+
+def test_two_vectors_under_one_id_count_as_one(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.01]), (3, [0.01, 1.0])]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "0 label")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 2, 1), (1, 2, 1), (2, 1, 1), (3, 1, 1)]

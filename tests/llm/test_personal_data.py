@@ -76,3 +76,10 @@ def test_disclosing_words_go_wherever_they_stand(spark):
 
 def test_empty_table(spark):
     assert sanitise(documents(spark, [])).count() == 0
+
+
+def test_columns_named_like_inner_ones_stay(spark):
+    docs = documents(spark, ["write to ann@example.org", "nothing"]).selectExpr("*", "'a' text_hash", "'b' spans", "'c' _hash", "'d' _spans")
+    clean = sanitise(docs)
+    assert clean.columns == docs.columns
+    assert {(r.text_hash, r.spans, r._hash, r._spans) for r in clean.collect()} == {("a", "b", "c", "d")}

@@ -66,3 +66,10 @@ def test_next_text_goes_round(spark):
     rows = with_next_text(documents(spark, ["a", None, "c", "d"], first_id=5)).collect()
     assert {r.doc_id: r.next_text for r in rows} == {8: "c", 7: "", 6: "a", 5: "d"}
     assert with_next_text(documents(spark, [])).count() == 0
+
+
+def test_white_space_around_a_text_is_no_word(spark):
+    texts = ["foo bar", "\nfoo bar\t", "\t\n \r", " "]
+    rows = documents(spark, texts).select(anchor_set(F.col("text")).alias("anchors")).collect()
+    assert rows[0] == rows[1] and len(rows[0].anchors) == 1
+    assert rows[2].anchors == rows[3].anchors == []
