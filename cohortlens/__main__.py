@@ -14,9 +14,10 @@ import argparse
 import inspect
 
 from cohortlens.plans import amendments, batch, incremental, quality, refresh, reports, studies
+from cohortlens.streaming import corrected
 from cohortlens.streaming import jobs as streaming
 
-MODULES = (reports, quality, batch, studies, amendments, incremental, refresh, streaming)
+MODULES = (reports, quality, batch, studies, amendments, incremental, refresh, streaming, corrected)
 HELPERS = {"charge_stream", "load_raw", "load_prepared", "insight_inputs", "raw_charges", "load_amendments", "amendment_state", "loaded_table"}
 
 
