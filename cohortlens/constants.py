@@ -3,6 +3,8 @@
 They are the defaults of operator parameters; callers can pass their own.
 """
 
+import re
+
 # Text tokens that mean "no value" in a raw extract (the missing-value
 # tokens a pandas CSV reader recognises by default).
 NULL_TOKENS = (
@@ -13,10 +15,10 @@ NULL_TOKENS = (
 
 # The statute family under study and its selector labels.
 FAMILY_CODE = "790.07"
-FAMILY_REGEX = r"^790\.07(\(|$)"
-FAMILY_SELECTION = "All 790.07"
-DEFAULT_SELECTION = "790.07(2)"
-PINNED_SELECTIONS = ("All 790.07", "790.07(1)", "790.07(2)")
+FAMILY_REGEX = rf"^{re.escape(FAMILY_CODE)}(\(|$)"
+FAMILY_SELECTION = f"All {FAMILY_CODE}"
+DEFAULT_SELECTION = f"{FAMILY_CODE}(2)"
+PINNED_SELECTIONS = (FAMILY_SELECTION, f"{FAMILY_CODE}(1)", DEFAULT_SELECTION)
 CHAPTER_PREFIX = "790"
 ALL_AGENCIES = "All Agencies"
 

@@ -15,6 +15,7 @@ from cohortlens.constants import (
     ALL_AGENCIES,
     DEFAULT_SELECTION,
     EXCLUDE_KEYWORDS,
+    FAMILY_CODE,
     FAMILY_REGEX,
     FAMILY_SELECTION,
     GENDER_LABELS,
@@ -213,9 +214,9 @@ SELECT row_id, Defendant_ID, Statute
 FROM scoped WHERE Defendant_ID IN (SELECT Defendant_ID FROM prim) AND NOT {_primary(DEFAULT_SELECTION)}"""
 OFFICER_ACTIVITY_REPORT_SQL = cohort_ctes() + "\nSELECT * FROM officers"
 TOP_OFFICERS_SQL = cohort_ctes() + "\nSELECT * FROM top_officers"
-TOP_OFFICER_INSIGHT_SQL = cohort_ctes() + """
+TOP_OFFICER_INSIGHT_SQL = cohort_ctes() + f"""
 SELECT Lead_Officer, Total_Charges, "790_07_Charges",
-  Lead_Officer || ' with ' || Total_Charges || ' total charges (' || "790_07_Charges" || ' are 790.07 charges)' AS message
+  Lead_Officer || ' with ' || Total_Charges || ' total charges (' || "790_07_Charges" || ' are {FAMILY_CODE} charges)' AS message
 FROM top_officers WHERE position = 1"""
 FAMILY_OFFICER_CHARGE_ROWS_SQL = f"""
 WITH prepared AS ({PREPARED_CHARGES_SQL})

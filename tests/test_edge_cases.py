@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.constants import DEFAULT_SELECTION, FAMILY_CODE
 from cohortlens.functions.numbers import percent
 from cohortlens.operators import insights as ins
 from cohortlens.operators import related as rel
@@ -43,7 +44,7 @@ def test_missing_required_column_fails(spark, tmp_path):
 
 
 def test_only_required_columns_get_defaults(spark):
-    p = prep(spark, [(1, "Ann", "1/2/1990", "790.07")], BASE).first()
+    p = prep(spark, [(1, "Ann", "1/2/1990", FAMILY_CODE)], BASE).first()
     assert p.Statute_Description == "No Description Available"
     assert p.ChargeOffenseDescription == "No Charge Description Available"
     assert (p.Lead_Agency, p.Lead_Officer) == ("Unknown Agency", "Unknown Officer")
@@ -62,18 +63,18 @@ def test_dates_strip_agency_and_age_bands(spark):
     schema = BASE + ", OffenseDate string, Lead_Agency string, Age_At_Offense string"
     dates = ["2024-01-02", "1/2/2024", "2024-02-30", "bad", "01/02/2024 9:05", None, "x", "y"]
     ages = ["-1", "0", "18", "24.9", "25", "55", "100", None]
-    rows = [(i, "A", "B", "\t790.07 ", dates[i], "   ", ages[i]) for i in range(8)]
+    rows = [(i, "A", "B", f"\t{FAMILY_CODE} ", dates[i], "   ", ages[i]) for i in range(8)]
     out = sorted(prep(spark, rows, schema).collect(), key=lambda r: r.row_id)
     assert [str(r.OffenseDate) if r.OffenseDate else None for r in out[:5]] == [
         "2024-01-02 00:00:00", "2024-01-02 00:00:00", None, None, "2024-01-02 09:05:00"]
-    assert out[0].Statute == "790.07" and out[0].Lead_Agency == ""
+    assert out[0].Statute == FAMILY_CODE and out[0].Lead_Agency == ""
     assert [r.Age_Group for r in out] == ["Unknown", "Under 18", "18-25", "18-25", "26-35", "56+", "Unknown", "Unknown"]
     bad_age = prep(spark, [(9, "A", "B", "1", None, None, "abc")], schema).first()
     assert bad_age.Age_Group == "Unknown" and bad_age.Age_At_Offense is None
 
 
 def test_family_and_topic_patterns(spark):
-    codes = ["790.07", "790.07(2)", "790.071", "790.07 (2)", "893-13", "893.135", "7901.5", None]
+    codes = [FAMILY_CODE, DEFAULT_SELECTION, f"{FAMILY_CODE}1", f"{FAMILY_CODE} (2)", "893-13", "893.135", "7901.5", None]
     rows = [(i, "A", "B", c) for i, c in enumerate(codes)]
     out = sorted(prep(spark, rows, BASE).collect(), key=lambda r: r.row_id)
     assert [r.Is_790_07_Any for r in out] == [True, True, False, False, False, False, False, False]
@@ -96,7 +97,7 @@ def test_description_rewrites_and_cut(spark):
 def test_keyword_after_cut_qualifies_but_is_unmarked(spark):
     schema = BASE + ", ChargeOffenseDescription string, OffenseDate string"
     text = "A" * 55 + " THC"
-    df = prep(spark, [(1, "P", "D", "790.07", "GUN", "2024-01-01"), (2, "P", "D", "999.1", text, "2024-01-02")], schema)
+    df = prep(spark, [(1, "P", "D", FAMILY_CODE, "GUN", "2024-01-01"), (2, "P", "D", "999.1", text, "2024-01-02")], schema)
     screen = scr.defendant_screen(df)
     assert scr.qualifying_defendants(screen).count() == 1
     label = {r.row_id: r.label for r in tl.event_labels(df).collect()}[2]
@@ -105,28 +106,28 @@ def test_keyword_after_cut_qualifies_but_is_unmarked(spark):
 
 def test_agency_scope_limits_cohort_and_secondary(spark):
     schema = BASE + ", Lead_Agency string"
-    df = prep(spark, [(1, "P", "D", "790.07(2)", "X"), (2, "P", "D", "843.02", "Y")], schema)
-    s = Selection("790.07(2)", "X")
+    df = prep(spark, [(1, "P", "D", DEFAULT_SELECTION, "X"), (2, "P", "D", "843.02", "Y")], schema)
+    s = Selection(DEFAULT_SELECTION, "X")
     assert cohort_size(df, s).first().total_defendants == 1
     assert rel.related_charges(df, s).count() == 0
 
 
 def test_null_codes_in_counts_and_first_codes(spark):
     schema = BASE + ", Lead_Officer string, OffenseDate string"
-    rows = [(1, "P", "D", "790.07", "O", "2024-01-01"), (2, "P", "D", None, "O", "2024-01-02"), (3, "P", "D", "893.13", "O", "2024-01-03")]
+    rows = [(1, "P", "D", FAMILY_CODE, "O", "2024-01-01"), (2, "P", "D", None, "O", "2024-01-02"), (3, "P", "D", "893.13", "O", "2024-01-03")]
     df = prep(spark, rows, schema)
     from cohortlens.operators.officers import officer_activity
 
     assert officer_activity(df).first().Total_Charges == 2
     assert tl.charge_totals(df).first().Total_Charges == 3
-    assert tl.first_codes(df).first().Charges == "790.07, 893.13"
+    assert tl.first_codes(df).first().Charges == f"{FAMILY_CODE}, 893.13"
 
 
 def test_screen_keywords_span_rows(spark):
     schema = BASE + ", ChargeOffenseDescription string"
     rows = [
-        (1, "H", "D", "790.07", "GUN"), (2, "H", "D", "1.1", "HEALTHCARE FRAUD"),
-        (3, "C", "D", "790.07", "GUN"), (4, "C", "D", "1.2", "CANNABIS"), (5, "C", "D", "1.3", "TRAFFIC STOP"),
+        (1, "H", "D", FAMILY_CODE, "GUN"), (2, "H", "D", "1.1", "HEALTHCARE FRAUD"),
+        (3, "C", "D", FAMILY_CODE, "GUN"), (4, "C", "D", "1.2", "CANNABIS"), (5, "C", "D", "1.3", "TRAFFIC STOP"),
     ]
     q = scr.qualifying_defendants(scr.defendant_screen(prep(spark, rows, schema)))
     ids = {r.row_id: r.Defendant_ID for r in prep(spark, rows, schema).collect()}
@@ -145,14 +146,14 @@ def test_fifty_first_qualifiers_cut_the_last(spark):
     schema = BASE + ", ChargeOffenseDescription string"
     rows = []
     for i in range(51):
-        rows += [(2 * i, f"P{i}", "D", "790.07", "GUN"), (2 * i + 1, f"P{i}", "D", "893.13", "X")]
+        rows += [(2 * i, f"P{i}", "D", FAMILY_CODE, "GUN"), (2 * i + 1, f"P{i}", "D", "893.13", "X")]
     df = prep(spark, rows, schema)
     listed = scr.first_qualifying_defendants(scr.defendant_screen(df)).collect()
     assert len(listed) == 50 and max(r.first_family_row_id for r in listed) == 98
 
 
 def test_topic_overlap_can_pass_100(spark):
-    rows = [(1, "P", "D", "790.07(2)"), (2, "P", "D", "893.13(1)"), (3, "P", "D", "893.13(2)")]
+    rows = [(1, "P", "D", DEFAULT_SELECTION), (2, "P", "D", "893.13(1)"), (3, "P", "D", "893.13(2)")]
     df = prep(spark, rows, BASE)
     s = Selection()
     related = rel.related_charges(df, s).withColumn("selection", F.lit(s.statute))

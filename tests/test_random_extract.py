@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from cohortlens.constants import DEFAULT_SELECTION, FAMILY_CODE
 from cohortlens.plans import reference_sql as S
 from cohortlens.plans import reports as R
 from frames import assert_same_rows
@@ -14,7 +15,7 @@ BLANKS = ["", " ", "\t", " ", "　", "  "]
 POOLS = {
     "Defendant": ["DOE, JANE", "doe, jane", "ROE, RICK", None, "N/A", "NULL", "Ündé, Zoë", "  DOE, JANE "],
     "DOB": ["01/02/1980", "1980-01-02", None, "N/A", "01/01/1900", "13/45/1999"],
-    "Statute": ["790.07(2)", " 790.07(2) ", "790.07", "790.071", "790.07 (2)", "893.13(6)(b)", "893-13", None, "", "\t", "NaN"],
+    "Statute": [DEFAULT_SELECTION, f" {FAMILY_CODE}(2) ", FAMILY_CODE, f"{FAMILY_CODE}1", f"{FAMILY_CODE} (2)", "893.13(6)(b)", "893-13", None, "", "\t", "NaN"],
     "Statute_Description": ["Weapons; use", None, "Drug control; cannabis", "N/A", "HEALTHCARE fraud"],
     "ChargeOffenseDescription": ["POSS. CANNABIS W/ INTENT", " poss thc oil", None, "TRAFFIC STOP", "A" * 60 + " THC", "W/O LICENSE & ID", "nan"],
     "Lead_Agency": ["SHERIFF ", "Sheriff", "STRAßE PD", None, "NULL", "   "],
