@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import descriptions as desc
+from cohortlens.operators import monitoring
 from cohortlens.operators import quality as q
 from cohortlens.operators.prepare import pseudonymize
 from cohortlens.plans.reports import load_prepared, load_raw
@@ -87,3 +88,13 @@ def defendant_identity_resolution(spark: SparkSession, source_dir: str) -> DataF
 
 def disposition_time_by_statute(spark: SparkSession, source_dir: str) -> DataFrame:
     return q.disposition_times(load_prepared(spark, source_dir))
+
+
+def family_charge_nowcast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Family charges per offence month, with an estimate of those still to be exported."""
+    return monitoring.family_nowcast(load_raw(spark, source_dir))
+
+
+def extract_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export month and column, how far the coding has moved from earlier months."""
+    return monitoring.extract_drift(load_raw(spark, source_dir))
