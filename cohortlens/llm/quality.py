@@ -26,7 +26,6 @@ from cohortlens.session import checkpoint_root
 SAMPLE_ROWS = 12_000
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1024
-BLOCKS_PER_TEXT = 8
 HELD_OUT_PARTS = 5
 THRESHOLD = 0.3
 
@@ -46,20 +45,12 @@ def _blocks(text: bytes) -> list[bytes]:
     return [text[i : i + BLOCK_BYTES] for i in range(0, len(text), BLOCK_BYTES)]
 
 
-def training_blocks(text: bytes) -> list[bytes]:
-    """The blocks of a text that dictionaries learn from: all, or eight spread evenly from the first to the last."""
-    blocks = _blocks(text)
-    if len(blocks) <= BLOCKS_PER_TEXT:
-        return blocks
-    return [blocks[i * (len(blocks) - 1) // (BLOCKS_PER_TEXT - 1)] for i in range(BLOCKS_PER_TEXT)]
-
-
 def build_dictionary(blocks: list[bytes]) -> bytes:
     """Train a dictionary; with too few blocks for that, their own content serves as one."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(blocks)[:DICTIONARY_BYTES]
+        return b"".join(dict.fromkeys(blocks))
 
 
 @lru_cache(maxsize=4)
@@ -96,8 +87,8 @@ def _featured(docs: DataFrame, columns: str, bad: bytes, good: bytes) -> DataFra
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learn from at most ``sample_rows`` labelled texts: half make the dictionaries, half the calibration.
 
-    Dictionaries learn from at most eight blocks of 1 KB of a text, so that
-    long texts do not fill them; calibration and scores read whole texts.
+    Dictionaries, calibration and scores all read whole texts. The driver
+    trains the dictionaries, so it holds half of the sample.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad). Without texts
     of both kinds, every text scores the share of good ones (0.5 if none).
@@ -106,13 +97,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     sample = training_sample(docs, labels, "quality", sample_rows)
     half = F.pmod(F.xxhash64("text"), F.lit(2))  # copies of a text stay on one side
 
-    def some_blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def all_blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-            rows += [(label, block) for block in training_blocks(text.encode())]
+            rows += [(label, block) for block in _blocks(text.encode())]
         return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["label", "block"])
 
-    seen = map_rows(sample.filter(half == 0).dropDuplicates(["text"]), some_blocks, "label int, block binary").collect()
+    seen = map_rows(sample.filter(half == 0).dropDuplicates(["text"]), all_blocks, "label int, block binary").collect()
     blocks = {label: sorted(bytes(row.block) for row in seen if row.label == label) for label in (0, 1)}
     for own in blocks.values():
         random.Random(0).shuffle(own)

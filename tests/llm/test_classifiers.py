@@ -1,5 +1,7 @@
 """Classifiers on texts that were not in training. The insults and notes are made up for the test."""
 
+import math
+
 import pytest
 
 from cohortlens.llm import quality, toxicity
@@ -32,11 +34,29 @@ def test_quality_on_held_out_texts(spark, corpus):
     assert quality.drop_poor(odd, model).columns == odd.columns
 
 
-def test_dictionaries_learn_from_whole_texts():
-    for n in (1, 8, 9, 15, 16, 100):
-        blocks = [int(block[:4]) for block in quality.training_blocks(b"".join(b"%04d" % i * 256 for i in range(n)))]
-        assert len(blocks) == min(n, 8) and (blocks[0], blocks[-1]) == (0, n - 1)
-        assert max([b - a for a, b in zip(blocks, blocks[1:])], default=0) <= n // 7 + 1
+def test_dictionaries_learn_from_whole_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "build_dictionary", lambda blocks: seen.append(b"".join(sorted(blocks))) or b"")
+    texts = ["".join(f"{i:02d}{j:04d}" + "x" * (quality.BLOCK_BYTES - 6) for j in range(40)) + "end" for i in range(8)]
+    quality.fit_quality(documents(spark, texts), spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, quality int"))
+    learnt = [text for text in texts if any(text[:6].encode() in blocks for blocks in seen)]
+    assert learnt and len(seen) == 2
+    assert sum(map(len, seen)) == sum(map(len, learnt))
+
+
+def test_few_blocks_serve_as_their_own_dictionary():
+    assert quality.build_dictionary([b"a" * 900, b"b" * 900, b"a" * 900]) == b"a" * 900 + b"b" * 900
+
+
+def test_scores_follow_from_the_model(spark, corpus):
+    docs, labels = corpus
+    model = quality.fit_on_known(docs, labels)
+    texts = {r.doc_id: r.text for r in docs.limit(20).collect()}
+    for r in quality.score_quality(docs.limit(20), model).collect():
+        features = quality.compression_features(texts[r.doc_id], model.bad, model.good)
+        scaled = [(f - c) / s for f, c, s in zip(features, model.centre, model.spread)]
+        total = model.weights[0] + sum(w * x for w, x in zip(model.weights[1:], scaled))
+        assert r.score == pytest.approx(1 / (1 + math.exp(-total)))
 
 
 def test_toxicity_on_held_out_texts(spark, corpus):
