@@ -19,7 +19,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     labels are few by construction, so they are broadcast to the texts.
     """
     usable = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
-    drawn = usable.filter("doc_id is not null and label in (0, 1)").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    usable = usable.filter("doc_id is not null and label in (0, 1)").dropDuplicates(["doc_id"])
+    # Hashes are even, so the smallest lie below this share of their range; only these are sorted.
+    share = min(1.0, (2 * rows + 1000) / max(1, usable.count()))
+    low = usable.filter(F.xxhash64("doc_id") <= F.lit(min(2**63 - 1, int(share * 2**64) - 2**63)))
+    drawn = low.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.filter("text is not null").join(F.broadcast(drawn), "doc_id").checkpoint()
 

@@ -29,6 +29,7 @@ GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
 BROADCAST_WORDS = 500_000
 PARTS = 16
+ENTITIES_AT_ONCE = 1000
 
 # Group 1 is what lies before a match, group 2 the match. \G ties each search to the end of the last match, and
 # possessive quantifiers keep long runs from being tried again and again. An e-mail address can only start where
@@ -173,16 +174,21 @@ def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     # Copies of a text count for shares, but are no evidence of their own.
     texts = found.filter(F.size("entities") > 0).groupBy("text_hash")
     texts = texts.agg(F.count(F.lit(1)).alias("copies"), F.first("n_chars").alias("n_chars"), F.first("entities").alias("entities"), F.first("words").alias("words"))
-    held = texts.select("text_hash", "copies", "n_chars", F.explode("entities").alias("entity"))
-    recurring = held.groupBy("entity").agg(F.sum("copies").alias("of_entity"), F.sum(F.col("copies") * F.col("n_chars")).alias("chars"), F.count(F.lit(1)).alias("texts"))
-    recurring = recurring.filter("texts > 1").drop("texts").checkpoint()
+    held = texts.select("text_hash", "copies", "n_chars", F.size("entities").alias("n"), F.explode("entities").alias("entity"))
+    same_texts = [F.bit_xor("text_hash").alias("held_by"), F.bit_xor(F.xxhash64("text_hash")).alias("also")]
+    recurring = held.groupBy("entity").agg(F.sum("copies").alias("of_entity"), F.sum(F.col("copies") * F.col("n_chars")).alias("chars"), F.count(F.lit(1)).alias("texts"), *same_texts)
+    # Entities that stand in exactly the same texts, as in a log that is there twice, are told alike by every word: one is judged for all.
+    recurring = recurring.filter("texts > 1").groupBy("held_by", "also", "texts", "of_entity", "chars").agg(F.min("entity").alias("entity"), F.count(F.lit(1)).alias("alike")).checkpoint()
     entity = F.struct("entity", "of_entity", "chars")
-    held = held.select("text_hash", "entity").join(recurring, "entity").groupBy("text_hash").agg(F.collect_list(entity).alias("held"))
-    pairs = texts.join(held, "text_hash").select("copies", "words", F.explode("held").alias("e")).select("copies", "e.*", F.explode("words").alias("word"))
+    # A text full of entities meets its words in several tasks.
+    parts = F.ceil(F.col("n") / F.lit(ENTITIES_AT_ONCE)).cast("int")
+    held = held.select("text_hash", "entity", F.pmod("entity", parts).cast("int").alias("part")).join(recurring, "entity").groupBy("text_hash", "part").agg(F.collect_list(entity).alias("held"))
+    dealt = texts.withColumn("n", F.size("entities")).select("text_hash", "copies", "words", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    pairs = dealt.join(held, ["text_hash", "part"]).select("copies", "words", F.explode("held").alias("e")).select("copies", "e.*", F.explode("words").alias("word"))
     pairs = pairs.groupBy("entity", "of_entity", "chars", "word").agg(F.sum("copies").alias("both"), F.count(F.lit(1)).alias("texts")).filter("texts > 1")
 
     # Long texts hold more words, so a word meets an entity by chance as often as the entity's texts are long.
-    tried = float(corpus.count()) * recurring.count()
+    tried = float(corpus.count()) * (recurring.agg(F.sum("alike")).first()[0] or 0)
     share = F.least(F.greatest(F.col("of_entity") / F.lit(float(total)), F.col("chars") / F.lit(float(chars or 1))), F.lit(1 - 1e-9))
     met = F.col("both") / F.col("of_word")
     apart = F.when(met < 1, (F.col("of_word") - F.col("both")) * F.log2((1 - met) / (1 - share))).otherwise(0.0)

@@ -1,10 +1,13 @@
 """Personal data against plain patterns, and the terms that disclose it. All persons and numbers are made up."""
 
+import math
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm.personal_data import KINDS, detect, sanitise, spans_text
+from cohortlens.llm import personal_data
+from cohortlens.llm.personal_data import GENERALISE_AT, KINDS, detect, disclosing_words, find_personal_data, sanitise, spans_text
 from corpora import documents, odd_texts, prose
 
 PATTERNS = {
@@ -83,3 +86,56 @@ def test_columns_named_like_inner_ones_stay(spark):
     clean = sanitise(docs)
     assert clean.columns == docs.columns
     assert {(r.text_hash, r.spans, r._hash, r._spans) for r in clean.collect()} == {("a", "b", "c", "d")}
+
+
+def told_by_words(texts):
+    """Disclosing words by a plain loop over entities and words, for texts with e-mail addresses only."""
+    words = [set(re.findall("[a-z]+", text.lower())) for text in texts]
+    held, spelt = [], {}
+    for text in texts:
+        found = {m[0].lower() for m in re.finditer(PATTERNS["email"], text)}
+        held.append({(i, part) for address in found for i, part in enumerate((address, address.split("@")[0], address.split("@")[1]))})
+        for address in found:
+            for word in set(re.findall("[a-z]{2,}", address.split("@")[0])):
+                spelt[address, word] = spelt.get((address, word), 0) + 1
+    of_word = {w: sum(w in ws for ws in words) for w in set().union(*words)}
+    texts_of = {e: {i for i, es in enumerate(held) if e in es and texts.index(texts[i]) == i} for e in set().union(*held)}
+    recurring = {e for e, own in texts_of.items() if len(own) > 1}
+    tried = sum(n > 1 for n in of_word.values()) * len(recurring)
+    out = {}
+
+    def note(word, sure, of_entity, both, of_word):
+        content = math.log2(len(texts) / of_entity)
+        if content > 0:
+            out[word] = max(out.get(word, 0), sure * (content + math.log2(both / of_word)) / content)
+
+    for e in recurring:
+        of_entity = sum(e in es for es in held)
+        share = min(max(of_entity / len(texts), sum(len(t) for t, es in zip(texts, held) if e in es) / sum(map(len, texts))), 1 - 1e-9)
+        for w, n in of_word.items():
+            both, different = sum(w in ws and e in es for ws, es in zip(words, held)), sum(w in words[i] for i in texts_of[e])
+            if n > 1 and different > 1:
+                met = both / n
+                apart = (n - both) * math.log2((1 - met) / (1 - share)) if met < 1 else 0
+                evidence = (both * math.log2(met / share) + apart) * different / both if met > share else 0
+                note(w, 1 - min(1, tried * 2**-evidence), of_entity, both, n)
+    for (_, w), both in spelt.items():
+        note(w, 1, both, both, of_word[w] if of_word.get(w, 0) > 1 else 1)
+    return {w: told for w, told in out.items() if told >= GENERALISE_AT}
+
+
+@pytest.mark.parametrize("at_once", [1000, 7])
+def test_disclosing_words_match_a_plain_loop(spark, monkeypatch, at_once):
+    # Logs that hold many addresses, two of them nearly alike, beside letters; all addresses are made up.
+    monkeypatch.setattr(personal_data, "ENTITIES_AT_ONCE", at_once)
+    log = " ".join(f"u{i}@host{i % 9}.example" for i in range(60))
+    texts = [f"{log} gateway {prose(1, 30)}", f"{log} gateway {prose(2, 30)}", f"{log[:400]} relay {prose(3, 30)}"]
+    texts += [f"{prose(i, 20)} Zorblatt wrote from z.orb@mail{i % 2}.example" for i in range(10, 18)]
+    texts += [texts[3]] + [prose(i, 30) for i in range(100, 300)]
+    docs = documents(spark, texts)
+    docs.sparkSession.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    got = {r.word: r.disclosed for r in disclosing_words(docs, find_personal_data(docs)).collect()}
+    expected = told_by_words(texts)
+    names = spark.createDataFrame([(w,) for w in expected], "w string").select("w", F.xxhash64("w").alias("h")).collect()
+    assert "zorblatt" in expected
+    assert got == pytest.approx({r.h: expected[r.w] for r in names})
