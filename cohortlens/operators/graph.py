@@ -20,7 +20,7 @@ from cohortlens.session import checkpoint_root
 SPREAD = 16
 
 
-def _hand_out(nodes: DataFrame, labels: DataFrame, node: str, group: str) -> DataFrame:
+def hand_out(nodes: DataFrame, labels: DataFrame, node: str, group: str) -> DataFrame:
     """Left join of ``nodes`` with the ``labels`` of their ``group``.
 
     One group may hold a large part of all nodes, so they meet its label in
@@ -70,10 +70,10 @@ def sized_components(links: DataFrame, a: str, b: str) -> DataFrame:
     roots = moves[-1]
     for move in reversed(moves[:-1]):
         later = roots.toDF("to", "root")
-        roots = _hand_out(move, later, "u", "to").select("u", F.coalesce("root", "to").alias("to"))
+        roots = hand_out(move, later, "u", "to").select("u", F.coalesce("root", "to").alias("to"))
     labelled = nodes.join(roots.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
     least = labelled.groupBy("root").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
-    return _hand_out(labelled, least, "node", "root").select("node", "component", "size")
+    return hand_out(labelled, least, "node", "root").select("node", "component", "size")
 
 
 def connected_components(edges: DataFrame, node: str, hub: str) -> DataFrame:
