@@ -15,7 +15,8 @@
 
 Documents with equal shingle sets go through steps 2 to 4 as one. Large key
 groups and families are compared in tiles of bounded size, and a tile returns
-a spanning forest of its links, never all of its pairs.
+a spanning forest of its links, never all of its pairs. A large family is first
+compared with one part of it, and only what that leaves apart with all.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import Forest, free_name, map_rows, map_tiles, tiled
-from cohortlens.operators.graph import link_components, sized_components
+from cohortlens.operators.graph import hand_out, link_components, sized_components
 from cohortlens.session import checkpoint_root, join_path
 
 SHINGLE_WORDS = 5
@@ -38,6 +39,7 @@ CHUNK = 4
 MAX_DISTANCE = 2 * (SYMBOLS // CHUNK) - 1
 KEY_TILE_ROWS = 1024
 TEXT_TILE_ROWS = 512
+SHINGLES_PER_ROW = 4000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _seeds = np.random.default_rng(20240501).integers(1, 2**32, (2, SYMBOLS), dtype=np.uint64).astype(np.uint32)
@@ -174,6 +176,47 @@ def _similar(tile: pa.Table) -> pa.RecordBatch | None:
     return _edges(out)
 
 
+def _family_links(families: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join what comparing all texts of each family would join.
+
+    ``families`` holds ``doc_id``, ``family``, ``n`` (its members),
+    ``n_shingles`` and ``signature``. Families of near copies mostly hang
+    together through any part of them. So all texts are compared with the
+    family's first block only, and the largest component that this gives is
+    not compared within itself again. What is left meets the whole family. A
+    family of one block is done at once.
+    """
+    schema = "a long, b long"
+    shingles = families.groupBy("family").agg(F.sum("n_shingles").alias("total"))
+    # Long texts count for more than a row, so that a block is bounded in size too.
+    weight = F.greatest("n", F.ceil(F.col("total") / F.lit(SHINGLES_PER_ROW)))
+    families = hand_out(families, shingles, "doc_id", "family").withColumn("n", weight).drop("total").checkpoint()
+    tiles = tiled(families.join(texts, "doc_id"), ["family"], "n", F.col("doc_id"), TEXT_TILE_ROWS)
+    first = map_tiles(tiles.filter("_lo = 0"), ["family"], _similar, schema).checkpoint()
+    large = families.filter(F.col("n") > TEXT_TILE_ROWS)
+    if large.isEmpty():
+        return first
+
+    found = link_components(first.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi"), "a", "b").toDF("doc_id", "component")
+    large = large.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    main = large.groupBy("family", "n", "component").agg(F.count(F.lit(1)).alias("rows"))
+    main = main.groupBy("family", "n").agg(F.max(F.struct("rows", "component")).alias("main"), F.sum("rows").alias("rows"))
+    block_rows = F.lit(TEXT_TILE_ROWS) * F.col("rows") / F.col("n")
+    settled, rest = F.ceil(F.col("main.rows") / block_rows), F.ceil((F.col("rows") - F.col("main.rows")) / block_rows)
+    main = main.select("family", F.col("main.component").alias("main"), settled.cast("int").alias("settled"), rest.cast("int").alias("rest"))
+    left = hand_out(large.drop("n"), main.filter("rest > 0"), "doc_id", "family").filter("rest > 0").checkpoint()
+    if left.isEmpty():
+        return first
+
+    # The main component's blocks come first and meet only those of the rest.
+    in_main, place, last = F.col("component") == F.col("main"), F.xxhash64("doc_id"), F.col("settled") + F.col("rest") - 1
+    own = F.when(in_main, F.pmod(place, "settled")).otherwise(F.col("settled") + F.pmod(place, "rest")).cast("int")
+    others = F.sequence(F.when(in_main, F.col("settled")).otherwise(0), last)
+    again = left.select("doc_id", "family", "n_shingles", "signature", own.alias("_side"), F.explode(others).alias("_other")).join(texts, "doc_id")
+    again = again.withColumn("_lo", F.least("_side", "_other")).withColumn("_hi", F.greatest("_side", "_other")).drop("_other")
+    return first.union(map_tiles(again, ["family"], _similar, schema))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose word shingles overlap by 75 percent or more.
 
@@ -202,8 +245,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = map_tiles(tiled(members, ["key"], "n", F.col("doc_id"), KEY_TILE_ROWS), ["key"], _near_signatures, "a long, b long")
     families = sized_components(near, "a", "b").toDF("doc_id", "family", "n")
 
-    members = families.join(classes.drop("digest"), "doc_id").join(texts, "doc_id")
-    linked = map_tiles(tiled(members, ["family"], "n", F.col("doc_id"), TEXT_TILE_ROWS), ["family"], _similar, "a long, b long")
+    linked = _family_links(families.join(classes.drop("digest"), "doc_id"), texts)
     components = link_components(linked, "a", "b").toDF("least", "component_id")
 
     of_class = classes.select("digest", F.col("doc_id").alias("least")).join(components, "least", "left")

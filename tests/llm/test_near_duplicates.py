@@ -69,6 +69,24 @@ def test_large_group_in_tiles(spark, monkeypatch):
     assert {r.component_id for r in near_duplicates(documents(spark, texts)).collect()} == {0}
 
 
+def test_large_families_match_all_pairs(spark, monkeypatch):
+    from cohortlens.llm import near_duplicates as module
+
+    monkeypatch.setattr(module, "TEXT_TILE_ROWS", 5)
+    monkeypatch.setattr(module, "SHINGLES_PER_ROW", 150)
+    # Every signature counts as near, so that a family holds chains, copies and texts that are linked with nothing in it.
+    monkeypatch.setattr(module, "MAX_DISTANCE", 64)
+    texts = []
+    for seed in (60, 61):
+        words = prose(seed, 200).split()
+        texts += [" ".join(words[i : i + 100]) for i in range(0, 100, 9)]
+        texts += [edited(" ".join(words[:100]), step) for step in range(8, 60, 3)]
+        texts += [" ".join(words[:100] + prose(seed * 100 + i, 45).split()) for i in range(8)]
+    expected = expected_groups(texts)
+    assert 4 < len(set(expected)) < len(texts) / 2
+    assert {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()} == dict(enumerate(expected))
+
+
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
