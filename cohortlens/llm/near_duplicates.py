@@ -22,6 +22,7 @@ compared with one part of it, and only what that leaves apart with all.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -119,10 +120,10 @@ def _comparable(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return tile.column("doc_id").to_numpy(), tile.column("_side").to_numpy(), tile.column("n_shingles").to_numpy(), signatures
 
 
-def _candidates(i: int, side: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, within: bool) -> np.ndarray:
-    """Later rows of the tile that row i may be linked with, nearest signatures first."""
+def _candidates(i: int, sizes: np.ndarray, signatures: np.ndarray, meets: np.ndarray | bool) -> np.ndarray:
+    """Later rows of the tile, of those that row i meets, that it may be linked with, nearest signatures first."""
     small, large = np.minimum(sizes[i + 1 :], sizes[i]), np.maximum(sizes[i + 1 :], sizes[i])
-    rows = np.flatnonzero((100 * small >= 75 * large) & (within | (side[i + 1 :] != side[i]))) + i + 1
+    rows = np.flatnonzero((100 * small >= 75 * large) & meets) + i + 1
     distance = (signatures[rows] != signatures[i]).sum(axis=1)
     near = distance <= MAX_DISTANCE
     return rows[near][np.argsort(distance[near], kind="stable")]
@@ -141,18 +142,15 @@ def _near_signatures(tile: pa.Table) -> pa.RecordBatch | None:
     within = tile.column("_lo")[0] == tile.column("_hi")[0]
     forest, out = Forest(len(ids)), []
     for i in range(len(ids) - 1):
-        for j in _candidates(i, side, sizes, signatures, within).tolist():
+        for j in _candidates(i, sizes, signatures, within | (side[i + 1 :] != side[i])).tolist():
             if forest.join(i, j):
                 out.append((ids[i], ids[j]))
     return _edges(out)
 
 
-def _similar(tile: pa.Table) -> pa.RecordBatch | None:
-    """A spanning forest of the links that the full shingle sets confirm, among the texts of one family."""
-    if tile.num_rows < 2:
-        return None
-    ids, side, sizes, signatures = _comparable(tile)
-    within = tile.column("_lo")[0] == tile.column("_hi")[0]
+def _link_texts(tile: pa.Table, forest: Forest, meet: Callable[[int], np.ndarray | bool]) -> list[tuple[int, int]]:
+    """Join texts of one family whose full shingle sets confirm it; ``meet`` tells which later rows a row is compared with."""
+    _, _, sizes, signatures = _comparable(tile)
     texts = tile.column("text")
     sets: dict[int, np.ndarray] = {}
 
@@ -161,9 +159,9 @@ def _similar(tile: pa.Table) -> pa.RecordBatch | None:
             sets[i] = shingle_set(texts[i].as_py())
         return sets[i]
 
-    forest, out = Forest(len(ids)), []
-    for i in range(len(ids) - 1):
-        for j in _candidates(i, side, sizes, signatures, within).tolist():
+    out = []
+    for i in range(len(sizes) - 1):
+        for j in _candidates(i, sizes, signatures, meet(i)).tolist():
             if forest.find(i) != forest.find(j):
                 a, b = shingles(i), shingles(j)
                 places = np.searchsorted(a, b)
@@ -172,8 +170,39 @@ def _similar(tile: pa.Table) -> pa.RecordBatch | None:
                 signed = len(a) == sizes[i] and len(b) == sizes[j]
                 if signed and 100 * shared >= 75 * (len(a) + len(b) - shared):
                     forest.join(i, j)
-                    out.append((ids[i], ids[j]))
-    return _edges(out)
+                    out.append((i, j))
+    return out
+
+
+def _similar(tile: pa.Table) -> pa.RecordBatch | None:
+    """A spanning forest of the links among the texts of a tile."""
+    if tile.num_rows < 2:
+        return None
+    ids, side, _, _ = _comparable(tile)
+    within = tile.column("_lo")[0] == tile.column("_hi")[0]
+    return _edges([(ids[i], ids[j]) for i, j in _link_texts(tile, Forest(len(ids)), lambda i: within | (side[i + 1 :] != side[i]))])
+
+
+def _similar_to_first(tile: pa.Table) -> pa.RecordBatch | None:
+    """Links of a block with the first one: ``a`` leads to each ``b`` of its component.
+
+    ``main`` marks what hangs together with the largest component inside the
+    first block. All tiles of a family see the same one.
+    """
+    ids, side, _, _ = _comparable(tile)
+    forest = Forest(len(ids))
+    _link_texts(tile, forest, lambda i: (side[i] == 0) & (side[i + 1 :] == 0))
+    inside: dict[int, list[int]] = {}
+    for i in np.flatnonzero(side == 0).tolist():
+        inside.setdefault(forest.find(i), []).append(int(ids[i]))
+    if not inside:
+        return None
+    largest = max(inside, key=lambda root: (len(inside[root]), -min(inside[root])))
+    _link_texts(tile, forest, lambda i: side[i + 1 :] != side[i])
+    roots = np.array([forest.find(i) for i in range(len(ids))])
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, roots, ids)
+    return pa.RecordBatch.from_arrays([pa.array(least[roots]), pa.array(ids), pa.array(roots == forest.find(largest))], ["a", "b", "main"])
 
 
 def _family_links(families: DataFrame, texts: DataFrame) -> DataFrame:
@@ -182,39 +211,34 @@ def _family_links(families: DataFrame, texts: DataFrame) -> DataFrame:
     ``families`` holds ``doc_id``, ``family``, ``n`` (its members),
     ``n_shingles`` and ``signature``. Families of near copies mostly hang
     together through any part of them. So all texts are compared with the
-    family's first block only, and the largest component that this gives is
-    not compared within itself again. What is left meets the whole family. A
+    family's first block only, and the main component that this gives is not
+    compared within itself again. What is left meets the whole family. A
     family of one block is done at once.
     """
-    schema = "a long, b long"
     shingles = families.groupBy("family").agg(F.sum("n_shingles").alias("total"))
     # Long texts count for more than a row, so that a block is bounded in size too.
     weight = F.greatest("n", F.ceil(F.col("total") / F.lit(SHINGLES_PER_ROW)))
     families = hand_out(families, shingles, "doc_id", "family").withColumn("n", weight).drop("total").checkpoint()
     tiles = tiled(families.join(texts, "doc_id"), ["family"], "n", F.col("doc_id"), TEXT_TILE_ROWS)
-    first = map_tiles(tiles.filter("_lo = 0"), ["family"], _similar, schema).checkpoint()
-    large = families.filter(F.col("n") > TEXT_TILE_ROWS)
-    if large.isEmpty():
-        return first
-
-    found = link_components(first.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi"), "a", "b").toDF("doc_id", "component")
-    large = large.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    main = large.groupBy("family", "n", "component").agg(F.count(F.lit(1)).alias("rows"))
-    main = main.groupBy("family", "n").agg(F.max(F.struct("rows", "component")).alias("main"), F.sum("rows").alias("rows"))
-    block_rows = F.lit(TEXT_TILE_ROWS) * F.col("rows") / F.col("n")
-    settled, rest = F.ceil(F.col("main.rows") / block_rows), F.ceil((F.col("rows") - F.col("main.rows")) / block_rows)
-    main = main.select("family", F.col("main.component").alias("main"), settled.cast("int").alias("settled"), rest.cast("int").alias("rest"))
-    left = hand_out(large.drop("n"), main.filter("rest > 0"), "doc_id", "family").filter("rest > 0").checkpoint()
+    first = map_tiles(tiles.filter("_lo = 0"), ["family"], _similar_to_first, "a long, b long, main boolean").checkpoint()
+    links = first.select("a", "b")
+
+    joined = first.filter("main").select(F.col("b").alias("doc_id"), F.lit(True).alias("main")).distinct()
+    large = families.filter(F.col("n") > TEXT_TILE_ROWS).join(joined, "doc_id", "left").withColumn("main", F.coalesce("main", F.lit(False)))
+    counts = large.groupBy("family", "n").agg(F.count_if("main").alias("settled"), F.count_if(~F.col("main")).alias("rest"))
+    block_rows = F.lit(TEXT_TILE_ROWS) * (F.col("settled") + F.col("rest")) / F.col("n")
+    blocks = counts.filter("rest > 0").select("family", *[F.ceil(F.col(part) / block_rows).cast("int").alias(part) for part in ("settled", "rest")])
+    left = hand_out(large.drop("n"), blocks, "doc_id", "family").filter("rest > 0").checkpoint()
     if left.isEmpty():
-        return first
+        return links
 
     # The main component's blocks come first and meet only those of the rest.
-    in_main, place, last = F.col("component") == F.col("main"), F.xxhash64("doc_id"), F.col("settled") + F.col("rest") - 1
-    own = F.when(in_main, F.pmod(place, "settled")).otherwise(F.col("settled") + F.pmod(place, "rest")).cast("int")
-    others = F.sequence(F.when(in_main, F.col("settled")).otherwise(0), last)
+    place = F.xxhash64("doc_id")
+    own = F.when(F.col("main"), F.pmod(place, F.greatest("settled", F.lit(1)))).otherwise(F.col("settled") + F.pmod(place, "rest")).cast("int")
+    others = F.sequence(F.when(F.col("main"), F.col("settled")).otherwise(0), F.col("settled") + F.col("rest") - 1)
     again = left.select("doc_id", "family", "n_shingles", "signature", own.alias("_side"), F.explode(others).alias("_other")).join(texts, "doc_id")
     again = again.withColumn("_lo", F.least("_side", "_other")).withColumn("_hi", F.greatest("_side", "_other")).drop("_other")
-    return first.union(map_tiles(again, ["family"], _similar, schema))
+    return links.union(map_tiles(again, ["family"], _similar, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
