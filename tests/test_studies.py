@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.constants import FAMILY_CODE
 from cohortlens.operators.disparity import family_disparity
@@ -121,3 +122,17 @@ def test_repaired_codes(spark):
         assert got[i].Is_790_07_Any == (repaired(code) or "").startswith(f"{FAMILY_CODE}(")
     again = repair_codes(once.select("row_id", once.repaired_statute.alias("Statute"), "Is_790_07_Any"), listed)
     assert again.filter("was_repaired").count() == 0
+
+
+def test_charges_of_one_code_are_repaired_where_they_are_read(spark):
+    rows = spark.range(0, 400, numPartitions=4).selectExpr("id as row_id", "'5-5' as Statute", "false as Is_790_07_Any")
+    catalog = spark.createDataFrame([("5.5",), ("6.6",)], "Statute string")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        got = repair_codes(rows, catalog).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert {row.repaired_statute for row in got} == {"5.5"}
+    assert sorted(Counter(row.task for row in got).values()) == [100] * 4
