@@ -10,12 +10,8 @@ which is how a scheduled run of a long-lived stream resumes; pass
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlens.constants import DEFAULT_SELECTION
 from cohortlens.operators import amendments as am
@@ -156,62 +152,30 @@ def stream_daily_family_counts(spark: SparkSession, source_dir: str) -> DataFram
     return read_daily_family_counts(spark, folder)
 
 
-# ---- related codes: per-defendant state, per-code deltas --------------------------------------
-
-MEMBER_STATE = "member boolean, codes array<string>"
-CODE_DELTA = "Statute string, delta bigint"
+# ---- related codes: per-defendant state ------------------------------------------------------
 
 
 def related_counts_stream(spark, source_dir, folder, selection: Selection | None = None, trigger=None, files_per_batch=None):
     """Keep distinct-member counts per secondary code current as rows arrive.
 
-    Membership and code sets live in the stream's keyed state (one small
-    entry per defendant). Each batch's +1 deltas are added to the newest
-    stored counts, which are a small table of one row per code.
+    The stream's state holds one small entry per defendant: whether they are
+    in the cohort, and the distinct secondary codes they hold. So a defendant
+    counts for a code in whichever order the rows arrive. Every batch counts
+    the codes of all members anew from that state.
     """
     selection = selection or Selection(DEFAULT_SELECTION)
-
-    # Defined here so it is shipped to the Python workers by value.
-    def member_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per defendant: remember cohort membership and the secondary codes seen; emit +1 per newly counted code.
-
-        A defendant counts for a code once they are a member and hold the code,
-        in whichever order the rows arrive.
-        """
-        member, codes = (state.get[0], set(state.get[1])) if state.exists else (False, set())
-        was_member, old_codes = member, set(codes)
-        for pdf in batches:
-            member = member or bool(pdf["is_primary"].any())
-            codes.update(pdf.loc[~pdf["is_primary"], "Statute"].tolist())
-        state.update((member, sorted(codes)))
-        if not member:
-            return
-        new = codes if not was_member else codes - old_codes
-        if new:
-            yield pd.DataFrame({"Statute": sorted(new), "delta": [1] * len(new)})
-
     rows = selection.scope(charge_stream(spark, source_dir, files_per_batch=files_per_batch)).filter(
         F.col("Statute").isNotNull()
     ).select("Defendant_ID", "Statute", selection.primary().alias("is_primary"))
-    deltas = rows.groupBy("Defendant_ID").applyInPandasWithState(
-        member_deltas, CODE_DELTA, MEMBER_STATE, "append", GroupStateTimeout.NoTimeout
+    people = rows.groupBy("Defendant_ID").agg(
+        F.max("is_primary").alias("member"), F.collect_set(F.when(~F.col("is_primary"), F.col("Statute"))).alias("codes")
     )
-    result_root = join_path(folder, "result")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        prev = storage.latest_before(session, result_root, batch_id)
-        base = (
-            session.read.parquet(storage.version_path(session, result_root, prev))
-            if prev is not None
-            else session.createDataFrame([], "Statute string, Unique_Defendants bigint")
-        )
-        added = batch.groupBy("Statute").agg(F.sum("delta").alias("Unique_Defendants"))
-        merged = base.unionByName(added).groupBy("Statute").agg(F.sum("Unique_Defendants").cast("bigint").alias("Unique_Defendants"))
-        storage.write_version(merged, result_root, batch_id)
+    def finish(batch: DataFrame) -> DataFrame:
+        codes = batch.filter("member").select(F.explode("codes").alias("Statute"))
+        return codes.groupBy("Statute").agg(F.count(F.lit(1)).alias("Unique_Defendants"))
 
-    writer = deltas.writeStream.outputMode("append").foreachBatch(merge).option("checkpointLocation", join_path(folder, "checkpoint"))
-    return _run(writer, trigger)
+    return _complete_to_versions(people, join_path(folder, "result"), join_path(folder, "checkpoint"), finish, trigger)
 
 
 def stream_related_charge_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> None:
 # Version of the checkpoint and state layout of the streaming jobs. A change
 # to a job's state or output folders gets a new number, so a restart never
 # resumes from a checkpoint written for another layout.
-STATE_LAYOUT = "layout-1"
+STATE_LAYOUT = "layout-2"
 
 
 def job_folder(spark: SparkSession, name: str, source_dir: str) -> str:

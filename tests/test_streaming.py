@@ -109,6 +109,12 @@ def test_related_stream_matches_batch(spark, small, tmp_path):
     assert rows(got.toPandas(), cols) == rows(expected.toPandas(), cols)
 
 
+def test_related_stream_keeps_its_state_in_an_aggregate(spark, small, tmp_path):
+    # One call of a Python function for every defendant takes far longer than the counting.
+    query = J.related_counts_stream(spark, small, str(tmp_path / "related"))
+    assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
 def test_amendment_stream_any_order_matches_batch(spark, small, tmp_path):
     staging, landing = tmp_path / "s", tmp_path / "l"
     staging.mkdir()
