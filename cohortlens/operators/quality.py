@@ -73,9 +73,14 @@ def extract_profile(raw: DataFrame, columns=CHARGE_TEXT_COLUMNS) -> DataFrame:
 
 
 def duplicate_charges(raw: DataFrame) -> DataFrame:
-    """Groups of two or more raw rows equal in every column but row_id and extracted_at (nulls equal)."""
-    keys = [c for c in raw.columns if c not in (ORDER_COLUMN, EXTRACTED_COLUMN)]
-    groups = raw.groupBy(*keys).agg(
+    """Groups of two or more raw rows equal in every column but row_id and extracted_at (nulls equal).
+
+    Rows are grouped by a SHA-256 of their columns, each with its length, so
+    a task holds and sends 32 bytes for a row's text, however long it is.
+    """
+    texts = [F.col(c).cast("string") for c in raw.columns if c not in (ORDER_COLUMN, EXTRACTED_COLUMN)]
+    exact = F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
+    groups = raw.groupBy(F.unhex(F.sha2(exact, 256)).alias("content")).agg(
         F.min(ORDER_COLUMN).alias("first_row_id"),
         F.count(F.lit(1)).alias("copies"),
         F.max(EXTRACTED_COLUMN).alias("last_extracted_at"),
