@@ -18,50 +18,69 @@ the person's keys; a token, never a raw value), and how it was resolved.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import collapse_spaces
 from cohortlens.operators.graph import connected_components
 from cohortlens.operators.prepare import pseudonym_columns
+from cohortlens.session import checkpoint_root
 
-DOB_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
 PLACEHOLDER_DATES = ("1900-01-01",)
 
 
+def _token(text: Column) -> Column:
+    """Half a SHA-256: tells no name or birth date when stored, and texts do not share one in practice."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
+def _birth_date(c: Column) -> Column:
+    """The date in either layout; a '/' can only parse as one, so no text is tried (and fails) in both."""
+    return F.when(c.contains("/"), F.try_to_date(c, "M/d/yyyy")).otherwise(F.try_to_date(c, "yyyy-MM-dd"))
+
+
 def _identities(raw: DataFrame, placeholder_dates=PLACEHOLDER_DATES) -> DataFrame:
-    dob = F.coalesce(*[F.try_to_date(F.col("DOB"), f) for f in DOB_FORMATS])
+    dob = _birth_date(F.col("DOB"))
     name = collapse_spaces(F.upper(F.col("Defendant")))
-    placeholder = name.isNull() | dob.isNull() | dob.cast("string").isin(list(placeholder_dates))
-    return raw.select(
+    rows = raw.select(
         "row_id",
         "CaseNumber",
         pseudonym_columns()["Defendant_ID"].alias("Defendant_ID"),
         name.alias("norm_name"),
         dob.alias("norm_dob"),
-        placeholder.alias("placeholder"),
     )
+    return rows.withColumn("placeholder", F.col("norm_name").isNull() | F.col("norm_dob").isNull() | F.col("norm_dob").cast("string").isin(list(placeholder_dates)))
+
+
+def _identity() -> Column:
+    return _token(F.concat_ws("|", "norm_name", F.col("norm_dob").cast("string")))
+
+
+def _case_token() -> Column:
+    # Names are in upper case, so no identity has the text of a case.
+    return _token(F.concat(F.lit("case|"), F.col("CaseNumber")))
+
 
+def _members(rows: DataFrame) -> DataFrame:
+    """Who stands in which case: identity, Defendant_ID, CaseNumber and the identity's blocking keys there.
 
-def _blocking_keys(identities: DataFrame) -> DataFrame:
-    """(identity, key) links of the non-placeholder identities."""
-    in_case = identities.filter(~F.col("placeholder")).select("identity", "norm_name", "norm_dob", "CaseNumber").distinct()
+    Placeholders are left out. Names are needed for the keys only, so the
+    result holds tokens and can be stored.
+    """
+    in_case = rows.filter(~F.col("placeholder")).select("CaseNumber", "norm_dob", "norm_name", "Defendant_ID").distinct()
     # Few cases name two people born on one day; only their names are compared.
-    same_day = ["CaseNumber", "norm_dob"]
-    several = in_case.groupBy(*same_day).agg(F.count(F.lit(1)).alias("names")).filter("names > 1").select(*same_day)
-    close = in_case.join(several, same_day)
+    same_day = Window.partitionBy("CaseNumber", "norm_dob")
+    several = F.col("CaseNumber").isNotNull() & (F.min("norm_name").over(same_day) != F.max("norm_name").over(same_day))
     prefix = [F.lit("del"), F.col("CaseNumber"), F.col("norm_dob").cast("string")]
     # The whole name and each one-letter deletion share one key space: a
     # substituted letter gives a common deletion, an inserted or dropped
     # letter makes one name equal to a deletion of the other.
-    exact = close.select("identity", F.concat_ws("|", *prefix, "norm_name").alias("key"))
+    exact = F.array(_token(F.concat_ws("|", *prefix, "norm_name")))
     one_deleted = F.transform(
-        F.sequence(F.lit(1), F.length("norm_name")),
-        lambda i: F.concat_ws("|", *prefix, F.overlay(F.col("norm_name"), F.lit(""), i, F.lit(1))),
+        F.when(F.col("norm_name") != "", F.sequence(F.lit(1), F.length("norm_name"))).otherwise(F.array().cast("array<int>")),
+        lambda i: _token(F.concat_ws("|", *prefix, F.overlay(F.col("norm_name"), F.lit(""), i, F.lit(1)))),
     )
-    deleted = close.filter("norm_name != ''").select("identity", F.explode(one_deleted).alias("key"))
-    swapped = in_case.select("identity", "norm_name", "norm_dob").distinct().select(
-        "identity",
+    swapped = _token(
         F.concat_ws(
             "|",
             F.lit("swap"),
@@ -69,38 +88,52 @@ def _blocking_keys(identities: DataFrame) -> DataFrame:
             F.year("norm_dob").cast("string"),
             F.least(F.month("norm_dob"), F.dayofmonth("norm_dob")).cast("string"),
             F.greatest(F.month("norm_dob"), F.dayofmonth("norm_dob")).cast("string"),
-        ).alias("key"),
+        )
+    )
+    return in_case.withColumn("several", several).select(
+        _identity().alias("identity"),
+        "Defendant_ID",
+        "CaseNumber",
+        F.when(F.col("several"), F.concat(F.array(swapped), exact, one_deleted)).otherwise(F.array(swapped)).alias("keys"),
     )
-    # Keys are stored while persons are linked; hashed, they tell no name or birth date.
-    return exact.unionByName(deleted).unionByName(swapped).withColumn("key", F.sha2("key", 256))
 
 
 def resolve_persons(raw: DataFrame, placeholder_dates=PLACEHOLDER_DATES) -> DataFrame:
-    """Columns: row_id, Defendant_ID, person_id, resolved_by ('identity', 'case', 'unresolved')."""
-    rows = _identities(raw, placeholder_dates).withColumn(
-        "identity", F.sha2(F.concat_ws("|", "norm_name", F.col("norm_dob").cast("string")), 256)
-    )
-    comps = connected_components(_blocking_keys(rows), "identity", "key")
+    """Columns: row_id, Defendant_ID, person_id, resolved_by ('identity', 'case', 'unresolved').
+
+    The extract is read twice: for who stands in which case, and for the rows
+    that are given their person.
+    """
+    checkpoint_root(raw.sparkSession)
+    rows = _identities(raw, placeholder_dates)
+    members = _members(rows).checkpoint()
+    comps = connected_components(members.select("identity", F.explode("keys").alias("key")), "identity", "key").checkpoint()
     # A person's id: the least defendant key among its identities' rows.
-    keyed = rows.filter(~F.col("placeholder")).join(comps, "identity")
-    person_of_component = keyed.groupBy("component").agg(F.min("Defendant_ID").alias("person_id"))
-    resolved = keyed.join(person_of_component, "component").select("row_id", "CaseNumber", "Defendant_ID", "person_id")
+    written = members.select("identity", "Defendant_ID").distinct().join(comps, "identity")
+    person_of_component = written.groupBy("component").agg(F.min("Defendant_ID").alias("person_id"))
+    persons = comps.join(person_of_component, "component").select("identity", "person_id").checkpoint()
     # Placeholder rows take the person of their case when that case has exactly one person.
     case_person = (
-        resolved.filter(F.col("CaseNumber").isNotNull())
-        .groupBy("CaseNumber", "person_id")
-        .agg(F.lit(1).alias("one"))
+        members.filter(F.col("CaseNumber").isNotNull())
+        .select("CaseNumber", "identity")
+        .join(persons, "identity")
         .groupBy("CaseNumber")
-        .agg(F.count(F.lit(1)).alias("persons"), F.min("person_id").alias("case_person"))
-        .filter(F.col("persons") == 1)
-        .select("CaseNumber", "case_person")
+        .agg(F.min("person_id").alias("person_id"), F.max("person_id").alias("last"))
+        .filter("person_id = last")
     )
-    placeholders = rows.filter(F.col("placeholder")).join(case_person, "CaseNumber", "left")
-    by_case = placeholders.select(
-        "row_id",
-        "Defendant_ID",
-        F.coalesce(F.col("case_person"), F.col("Defendant_ID")).alias("person_id"),
-        F.when(F.col("case_person").isNotNull(), F.lit("case")).otherwise(F.lit("unresolved")).alias("resolved_by"),
+    known = persons.select(F.col("identity").alias("key"), "person_id", F.lit("identity").alias("resolved_by")).unionByName(
+        case_person.select(_case_token().alias("key"), "person_id", F.lit("case").alias("resolved_by"))
+    )
+    # Rows without a case have nothing to look up; their own key keeps them from meeting in one task.
+    alone = _token(F.concat(F.lit("row|"), F.col("row_id").cast("string")))
+    key = F.when(F.col("placeholder"), F.coalesce(_case_token(), alone)).otherwise(_identity())
+    return (
+        rows.select("row_id", "Defendant_ID", key.alias("key"))
+        .join(known, "key", "left")
+        .select(
+            "row_id",
+            "Defendant_ID",
+            F.coalesce("person_id", "Defendant_ID").alias("person_id"),
+            F.coalesce("resolved_by", F.lit("unresolved")).alias("resolved_by"),
+        )
     )
-    by_identity = resolved.select("row_id", "Defendant_ID", "person_id", F.lit("identity").alias("resolved_by"))
-    return by_identity.unionByName(by_case)

@@ -40,3 +40,31 @@ def test_every_row_once_on_tables(spark, sf001):
     n = spark.read.parquet(f"{sf001}/charge_records.parquet").count()
     assert df.count() == n == df.select("row_id").distinct().count()
     assert df.filter(F.col("person_id").isNull()).count() == 0
+
+
+def test_extract_is_read_twice_at_most(spark):
+    data = [(i, f"C{i // 3}", f"DOE, {'ABCDEFG'[i % 7]}", f"01/0{1 + i % 9}/1980") for i in range(60)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    raw = spark.createDataFrame(data, SCHEMA).mapInArrow(counted, SCHEMA)
+    assert resolve_persons(raw).count() == len(data)
+    assert read.value <= 2 * len(data)
+
+
+def test_rows_without_a_case_stay_by_themselves(spark):
+    # Made-up names and dates for the test; none refers to a real person.
+    data = [
+        (1, None, "DOE, JANE", "01/02/1980"),
+        (2, None, "DOE, JAME", "01/02/1980"),  # one letter apart, but in no case with her
+        (3, None, None, "01/02/1980"),
+        (4, None, "DOE, JANE", "1980-01-02"),
+        (None, None, None, None),
+    ]
+    out = {r.row_id: r for r in resolve_persons(spark.createDataFrame(data, SCHEMA)).collect()}
+    assert out[1].person_id == out[4].person_id != out[2].person_id
+    assert out[3].resolved_by == out[None].resolved_by == "unresolved"
