@@ -80,25 +80,26 @@ def related_code_totals(prepared: DataFrame, selection: Selection) -> DataFrame:
     )
 
 
-def related_code_counts(prepared: DataFrame, selection: Selection) -> DataFrame:
+def related_code_counts(prepared: DataFrame, selection: Selection, totals: DataFrame | None = None) -> DataFrame:
     """Per secondary code: distinct cohort defendants and the descriptions of its first secondary row.
 
     The descriptions are fetched for the winning rows only, after counting.
+    Pass ``totals`` (from ``related_code_totals``) to share them with other reports.
     """
-    counts = related_code_totals(prepared, selection)
+    counts = related_code_totals(prepared, selection) if totals is None else totals
     return attach_first_descriptions(counts, selection.scope(prepared)).select(
         "Statute", "Unique_Defendants", "ChargeOffenseDescription", "Statute_Description"
     )
 
 
-def related_charges(prepared: DataFrame, selection: Selection) -> DataFrame:
+def related_charges(prepared: DataFrame, selection: Selection, totals: DataFrame | None = None) -> DataFrame:
     """The related-charges report: one row per secondary code of the cohort.
 
     Columns: Statute, Unique_Defendants, ChargeOffenseDescription,
     Statute_Description, Display_Description, Hover_Text. Descriptions are
     cleaned after aggregation, on one row per code.
     """
-    counts = related_code_counts(prepared, selection)
+    counts = related_code_counts(prepared, selection, totals)
     return counts.select(
         "Statute",
         "Unique_Defendants",

@@ -16,6 +16,7 @@ from cohortlens.operators.prepare import prepare_records
 from cohortlens.operators.selection import Selection
 from cohortlens.plans import reports as R
 from cohortlens.plans.tables import table_location, write_table
+from cohortlens.session import checkpoint_root
 from cohortlens.sources import read_charge_extract
 
 
@@ -39,15 +40,22 @@ def clustered(prepared: DataFrame) -> DataFrame:
 
 
 def dashboard_reports(prepared: DataFrame, selection: Selection) -> dict[str, DataFrame]:
-    """Every dashboard report for one selection, keyed by report name."""
+    """Every dashboard report for one selection, keyed by report name.
+
+    Three reports need the related codes. Counting them moves every
+    defendant's codes, so it is done once and stored, one row per code.
+    """
+    checkpoint_root(prepared.sparkSession)
+    totals = rel.related_code_totals(prepared, selection).checkpoint()
+    related = rel.related_charges(prepared, selection, totals).checkpoint()
     return {
-        "related_charges_report": rel.related_charges(prepared, selection),
+        "related_charges_report": related,
         "cohort_demographics": demo.cohort_demographics(prepared, selection),
         "cohort_age_race_counts": demo.cohort_age_race_counts(prepared, selection),
         "officer_activity_report": off.officer_activity(prepared),
         "screened_defendant_timelines": R.screened_timelines_of(prepared),
-        "dashboard_insights": R.dashboard_insights_of(prepared, selection),
-        "cohort_summary": R.cohort_summary_of(prepared, selection),
+        "dashboard_insights": R.dashboard_insights_of(prepared, selection, related),
+        "cohort_summary": R.cohort_summary_of(prepared, selection, totals),
         "statute_selector_values": sel.statute_selector_values(prepared),
         "agency_selector_values": sel.agency_selector_values(prepared),
     }

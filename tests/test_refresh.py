@@ -39,3 +39,14 @@ def test_refresh_fails_before_writing_on_missing_column(spark, tmp_path):
     with pytest.raises(MissingColumnError):
         refresh.dashboard_default_refresh(spark, str(source), out_root=str(out))
     assert not out.exists()
+
+
+def test_related_codes_are_counted_once_for_all_reports(spark, small, monkeypatch):
+    calls = []
+    count = refresh.rel.related_code_totals
+    monkeypatch.setattr(refresh.rel, "related_code_totals", lambda *args: calls.append(args) or count(*args))
+    prepared = R.load_prepared(spark, small)
+    reports = refresh.dashboard_reports(prepared, Selection())
+    assert len(calls) == 1
+    for name, alone in (("dashboard_insights", R.dashboard_insights_of), ("cohort_summary", R.cohort_summary_of)):
+        assert sorted(reports[name].collect()) == sorted(alone(prepared, Selection()).collect())
