@@ -41,6 +41,8 @@ MAX_DISTANCE = 2 * (SYMBOLS // CHUNK) - 1
 KEY_TILE_ROWS = 1024
 TEXT_TILE_ROWS = 512
 SHINGLES_PER_ROW = 4000
+# Places in the bitmap of wanted documents, 8 MB at any table size.
+BITMAP_PLACES = 2**26
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _seeds = np.random.default_rng(20240501).integers(1, 2**32, (2, SYMBOLS), dtype=np.uint64).astype(np.uint32)
@@ -205,6 +207,21 @@ def _similar_to_first(tile: pa.Table) -> pa.RecordBatch | None:
     return pa.RecordBatch.from_arrays([pa.array(least[roots]), pa.array(ids), pa.array(roots == forest.find(largest))], ["a", "b", "main"])
 
 
+def texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``texts`` of all ``members`` (by ``doc_id``) and of few others, picked where they are read.
+
+    A join moves every text, though most documents have no near copy. This
+    sends a bitmap of hashed ids to the texts instead, so that a join after it
+    moves little more than it needs.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_PLACES)) + 1
+    bucket, bit = F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place)
+    wanted = members.groupBy(bucket).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = texts.select("*", bucket).join(F.broadcast(wanted), "_bucket")
+    return found.filter(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1).select(*texts.columns)
+
+
 def _family_links(families: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join what comparing all texts of each family would join.
 
@@ -219,6 +236,7 @@ def _family_links(families: DataFrame, texts: DataFrame) -> DataFrame:
     # Long texts count for more than a row, so that a block is bounded in size too.
     weight = F.greatest("n", F.ceil(F.col("total") / F.lit(SHINGLES_PER_ROW)))
     families = hand_out(families, shingles, "doc_id", "family").withColumn("n", weight).drop("total").checkpoint()
+    texts = texts_of(families, texts)
     tiles = tiled(families.join(texts, "doc_id"), ["family"], "n", F.col("doc_id"), TEXT_TILE_ROWS)
     first = map_tiles(tiles.filter("_lo = 0"), ["family"], _similar_to_first, "a long, b long, main boolean").checkpoint()
     links = first.select("a", "b")

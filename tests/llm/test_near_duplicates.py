@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortlens.llm.near_duplicates import drop_copies, near_duplicates
+from cohortlens.llm.near_duplicates import drop_copies, near_duplicates, texts_of
 from corpora import documents, odd_texts, prose
 
 
@@ -96,3 +96,12 @@ def test_columns_named_like_inner_ones_stay(spark):
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.filter("doc_id != 1").collect()))
+
+
+def test_texts_are_picked_before_they_move(spark):
+    texts = spark.range(-5000, 5000).selectExpr("id as doc_id", "encode(concat('text ', id), 'UTF-8') as text")
+    members = texts.filter("doc_id % 10 = 0").select("doc_id")
+    picked = [r.doc_id for r in texts_of(members, texts).collect()]
+    assert len(picked) == len(set(picked)) < 1100
+    assert {r.doc_id for r in members.collect()} <= set(picked)
+    assert texts_of(members.limit(0), texts).isEmpty()
